@@ -1,0 +1,120 @@
+"""A landing location's staged sources and marts, built lazily.
+
+``Pipeline`` reads each raw source once with its declared schema, exposes
+the nine staging steps as published session views and builds the four marts
+on demand.  Nothing runs until a result is written or collected.
+"""
+
+from __future__ import annotations
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hardwood.plans import coaching, players, playoffs, staging
+from hardwood.sources import materialize_view, scan_source
+
+
+class Pipeline:
+    """Staged sources and marts over one landing ``location``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        league: str = staging.DEFAULT_LEAGUE,
+        fmt: str = "parquet",
+        publish_views: bool = True,
+    ):
+        self.spark = spark
+        self.location = location
+        self.league = league
+        self.fmt = fmt
+        self.publish_views = publish_views
+        self._raw: dict[str, DataFrame] = {}
+
+    def raw(self, name: str) -> DataFrame:
+        if name not in self._raw:
+            self._raw[name] = scan_source(self.spark, self.location, name, self.fmt)
+        return self._raw[name]
+
+    def _view(self, df: DataFrame, name: str) -> DataFrame:
+        return materialize_view(df, name) if self.publish_views else df
+
+    # ---- staging ---------------------------------------------------------------------
+
+    @cached_property
+    def stg_bios(self) -> DataFrame:
+        return self._view(staging.stg_bios(self.raw("bios")), "stg_bios")
+
+    @cached_property
+    def stg_player_awards(self) -> DataFrame:
+        return self._view(staging.stg_player_awards(self.raw("player_awards"), self.league), "stg_player_awards")
+
+    @cached_property
+    def stg_allstars(self) -> DataFrame:
+        df = staging.stg_allstars(self.raw("all_star_data"), self.raw("allstar_id_corrections"),
+                                  self.raw("player_id_composite_corrections"), self.league)
+        return self._view(df, "stg_allstars")
+
+    @cached_property
+    def allstars_with_raw_ids(self) -> DataFrame:
+        return staging.stg_allstars(self.raw("all_star_data"), self.raw("allstar_id_corrections"),
+                                    self.raw("player_id_composite_corrections"), self.league, keep_raw_id=True)
+
+    @cached_property
+    def scoped_allstars(self) -> DataFrame:
+        return staging.scope_allstars(self.raw("all_star_data"), self.league)
+
+    @cached_property
+    def scoped_drafts(self) -> DataFrame:
+        return staging.scope_drafts(self.raw("drafts"), self.league)
+
+    @cached_property
+    def stg_drafts(self) -> DataFrame:
+        return self._view(staging.stg_drafts(self.raw("drafts"), self.league), "stg_drafts")
+
+    @cached_property
+    def stg_hof(self) -> DataFrame:
+        return self._view(staging.stg_hof(self.raw("hall_of_fame")), "stg_hof")
+
+    @cached_property
+    def stg_coach_info(self) -> DataFrame:
+        return self._view(staging.stg_coach_info(self.raw("coaches"), self.league), "stg_coach_info")
+
+    @cached_property
+    def stg_coach_awards(self) -> DataFrame:
+        return self._view(staging.stg_coach_awards(self.raw("coach_awards"), self.league), "stg_coach_awards")
+
+    @cached_property
+    def stg_reg_season(self) -> DataFrame:
+        return self._view(staging.stg_reg_season(self.raw("team_results"), self.league), "stg_reg_season")
+
+    @cached_property
+    def stg_playoffs(self) -> DataFrame:
+        return self._view(staging.stg_playoffs(self.raw("playoff_results"), self.league), "stg_playoffs")
+
+    STAGING_MODELS = [
+        "stg_bios", "stg_player_awards", "stg_allstars", "stg_drafts", "stg_hof",
+        "stg_coach_info", "stg_coach_awards", "stg_reg_season", "stg_playoffs",
+    ]
+
+    def staged(self) -> dict[str, DataFrame]:
+        return {name: getattr(self, name) for name in self.STAGING_MODELS}
+
+    # ---- marts -----------------------------------------------------------------------
+
+    def player_accolades(self) -> DataFrame:
+        return players.fct_player_accolades(self.stg_bios, self.stg_player_awards, self.stg_allstars,
+                                            self.stg_drafts, self.stg_hof)
+
+    def draft_performance(self, accolades: DataFrame | None = None) -> DataFrame:
+        acc = accolades if accolades is not None else self.player_accolades()
+        return players.fct_draft_performance(self.stg_drafts, self.stg_bios, acc)
+
+    def coach_performance(self) -> DataFrame:
+        return coaching.fct_coach_performance(self.stg_coach_info, self.stg_reg_season,
+                                              self.stg_coach_awards, self.stg_hof, self.stg_bios)
+
+    def playoff_trends(self) -> DataFrame:
+        return playoffs.fct_playoff_trends(self.stg_playoffs, self.stg_reg_season, self.stg_coach_info)
