@@ -14,8 +14,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hardwood import streaming
 from hardwood.plans import analyses, coaching, players, playoffs, quality
-from hardwood.plans.pipeline import Pipeline
+from hardwood.plans.landing import Landing
 from hardwood.schemas import LINEITEM
 from hardwood.session import shared_folder
 from hardwood.sources import TableStore, scan_source
@@ -42,39 +43,39 @@ def warehouse_for(spark: SparkSession, location: str, warehouse: str | None = No
 
 
 def stg_bios(spark: SparkSession, location: str) -> DataFrame:
-    return Pipeline(spark, location).stg_bios
+    return Landing(spark, location).stg_bios
 
 
 def stg_player_awards(spark: SparkSession, location: str) -> DataFrame:
-    return Pipeline(spark, location).stg_player_awards
+    return Landing(spark, location).stg_player_awards
 
 
 def stg_allstars(spark: SparkSession, location: str) -> DataFrame:
-    return Pipeline(spark, location).stg_allstars
+    return Landing(spark, location).stg_allstars
 
 
 def stg_drafts(spark: SparkSession, location: str) -> DataFrame:
-    return Pipeline(spark, location).stg_drafts
+    return Landing(spark, location).stg_drafts
 
 
 def stg_hof(spark: SparkSession, location: str) -> DataFrame:
-    return Pipeline(spark, location).stg_hof
+    return Landing(spark, location).stg_hof
 
 
 def stg_coach_info(spark: SparkSession, location: str) -> DataFrame:
-    return Pipeline(spark, location).stg_coach_info
+    return Landing(spark, location).stg_coach_info
 
 
 def stg_coach_awards(spark: SparkSession, location: str) -> DataFrame:
-    return Pipeline(spark, location).stg_coach_awards
+    return Landing(spark, location).stg_coach_awards
 
 
 def stg_reg_season(spark: SparkSession, location: str) -> DataFrame:
-    return Pipeline(spark, location).stg_reg_season
+    return Landing(spark, location).stg_reg_season
 
 
 def stg_playoffs(spark: SparkSession, location: str) -> DataFrame:
-    return Pipeline(spark, location).stg_playoffs
+    return Landing(spark, location).stg_playoffs
 
 
 def load_crosswalks(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
@@ -93,38 +94,38 @@ def load_crosswalks(spark: SparkSession, location: str, warehouse: str | None =
 
 def player_accolades(spark: SparkSession, location: str) -> DataFrame:
     """The accolades mart as a lazy frame, without storing it."""
-    return Pipeline(spark, location).player_accolades()
+    return Landing(spark, location).player_accolades()
 
 
 def coach_performance(spark: SparkSession, location: str) -> DataFrame:
     """The coach mart as a lazy frame, without storing it."""
-    return Pipeline(spark, location).coach_performance()
+    return Landing(spark, location).coach_performance()
 
 
 def build_player_accolades(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     store = warehouse_for(spark, location, warehouse)
-    return store.write(Pipeline(spark, location).player_accolades(), MART_TABLES["build_player_accolades"])
+    return store.write(Landing(spark, location).player_accolades(), MART_TABLES["build_player_accolades"])
 
 
 def build_draft_performance(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """Store the accolades mart, then build the draft mart from the stored table."""
     store = warehouse_for(spark, location, warehouse)
-    p = Pipeline(spark, location)
+    p = Landing(spark, location)
     accolades = store.write(p.player_accolades(), MART_TABLES["build_player_accolades"])
     return store.write(p.draft_performance(accolades), MART_TABLES["build_draft_performance"])
 
 
 def build_coach_performance(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     store = warehouse_for(spark, location, warehouse)
-    return store.write(Pipeline(spark, location).coach_performance(), MART_TABLES["build_coach_performance"])
+    return store.write(Landing(spark, location).coach_performance(), MART_TABLES["build_coach_performance"])
 
 
 def build_playoff_trends(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     store = warehouse_for(spark, location, warehouse)
-    return store.write(Pipeline(spark, location).playoff_trends(), MART_TABLES["build_playoff_trends"])
+    return store.write(Landing(spark, location).playoff_trends(), MART_TABLES["build_playoff_trends"])
 
 
-def _build_marts(p: Pipeline, store: TableStore) -> dict[str, DataFrame]:
+def _build_marts(p: Landing, store: TableStore) -> dict[str, DataFrame]:
     accolades = store.write(p.player_accolades(), MART_TABLES["build_player_accolades"])
     return {
         "build_player_accolades": accolades,
@@ -140,7 +141,7 @@ def build_all_marts(spark: SparkSession, location: str, warehouse: str | None =
 
     Returns one row per model with its materialisation and row count.
     """
-    p = Pipeline(spark, location)
+    p = Landing(spark, location)
     validate_crosswalks(p.raw("allstar_id_corrections"), p.raw("player_id_composite_corrections"))
     staged = p.staged()
     marts = _build_marts(p, warehouse_for(spark, location, warehouse))
@@ -158,7 +159,7 @@ def build_all_marts(spark: SparkSession, location: str, warehouse: str | None =
 
 def run_data_tests(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """Build and store the marts, then run the declared checks on views and marts."""
-    p = Pipeline(spark, location)
+    p = Landing(spark, location)
     models = dict(p.staged())
     models.update(_build_marts(p, warehouse_for(spark, location, warehouse)))
     return quality.quality_report(models)
@@ -168,42 +169,42 @@ def run_data_tests(spark: SparkSession, location: str, warehouse: str | None = N
 
 
 def player_award_summary(spark: SparkSession, location: str) -> DataFrame:
-    return players.player_award_summary(Pipeline(spark, location).stg_player_awards)
+    return players.player_award_summary(Landing(spark, location).stg_player_awards)
 
 
 def allstar_summary(spark: SparkSession, location: str) -> DataFrame:
-    return players.allstar_summary(Pipeline(spark, location).stg_allstars)
+    return players.allstar_summary(Landing(spark, location).stg_allstars)
 
 
 def hof_player_status(spark: SparkSession, location: str) -> DataFrame:
-    return players.hof_player_status(Pipeline(spark, location).stg_hof)
+    return players.hof_player_status(Landing(spark, location).stg_hof)
 
 
 def coach_award_summary(spark: SparkSession, location: str) -> DataFrame:
-    return coaching.coach_award_summary(Pipeline(spark, location).stg_coach_awards)
+    return coaching.coach_award_summary(Landing(spark, location).stg_coach_awards)
 
 
 def playoff_series_sides(spark: SparkSession, location: str) -> DataFrame:
-    return playoffs.playoff_series_sides(Pipeline(spark, location).stg_playoffs)
+    return playoffs.playoff_series_sides(Landing(spark, location).stg_playoffs)
 
 
 def team_playoff_runs(spark: SparkSession, location: str) -> DataFrame:
-    return playoffs.team_playoff_runs(playoffs.playoff_series_sides(Pipeline(spark, location).stg_playoffs))
+    return playoffs.team_playoff_runs(playoffs.playoff_series_sides(Landing(spark, location).stg_playoffs))
 
 
 def league_size_by_season(spark: SparkSession, location: str) -> DataFrame:
-    return analyses.league_size_by_season(Pipeline(spark, location).stg_reg_season)
+    return analyses.league_size_by_season(Landing(spark, location).stg_reg_season)
 
 
 # ---- draft analyses ------------------------------------------------------------------------
 
 
 def _draft_mart(spark: SparkSession, location: str) -> DataFrame:
-    return Pipeline(spark, location).draft_performance()
+    return Landing(spark, location).draft_performance()
 
 
 def draft_pick_scores(spark: SparkSession, location: str) -> DataFrame:
-    p = Pipeline(spark, location)
+    p = Landing(spark, location)
     return analyses.draft_pick_scores(p.stg_drafts, p.player_accolades())
 
 
@@ -240,30 +241,30 @@ def approx_pick_score_quantiles(spark: SparkSession, location: str) -> DataFrame
 
 
 def approx_distinct_colleges_by_decade(spark: SparkSession, location: str) -> DataFrame:
-    return analyses.approx_distinct_colleges_by_decade(Pipeline(spark, location).scoped_drafts)
+    return analyses.approx_distinct_colleges_by_decade(Landing(spark, location).scoped_drafts)
 
 
 # ---- player analyses -----------------------------------------------------------------------
 
 
 def hof_profile_comparison(spark: SparkSession, location: str) -> DataFrame:
-    return analyses.hof_profile_comparison(Pipeline(spark, location).player_accolades())
+    return analyses.hof_profile_comparison(Landing(spark, location).player_accolades())
 
 
 def hof_snubs(spark: SparkSession, location: str, n: int = 25) -> DataFrame:
-    return analyses.hof_snubs(Pipeline(spark, location).player_accolades(), n)
+    return analyses.hof_snubs(Landing(spark, location).player_accolades(), n)
 
 
 def allstar_scoring_leaders(spark: SparkSession, location: str, n: int = 10) -> DataFrame:
-    return analyses.allstar_scoring_leaders(players.allstar_summary(Pipeline(spark, location).stg_allstars), n)
+    return analyses.allstar_scoring_leaders(players.allstar_summary(Landing(spark, location).stg_allstars), n)
 
 
 def award_winners_by_season(spark: SparkSession, location: str) -> DataFrame:
-    return analyses.award_winners_by_season(Pipeline(spark, location).stg_player_awards)
+    return analyses.award_winners_by_season(Landing(spark, location).stg_player_awards)
 
 
 def audit_id_collisions(spark: SparkSession, location: str) -> DataFrame:
-    p = Pipeline(spark, location)
+    p = Landing(spark, location)
     return quality.audit_id_collisions(p.scoped_allstars, p.stg_bios)
 
 
@@ -271,35 +272,35 @@ def audit_id_collisions(spark: SparkSession, location: str) -> DataFrame:
 
 
 def coach_leaderboard(spark: SparkSession, location: str, n: int = 20) -> DataFrame:
-    return analyses.coach_leaderboard(Pipeline(spark, location).coach_performance(), n)
+    return analyses.coach_leaderboard(Landing(spark, location).coach_performance(), n)
 
 
 def coach_change_effect(spark: SparkSession, location: str) -> DataFrame:
-    p = Pipeline(spark, location)
+    p = Landing(spark, location)
     return analyses.coach_change_effect(p.stg_coach_info, p.stg_reg_season)
 
 
 def league_parity_by_season(spark: SparkSession, location: str) -> DataFrame:
-    return analyses.league_parity_by_season(Pipeline(spark, location).stg_reg_season)
+    return analyses.league_parity_by_season(Landing(spark, location).stg_reg_season)
 
 
 def era_scoring_trends(spark: SparkSession, location: str) -> DataFrame:
-    return analyses.era_scoring_trends(Pipeline(spark, location).stg_reg_season)
+    return analyses.era_scoring_trends(Landing(spark, location).stg_reg_season)
 
 
 def team_season_margins(spark: SparkSession, location: str) -> DataFrame:
-    return analyses.team_season_margins(Pipeline(spark, location).stg_reg_season)
+    return analyses.team_season_margins(Landing(spark, location).stg_reg_season)
 
 
 # ---- playoff analyses ----------------------------------------------------------------------
 
 
 def _playoff_mart(spark: SparkSession, location: str) -> DataFrame:
-    return Pipeline(spark, location).playoff_trends()
+    return Landing(spark, location).playoff_trends()
 
 
 def playoff_upsets(spark: SparkSession, location: str) -> DataFrame:
-    p = Pipeline(spark, location)
+    p = Landing(spark, location)
     return analyses.playoff_upsets(p.stg_playoffs, p.stg_reg_season)
 
 
@@ -329,51 +330,66 @@ def validate_playoff_trends(spark: SparkSession, location: str) -> DataFrame:
 
 
 def dq_duplicate_bios(spark: SparkSession, location: str) -> DataFrame:
-    return quality.dq_duplicate_bios(Pipeline(spark, location).stg_bios)
+    return quality.dq_duplicate_bios(Landing(spark, location).stg_bios)
 
 
 def dq_redrafted_players(spark: SparkSession, location: str) -> DataFrame:
-    return quality.dq_redrafted_players(Pipeline(spark, location).scoped_drafts)
+    return quality.dq_redrafted_players(Landing(spark, location).scoped_drafts)
 
 
 def dq_allstar_orphans(spark: SparkSession, location: str) -> DataFrame:
-    p = Pipeline(spark, location)
+    p = Landing(spark, location)
     return quality.dq_allstar_orphans(p.allstars_with_raw_ids, p.stg_bios)
 
 
 def dq_award_orphans(spark: SparkSession, location: str) -> DataFrame:
-    p = Pipeline(spark, location)
+    p = Landing(spark, location)
     return quality.dq_award_orphans(p.stg_player_awards, p.stg_bios)
 
 
 def dq_coach_team_orphans(spark: SparkSession, location: str) -> DataFrame:
-    p = Pipeline(spark, location)
+    p = Landing(spark, location)
     return quality.dq_coach_team_orphans(p.stg_coach_info, p.stg_reg_season)
 
 
 def dq_conference_codes(spark: SparkSession, location: str) -> DataFrame:
-    return quality.dq_conference_codes(Pipeline(spark, location).stg_reg_season)
+    return quality.dq_conference_codes(Landing(spark, location).stg_reg_season)
 
 
 def dq_playoff_round_codes(spark: SparkSession, location: str) -> DataFrame:
-    return quality.dq_playoff_round_codes(Pipeline(spark, location).stg_playoffs)
+    return quality.dq_playoff_round_codes(Landing(spark, location).stg_playoffs)
 
 
 def dq_hof_categories(spark: SparkSession, location: str) -> DataFrame:
-    return quality.dq_hof_categories(Pipeline(spark, location).raw("hall_of_fame"))
+    return quality.dq_hof_categories(Landing(spark, location).raw("hall_of_fame"))
 
 
 def dq_dual_inductees(spark: SparkSession, location: str) -> DataFrame:
-    return quality.dq_dual_inductees(Pipeline(spark, location).stg_hof)
+    return quality.dq_dual_inductees(Landing(spark, location).stg_hof)
 
 
 def dq_drafted_missing_bios(spark: SparkSession, location: str) -> DataFrame:
-    p = Pipeline(spark, location)
+    p = Landing(spark, location)
     return quality.dq_drafted_missing_bios(p.stg_drafts, p.stg_bios)
 
 
 def dq_home_away_mismatch(spark: SparkSession, location: str) -> DataFrame:
-    return quality.dq_home_away_mismatch(Pipeline(spark, location).stg_reg_season)
+    return quality.dq_home_away_mismatch(Landing(spark, location).stg_reg_season)
+
+
+# ---- streams -------------------------------------------------------------------------------
+
+
+def stream_allstar_repair(spark: SparkSession, location: str) -> DataFrame:
+    return streaming.stream_allstar_repair(spark, location)
+
+
+def stream_player_award_counts(spark: SparkSession, location: str) -> DataFrame:
+    return streaming.stream_player_award_counts(spark, location)
+
+
+def stream_team_playoff_runs(spark: SparkSession, location: str) -> DataFrame:
+    return streaming.stream_team_playoff_runs(spark, location)
 
 
 # ---- money ---------------------------------------------------------------------------------

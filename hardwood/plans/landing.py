@@ -1,6 +1,6 @@
 """A landing location's staged sources and marts, built lazily.
 
-``Pipeline`` reads each raw source once with its declared schema, exposes
+``Landing`` reads each raw source once with its declared schema, exposes
 the nine staging steps as published session views and builds the four marts
 on demand.  Nothing runs until a result is written or collected.
 """
@@ -15,7 +15,7 @@ from hardwood.plans import coaching, players, playoffs, staging
 from hardwood.sources import materialize_view, scan_source
 
 
-class Pipeline:
+class Landing:
     """Staged sources and marts over one landing ``location``."""
 
     def __init__(

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from hardwood import jobs
-from hardwood.plans.pipeline import Pipeline
+from hardwood.plans.landing import Landing
 from hardwood.plans.quality import DEFAULT_CHECKS
 from hardwood.sources import TableStore
 from hardwood.sources.crosswalks import validate_crosswalks
@@ -25,8 +25,8 @@ def test_build_all_marts_reports_thirteen_models(spark, warehouse):
     wh = os.path.join(warehouse, "all")
     report = {r.model: (r.materialization, r.row_count) for r in jobs.build_all_marts(spark, loc, wh).collect()}
     assert len(report) == 13
-    p = Pipeline(spark, loc, publish_views=False)
-    for name in Pipeline.STAGING_MODELS:
+    p = Landing(spark, loc, publish_views=False)
+    for name in Landing.STAGING_MODELS:
         assert report[name] == ("view", getattr(p, name).count())
     store = TableStore(spark, wh)
     for model, table in jobs.MART_TABLES.items():

@@ -27,8 +27,8 @@ CASES = {
     "stg_playoffs": (jobs.stg_playoffs, staging.STAGED_PLAYOFFS_SQL),
     "player_accolades": (jobs.player_accolades, players.PLAYER_ACCOLADES_SQL),
     "coach_performance": (jobs.coach_performance, coaching.COACH_PERFORMANCE_SQL),
-    "draft_performance": (lambda s, d: jobs.Pipeline(s, d).draft_performance(), players.DRAFT_PERFORMANCE_SQL),
-    "playoff_trends": (lambda s, d: jobs.Pipeline(s, d).playoff_trends(), playoffs.PLAYOFF_TRENDS_SQL),
+    "draft_performance": (lambda s, d: jobs.Landing(s, d).draft_performance(), players.DRAFT_PERFORMANCE_SQL),
+    "playoff_trends": (lambda s, d: jobs.Landing(s, d).playoff_trends(), playoffs.PLAYOFF_TRENDS_SQL),
     "player_award_summary": (jobs.player_award_summary, players.PLAYER_AWARD_SUMMARY_SQL),
     "allstar_summary": (jobs.allstar_summary, players.ALLSTAR_SUMMARY_SQL),
     "hof_player_status": (jobs.hof_player_status, players.HOF_PLAYER_STATUS_SQL),
