@@ -200,7 +200,8 @@ def league_size_by_season(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _draft_mart(spark: SparkSession, location: str) -> DataFrame:
-    return Landing(spark, location).draft_performance()
+    """Draft mart rows for analyses that read only player, draft and score columns."""
+    return Landing(spark, location).scored_drafts()
 
 
 def draft_pick_scores(spark: SparkSession, location: str) -> DataFrame:

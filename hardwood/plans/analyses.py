@@ -615,6 +615,18 @@ def greatest_playoff_runs(
     )
 
 
+GREATEST_PLAYOFF_RUNS_SQL = PLAYOFF_MART_CTES + """
+, scored as (
+  select playoff_year, team_id, won_championship, total_series_losses,
+         (case when won_championship then 100.0::double else 0.0::double end) - 1.0::double * total_series_losses as run_score
+  from fct_playoff_trends
+)
+select row_number() over (order by run_score desc, playoff_year asc, team_id asc) as position,
+       playoff_year, team_id, run_score, won_championship, total_series_losses
+from scored order by run_score desc, playoff_year asc, team_id asc limit 25
+"""
+
+
 def validate_playoff_trends(playoff_mart: DataFrame) -> DataFrame:
     """Per playoff year, whether games balance, champions are finalists and depths are in range."""
     g = playoff_mart.groupBy("playoff_year").agg(

@@ -108,6 +108,15 @@ class Landing:
         return players.fct_player_accolades(self.stg_bios, self.stg_player_awards, self.stg_allstars,
                                             self.stg_drafts, self.stg_hof)
 
+    def scored_drafts(self) -> DataFrame:
+        """The draft mart's rows without its class and pick context, built lazily.
+
+        One row per draft mart row with the same player, draft and score
+        columns; analyses that need nothing else read this instead of
+        building the whole mart.
+        """
+        return players.score_drafted_players(self.stg_drafts, self.stg_bios, self.player_accolades())
+
     def draft_performance(self, accolades: DataFrame | None = None) -> DataFrame:
         acc = accolades if accolades is not None else self.player_accolades()
         return players.fct_draft_performance(self.stg_drafts, self.stg_bios, acc)

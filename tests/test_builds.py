@@ -80,3 +80,11 @@ def test_data_tests_report_every_declared_check(spark, warehouse):
     assert dup.failures == jobs.dq_duplicate_bios(spark, loc).count()
     orphans = by_key[("stg_coach_info", "team_id", "relationships")]
     assert orphans.failures == jobs.dq_coach_team_orphans(spark, loc).count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_scored_rows_are_the_draft_mart_rows(spark, folder):
+    p = Landing(spark, data_dir(folder), publish_views=False)
+    cols = ["player_id", "first_name", "last_name", "draft_year", "draft_overall_pick", "team_id",
+            "drafted_from", "draft_decade", "all_star_appearances", "inducted_to_hof", "draft_pick_score"]
+    assert _rows(p.scored_drafts().select(*cols)) == _rows(p.draft_performance().select(*cols))

@@ -60,6 +60,7 @@ CASES = {
     "dq_dual_inductees": (jobs.dq_dual_inductees, quality.DQ_DUAL_INDUCTEES_SQL),
     "dq_drafted_missing_bios": (jobs.dq_drafted_missing_bios, quality.DQ_DRAFTED_MISSING_BIOS_SQL),
     "dq_home_away_mismatch": (jobs.dq_home_away_mismatch, quality.DQ_HOME_AWAY_MISMATCH_SQL),
+    "greatest_playoff_runs": (jobs.greatest_playoff_runs, analyses.GREATEST_PLAYOFF_RUNS_SQL),
     "validate_playoff_trends": (jobs.validate_playoff_trends, analyses.VALIDATE_PLAYOFF_TRENDS_SQL),
     "hof_profile_comparison": (jobs.hof_profile_comparison, analyses.HOF_PROFILE_COMPARISON_SQL),
     "hof_snubs": (jobs.hof_snubs, analyses.HOF_SNUBS_SQL),
