@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hardwood import streaming
-from hardwood.plans import analyses, coaching, players, playoffs, quality
+from hardwood.plans import analyses, coaching, learning, players, playoffs, quality
 from hardwood.plans.landing import Landing
 from hardwood.schemas import LINEITEM
 from hardwood.session import shared_folder
@@ -378,6 +378,19 @@ def dq_home_away_mismatch(spark: SparkSession, location: str) -> DataFrame:
     return quality.dq_home_away_mismatch(Landing(spark, location).stg_reg_season)
 
 
+# ---- learned models ------------------------------------------------------------------------
+
+
+def hof_induction_model(spark: SparkSession, location: str) -> DataFrame:
+    """Induction probability of every player not yet in the Hall of Fame."""
+    return learning.hof_induction_model(Landing(spark, location).player_accolades())
+
+
+def draft_outcome_model(spark: SparkSession, location: str) -> DataFrame:
+    """Each drafted player's score against the score expected for the draft slot."""
+    return learning.draft_outcome_model(_draft_mart(spark, location))
+
+
 # ---- streams -------------------------------------------------------------------------------
 
 
