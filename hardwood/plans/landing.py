@@ -16,7 +16,11 @@ from hardwood.sources import materialize_view, scan_source
 
 
 class Landing:
-    """Staged sources and marts over one landing ``location``."""
+    """Staged sources and marts over one landing ``location``.
+
+    ``frames`` supplies raw sources directly (for example everything
+    received so far); sources not given are scanned from ``location``.
+    """
 
     def __init__(
         self,
@@ -25,13 +29,14 @@ class Landing:
         league: str = staging.DEFAULT_LEAGUE,
         fmt: str = "parquet",
         publish_views: bool = True,
+        frames: dict[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.location = location
         self.league = league
         self.fmt = fmt
         self.publish_views = publish_views
-        self._raw: dict[str, DataFrame] = {}
+        self._raw: dict[str, DataFrame] = dict(frames or {})
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
