@@ -13,13 +13,21 @@ from hardwood.operators.joins import (
 from hardwood.operators.relational import derive_measures, keep_any_match, keep_values, rename_columns, scope_rows
 from hardwood.operators.setops import unpivot_matchups, unpivot_sides
 from hardwood.operators.topk import top_k_labels, top_n
-from hardwood.operators.windows import attach_group_stats, dedupe_by_priority
+from hardwood.operators.windows import (
+    align_to_group_max,
+    attach_group_stats,
+    cohort_stats,
+    dedupe_by_priority,
+    peer_count,
+)
 
 __all__ = [
     "MAX_BROADCAST_ROWS",
+    "align_to_group_max",
     "attach_group_stats",
     "broadcast_if_small",
     "category_counts",
+    "cohort_stats",
     "dedupe_by_priority",
     "derive_measures",
     "distinct_per_period",
@@ -29,6 +37,7 @@ __all__ = [
     "keep_values",
     "left_enrich",
     "membership_flag",
+    "peer_count",
     "period_offset_join",
     "remap_ids",
     "rename_columns",

@@ -49,3 +49,35 @@ def attach_group_stats(
     for k in keys:
         cond = cond & (df[k].eqNullSafe(right[f"_gs_{k}"]) if null_safe else df[k] == right[f"_gs_{k}"])
     return df.join(right, cond, "left").drop(*[f"_gs_{k}" for k in keys])
+
+
+def cohort_stats(
+    df: DataFrame,
+    cohort: str,
+    value: str,
+    names: tuple[str, str, str] = ("cohort_avg", "cohort_total", "cohort_size"),
+) -> DataFrame:
+    """Put the cohort's unrounded mean, total and row count of ``value`` on every row."""
+    avg_name, total_name, size_name = names
+    stats = df.groupBy(cohort).agg(
+        F.avg(value).alias(avg_name), F.sum(value).alias(total_name), F.count(F.lit(1)).alias(size_name)
+    )
+    return attach_group_stats(df, stats, [cohort])
+
+
+def peer_count(df: DataFrame, key: str, name: str = "peers") -> DataFrame:
+    """Number of rows sharing the row's ``key``; NULL keys count together."""
+    return attach_group_stats(df, df.groupBy(key).agg(F.count(F.lit(1)).alias(name)), [key], null_safe=True)
+
+
+def align_to_group_max(
+    df: DataFrame, group: str, value: str, top: int, max_name: str, aligned_name: str
+) -> DataFrame:
+    """Add the group's maximum of ``value`` and ``top - (max - value)``.
+
+    ``df`` is checkpointed first because it feeds both the per-group maximum
+    and the rows it is joined back onto.
+    """
+    df = reliable_checkpoint(df)
+    out = attach_group_stats(df, df.groupBy(group).agg(F.max(value).alias(max_name)), [group])
+    return out.withColumn(aligned_name, F.lit(top) - (F.col(max_name) - F.col(value)))

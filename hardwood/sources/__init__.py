@@ -1,6 +1,6 @@
 """Reading raw sources and crosswalks, publishing views and storing tables."""
 
 from hardwood.sources.raw import load_seed, scan_source
-from hardwood.sources.sinks import TableStore, materialize_view
+from hardwood.sources.sinks import TableStore, materialize_table, materialize_view
 
-__all__ = ["scan_source", "load_seed", "materialize_view", "TableStore"]
+__all__ = ["scan_source", "load_seed", "materialize_view", "materialize_table", "TableStore"]

@@ -24,6 +24,11 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def materialize_table(df: DataFrame, store: "TableStore", name: str) -> DataFrame:
+    """Rebuild table ``name`` in full from ``df`` and return the stored result."""
+    return store.write(df, name)
+
+
 class TableStore:
     """Versioned Parquet tables under one root folder."""
 

@@ -208,3 +208,23 @@ def test_dates_with_and_without_leading_zeros(spark):
     bios = raw(spark, "bios", [{"bioID": "p1", "lastName": "Lee", "birthDate": "1960/3/7"},
                                {"bioID": "p2", "lastName": "Kim", "birthDate": "1960/03/07"}])
     assert {str(r.birth_date) for r in staging.stg_bios(bios).collect()} == {"1960-03-07"}
+
+
+def test_generic_cohort_and_peer_operators(spark):
+    from hardwood.operators import cohort_stats, peer_count
+
+    df = spark.createDataFrame([(1, None, 10), (1, 3, 20), (2, 3, 30), (2, None, 40)], "c bigint, k bigint, v bigint")
+    got = {(r.v, r.cohort_avg, r.cohort_total, r.cohort_size, r.peers)
+           for r in peer_count(cohort_stats(df, "c", "v"), "k").collect()}
+    assert got == {(10, 15.0, 30, 2, 2), (20, 15.0, 30, 2, 2), (30, 35.0, 70, 2, 2), (40, 35.0, 70, 2, 2)}
+
+
+def test_seed_csv_keeps_apostrophes_and_spaces(spark, tmp_path):
+    from hardwood.schemas import ALLSTAR_ID_CORRECTIONS
+    from hardwood.sources import load_seed
+
+    # Made-up ids for the test.
+    path = tmp_path / "fixes.csv"
+    path.write_text("old_id,new_id\no'neil01,oneilsh01\n spaced ,x\n")
+    rows = {(r.old_id, r.new_id) for r in load_seed(spark, str(path), ALLSTAR_ID_CORRECTIONS).collect()}
+    assert rows == {("o'neil01", "oneilsh01"), (" spaced ", "x")}
