@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 import pytest
 
 from hardwood import jobs
@@ -48,7 +47,3 @@ def test_distinct_schools_within_five_percent(spark, folder):
     for d, e in exact.iterrows():
         assert got.loc[d, "rows"] == e.rows
         assert abs(got.loc[d, "schools"] - e.schools) <= 0.05 * e.schools
-
-
-def test_quantile_reference_is_pandas_compatible():
-    assert pd.Series([1, 2, 3]).quantile(0.5) == 2
