@@ -289,6 +289,14 @@ def era_scoring_trends(spark: SparkSession, location: str) -> DataFrame:
     return analyses.era_scoring_trends(Landing(spark, location).stg_reg_season)
 
 
+def franchise_team_codes(spark: SparkSession, location: str) -> DataFrame:
+    return analyses.franchise_team_codes(Landing(spark, location).stg_reg_season)
+
+
+def allstar_career_totals(spark: SparkSession, location: str) -> DataFrame:
+    return analyses.allstar_career_totals(Landing(spark, location).stg_allstars)
+
+
 def team_season_margins(spark: SparkSession, location: str) -> DataFrame:
     return analyses.team_season_margins(Landing(spark, location).stg_reg_season)
 

@@ -321,6 +321,44 @@ order by total_all_star_points desc, player_id asc limit 10
 """
 
 
+def allstar_career_totals(allstars: DataFrame) -> DataFrame:
+    """Per repaired player id: all-star games, minutes, rebounds, assists and shooting rates.
+
+    Sums skip NULL box scores; a rate is NULL when its attempts are NULL or 0.
+    """
+    g = allstars.groupBy("player_id").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.sum("minutes").alias("minutes"),
+        F.sum("points").alias("points"),
+        F.sum("total_rebounds").alias("rebounds"),
+        F.sum("assists").alias("assists"),
+        F.sum("field_goals_made").alias("field_goals_made"),
+        F.sum("field_goals_attempted").alias("field_goals_attempted"),
+        F.sum("free_throws_made").alias("free_throws_made"),
+        F.sum("free_throws_attempted").alias("free_throws_attempted"),
+    )
+    return g.withColumns({
+        "field_goal_pct": F.try_divide(F.col("field_goals_made").cast("double"), F.col("field_goals_attempted")),
+        "free_throw_pct": F.try_divide(F.col("free_throws_made").cast("double"), F.col("free_throws_attempted")),
+    })
+
+
+ALLSTAR_CAREER_TOTALS_SQL = staging_ctes() + """
+, g as (
+  select player_id, count(*) as games, cast(sum(minutes) as bigint) as minutes,
+         cast(sum(points) as bigint) as points, cast(sum(total_rebounds) as bigint) as rebounds,
+         cast(sum(assists) as bigint) as assists, cast(sum(field_goals_made) as bigint) as field_goals_made,
+         cast(sum(field_goals_attempted) as bigint) as field_goals_attempted,
+         cast(sum(free_throws_made) as bigint) as free_throws_made,
+         cast(sum(free_throws_attempted) as bigint) as free_throws_attempted
+  from stg_allstars group by player_id
+)
+select *, field_goals_made / nullif(field_goals_attempted, 0) as field_goal_pct,
+       free_throws_made / nullif(free_throws_attempted, 0) as free_throw_pct
+from g
+"""
+
+
 def award_winners_by_season(awards: DataFrame) -> DataFrame:
     """Per season and exact award text: award rows and distinct players."""
     return awards.groupBy("award_year", "award").agg(
@@ -488,6 +526,30 @@ from stg_reg_season where games_played > 0
 """
 
 
+def franchise_team_codes(reg_season: DataFrame) -> DataFrame:
+    """Per franchise and team code: the seasons the code was used, to follow relocated teams.
+
+    ``latest_name`` is the team name of the code's last season (the largest
+    name if re-sent rows disagree).
+    """
+    return reg_season.groupBy("franchise_id", "team_id").agg(
+        F.min("season_year").alias("first_season"),
+        F.max("season_year").alias("last_season"),
+        F.count_distinct("season_year").alias("seasons"),
+        F.max_by("team_name", F.struct("season_year", "team_name")).alias("latest_name"),
+    )
+
+
+FRANCHISE_TEAM_CODES_SQL = staging_ctes() + """
+select franchise_id, team_id, min(season_year) as first_season, max(season_year) as last_season,
+       count(distinct season_year) as seasons,
+       (select max(r2.team_name) from stg_reg_season r2
+        where r2.franchise_id is not distinct from r.franchise_id and r2.team_id = r.team_id
+          and r2.season_year = max(r.season_year)) as latest_name
+from stg_reg_season r group by franchise_id, team_id
+"""
+
+
 # ---- playoffs ------------------------------------------------------------------------------
 
 

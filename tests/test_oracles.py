@@ -72,6 +72,8 @@ CASES = {
     "team_season_margins": (jobs.team_season_margins, analyses.TEAM_SEASON_MARGINS_SQL),
     "award_winners_by_season": (jobs.award_winners_by_season, analyses.AWARD_WINNERS_BY_SEASON_SQL),
     "order_totals_in_dollars": (jobs.order_totals_in_dollars, analyses.ORDER_TOTALS_IN_DOLLARS_SQL),
+    "franchise_team_codes": (jobs.franchise_team_codes, analyses.FRANCHISE_TEAM_CODES_SQL),
+    "allstar_career_totals": (jobs.allstar_career_totals, analyses.ALLSTAR_CAREER_TOTALS_SQL),
 }
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
