@@ -228,3 +228,18 @@ def test_seed_csv_keeps_apostrophes_and_spaces(spark, tmp_path):
     path.write_text("old_id,new_id\no'neil01,oneilsh01\n spaced ,x\n")
     rows = {(r.old_id, r.new_id) for r in load_seed(spark, str(path), ALLSTAR_ID_CORRECTIONS).collect()}
     assert rows == {("o'neil01", "oneilsh01"), (" spaced ", "x")}
+
+
+def test_csv_and_catalog_sources_read_like_parquet(spark, tmp_path):
+    from hardwood.plans.landing import Landing
+    from hardwood.sources import scan_source
+    from tests.conftest import data_dir
+
+    parquet = Landing(spark, data_dir("sf0.001")).raw("coaches")
+    parquet.write.option("header", True).csv(str(tmp_path / "coaches.csv"))
+    from_csv = scan_source(spark, str(tmp_path), "coaches", fmt="csv")
+    assert sorted(map(tuple, from_csv.collect()), key=repr) == sorted(map(tuple, parquet.collect()), key=repr)
+    parquet.createOrReplaceTempView("coaches")
+    from_table = scan_source(spark, None, "coaches", fmt="table")
+    assert from_table.schema == parquet.schema
+    assert staging.stg_coach_info(from_table).count() == staging.stg_coach_info(parquet).count()
