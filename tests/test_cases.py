@@ -243,3 +243,10 @@ def test_csv_and_catalog_sources_read_like_parquet(spark, tmp_path):
     from_table = scan_source(spark, None, "coaches", fmt="table")
     assert from_table.schema == parquet.schema
     assert staging.stg_coach_info(from_table).count() == staging.stg_coach_info(parquet).count()
+
+
+def test_command_line_lists_every_job():
+    from hardwood.__main__ import available_jobs
+
+    names = set(available_jobs())
+    assert {"build_all_marts", "run_data_tests", "stg_bios", "coach_leaderboard", "stream_allstar_repair"} <= names
