@@ -10,6 +10,7 @@ lazy DataFrame.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,14 +127,28 @@ def build_playoff_trends(spark: SparkSession, location: str, warehouse: str | No
 
 
 def _build_marts(p: Landing, store: TableStore) -> dict[str, DataFrame]:
-    accolades = store.write(p.player_accolades(), MART_TABLES["build_player_accolades"])
-    return {
-        "build_player_accolades": accolades,
-        "build_draft_performance": store.write(p.draft_performance(accolades),
-                                               MART_TABLES["build_draft_performance"]),
-        "build_coach_performance": store.write(p.coach_performance(), MART_TABLES["build_coach_performance"]),
-        "build_playoff_trends": store.write(p.playoff_trends(), MART_TABLES["build_playoff_trends"]),
-    }
+    """Store the four marts: accolades then draft value, alongside coaches and playoffs.
+
+    The three independent builds are submitted as concurrent Spark jobs so
+    small stages of one overlap with the others on the cluster.
+    """
+    p.staged()
+
+    def player_marts() -> tuple[DataFrame, DataFrame]:
+        accolades = store.write(p.player_accolades(), MART_TABLES["build_player_accolades"])
+        return accolades, store.write(p.draft_performance(accolades), MART_TABLES["build_draft_performance"])
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        players_done = pool.submit(player_marts)
+        coaches_done = pool.submit(lambda: store.write(p.coach_performance(), MART_TABLES["build_coach_performance"]))
+        playoffs_done = pool.submit(lambda: store.write(p.playoff_trends(), MART_TABLES["build_playoff_trends"]))
+        accolades, draft = players_done.result()
+        return {
+            "build_player_accolades": accolades,
+            "build_draft_performance": draft,
+            "build_coach_performance": coaches_done.result(),
+            "build_playoff_trends": playoffs_done.result(),
+        }
 
 
 def build_all_marts(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
