@@ -735,3 +735,28 @@ select l_orderkey as order_key, cast(sum(cast(round(l_extendedprice * 100) as bi
          as total_dollars
 from lineitem group by l_orderkey
 """
+
+
+# ---- builds and lookups --------------------------------------------------------------------
+
+_STAGING_NAMES = ["stg_bios", "stg_player_awards", "stg_allstars", "stg_drafts", "stg_hof",
+                  "stg_coach_info", "stg_coach_awards", "stg_reg_season", "stg_playoffs"]
+_MART_NAMES = {"build_player_accolades": "fct_player_accolades", "build_draft_performance": "fct_draft_performance",
+               "build_coach_performance": "fct_coach_performance", "build_playoff_trends": "fct_playoff_trends"}
+
+BUILD_ALL_MARTS_SQL = ",".join([
+    DRAFT_MART_CTES, COACH_PERFORMANCE_SQL_BODY, SERIES_SIDES_SQL_BODY, TEAM_RUNS_SQL_BODY, PLAYOFF_TRENDS_SQL_BODY,
+]) + "\n" + "\nunion all\n".join(
+    [f"select '{n}' as model, 'view' as materialization, count(*) as row_count from {n}" for n in _STAGING_NAMES]
+    + [f"select '{m}' as model, 'table' as materialization, count(*) as row_count from {t}"
+       for m, t in _MART_NAMES.items()]
+)
+
+CROSSWALKS_SQL = """
+select distinct 'simple' as crosswalk, old_id as source_id, cast(null as varchar) as source_first_name,
+       new_id as target_id
+from allstar_id_corrections
+union
+select distinct 'composite' as crosswalk, source_id, source_first_name, canonical_id as target_id
+from player_id_composite_corrections
+"""

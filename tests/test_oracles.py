@@ -8,6 +8,8 @@ repeated rows and repeated keys.
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 
 from hardwood import jobs
@@ -15,6 +17,10 @@ from hardwood.plans import analyses, coaching, players, playoffs, quality, stagi
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_over
 
+def _scratch() -> str:
+    return tempfile.mkdtemp(prefix="hardwood-oracle-")
+
+
 CASES = {
     "stg_bios": (jobs.stg_bios, staging.STAGED_BIOS_SQL),
     "stg_player_awards": (jobs.stg_player_awards, staging.STAGED_PLAYER_AWARDS_SQL),
@@ -26,6 +32,9 @@ CASES = {
     "stg_reg_season": (jobs.stg_reg_season, staging.STAGED_REG_SEASON_SQL),
     "stg_playoffs": (jobs.stg_playoffs, staging.STAGED_PLAYOFFS_SQL),
     "player_accolades": (jobs.player_accolades, players.PLAYER_ACCOLADES_SQL),
+    "load_crosswalks": (lambda s, d: jobs.load_crosswalks(s, d, _scratch()), analyses.CROSSWALKS_SQL),
+    "build_all_marts": (lambda s, d: jobs.build_all_marts(s, d, _scratch()), analyses.BUILD_ALL_MARTS_SQL),
+    "run_data_tests": (lambda s, d: jobs.run_data_tests(s, d, _scratch()), quality.DATA_TESTS_SQL),
     "coach_performance": (jobs.coach_performance, coaching.COACH_PERFORMANCE_SQL),
     "draft_performance": (lambda s, d: jobs.Landing(s, d).draft_performance(), players.DRAFT_PERFORMANCE_SQL),
     "playoff_trends": (lambda s, d: jobs.Landing(s, d).playoff_trends(), playoffs.PLAYOFF_TRENDS_SQL),
