@@ -13,8 +13,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is ever broadcast to every executor.
-MAX_BROADCAST_ROWS = 2_000_000
+# Largest lookup, in rows, that is ever broadcast to every executor: per-key
+# summaries of a few narrow columns, so tens of megabytes at most.
+MAX_BROADCAST_ROWS = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

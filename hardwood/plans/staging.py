@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hardwood.functions import parse_date, presence_flag
-from hardwood.operators import dedupe_by_priority, remap_ids, rename_columns, scope_rows
+from hardwood.operators import dedupe_by_priority, keep_values, remap_ids, rename_columns, scope_rows
 from hardwood.schemas import BOX_SCORE_SUFFIXES
 
 DEFAULT_LEAGUE = "NBA"
@@ -223,7 +223,7 @@ where rn = 1
 
 def stg_hof(hall_of_fame: DataFrame) -> DataFrame:
     """Player and coach inductions with an id; repeats and dual inductions stay."""
-    kept = hall_of_fame.where(F.col("hofID").isNotNull() & F.col("category").isin(HOF_CATEGORIES))
+    kept = keep_values(scope_rows(hall_of_fame, required=["hofID"]), "category", HOF_CATEGORIES)
     return rename_columns(kept, [
         ("hof_id", "hofID"),
         ("full_name", "name"),

@@ -250,3 +250,15 @@ def test_command_line_lists_every_job():
 
     names = set(available_jobs())
     assert {"build_all_marts", "run_data_tests", "stg_bios", "coach_leaderboard", "stream_allstar_repair"} <= names
+
+
+def test_left_enrich_fills_defaults_and_fans_out(spark):
+    from hardwood.operators import left_enrich, membership_flag
+
+    spine = spark.createDataFrame([("a",), ("b",), (None,)], "k string")
+    lookup = spark.createDataFrame([("a", 1), ("a", 2), (None, 9)], "k string, n bigint")
+    got = sorted((r.k, r.n) for r in left_enrich(spine, [(lookup, "k")], {"n": 0}).collect() if r.k)
+    assert got == [("a", 1), ("a", 2), ("b", 0)]
+    members = spark.createDataFrame([("a",), ("a",)], "k string")
+    flags = {r.k: r.member for r in membership_flag(spine, members, ["k"], "member").collect()}
+    assert flags == {"a": True, "b": False, None: False}
