@@ -296,6 +296,11 @@ def coach_change_effect(spark: SparkSession, location: str) -> DataFrame:
     return analyses.coach_change_effect(p.stg_coach_info, p.stg_reg_season)
 
 
+def coaching_handovers(spark: SparkSession, location: str) -> DataFrame:
+    p = Landing(spark, location)
+    return analyses.coaching_handovers(p.stg_coach_info, p.stg_reg_season)
+
+
 def league_parity_by_season(spark: SparkSession, location: str) -> DataFrame:
     return analyses.league_parity_by_season(Landing(spark, location).stg_reg_season)
 

@@ -445,6 +445,81 @@ where cur.coach_id <> prev.coach_id
 """
 
 
+def coaching_handovers(coach_info: DataFrame, reg_season: DataFrame) -> DataFrame:
+    """Per franchise, each season whose first-stint coach differs from the franchise's previous season.
+
+    Seasons are those with exactly one first-stint coach row and exactly one
+    team row with games played (as in ``coach_change_effect``), followed by
+    franchise so relocated teams keep their chain.  ``old_coach_seasons`` is
+    the length of the outgoing coach's unbroken run of seasons at the
+    franchise.  Windows are partitioned by franchise, one row per season.
+    """
+    coaches = (
+        coach_info.where(F.col("stint") == F.lit(1))
+        .groupBy("team_id", "season_year")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("coach_id").alias("coach_id"))
+        .where(F.col("_n") == 1)
+        .drop("_n")
+    )
+    records = (
+        reg_season.where(F.col("games_played") > 0)
+        .groupBy("team_id", "season_year")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("franchise_id").alias("franchise_id"),
+             F.min("wins").alias("_w"), F.min("games_played").alias("_g"))
+        .where((F.col("_n") == 1) & F.col("franchise_id").isNotNull())
+        .select("team_id", "season_year", "franchise_id",
+                F.try_divide(F.col("_w").cast("double"), F.col("_g")).alias("win_rate"))
+    )
+    seasons = coaches.join(records, ["team_id", "season_year"])
+    by_season = Window.partitionBy("franchise_id").orderBy("season_year", "team_id")
+    seasons = seasons.withColumns({
+        "old_coach_id": F.lag("coach_id").over(by_season),
+        "prev_win_rate": F.lag("win_rate").over(by_season),
+        "_pos": F.row_number().over(by_season),
+    })
+    seasons = seasons.withColumn(
+        "_new_run", F.coalesce(F.col("coach_id") != F.col("old_coach_id"), F.lit(True)).cast("int")
+    ).withColumn("_run", F.sum("_new_run").over(by_season.rowsBetween(Window.unboundedPreceding, 0)))
+    run_length = seasons.groupBy("franchise_id", "_run").agg(F.count(F.lit(1)).alias("_len"))
+    prev_runs = run_length.select("franchise_id", (F.col("_run") + F.lit(1)).alias("_run"),
+                                  F.col("_len").alias("old_coach_seasons"))
+    handovers = seasons.where(F.col("_new_run").cast("boolean") & F.col("old_coach_id").isNotNull())
+    out = handovers.join(prev_runs, ["franchise_id", "_run"])
+    return out.select(
+        "franchise_id", "season_year", "team_id", F.col("coach_id").alias("new_coach_id"), "old_coach_id",
+        "old_coach_seasons", "prev_win_rate", "win_rate", (F.col("win_rate") - F.col("prev_win_rate")).alias("change"),
+    )
+
+
+COACHING_HANDOVERS_SQL = staging_ctes() + """
+, coaches as (
+  select team_id, season_year, min(coach_id) as coach_id from stg_coach_info where stint = 1
+  group by team_id, season_year having count(*) = 1
+),
+records as (
+  select team_id, season_year, min(franchise_id) as franchise_id, min(wins) / min(games_played) as win_rate
+  from stg_reg_season where games_played > 0 group by team_id, season_year
+  having count(*) = 1 and min(franchise_id) is not null
+),
+seasons as (
+  select c.team_id, c.season_year, c.coach_id, r.franchise_id, r.win_rate,
+         lag(c.coach_id) over w as old_coach_id, lag(r.win_rate) over w as prev_win_rate
+  from coaches c join records r on c.team_id = r.team_id and c.season_year = r.season_year
+  window w as (partition by r.franchise_id order by c.season_year, c.team_id)
+),
+runs as (
+  select *, sum(case when old_coach_id is null or coach_id <> old_coach_id then 1 else 0 end)
+              over (partition by franchise_id order by season_year, team_id rows unbounded preceding) as run
+  from seasons
+),
+run_length as (select franchise_id, run, count(*) as len from runs group by franchise_id, run)
+select r.franchise_id, r.season_year, r.team_id, r.coach_id as new_coach_id, r.old_coach_id,
+       l.len as old_coach_seasons, r.prev_win_rate, r.win_rate, r.win_rate - r.prev_win_rate as change
+from runs r join run_length l on r.franchise_id = l.franchise_id and l.run = r.run - 1
+where r.old_coach_id is not null and r.coach_id <> r.old_coach_id
+"""
+
+
 # ---- team seasons --------------------------------------------------------------------------
 
 

@@ -83,6 +83,7 @@ CASES = {
     "order_totals_in_dollars": (jobs.order_totals_in_dollars, analyses.ORDER_TOTALS_IN_DOLLARS_SQL),
     "franchise_team_codes": (jobs.franchise_team_codes, analyses.FRANCHISE_TEAM_CODES_SQL),
     "allstar_career_totals": (jobs.allstar_career_totals, analyses.ALLSTAR_CAREER_TOTALS_SQL),
+    "coaching_handovers": (jobs.coaching_handovers, analyses.COACHING_HANDOVERS_SQL),
 }
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]

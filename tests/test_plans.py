@@ -25,6 +25,7 @@ LAZY_JOBS = [
     "hof_profile_comparison", "hof_snubs", "draft_value_by_college", "draft_value_by_team",
     "era_scoring_trends", "allstar_scoring_leaders", "coach_leaderboard", "team_season_margins",
     "award_winners_by_season", "order_totals_in_dollars", "franchise_team_codes", "allstar_career_totals",
+    "coaching_handovers",
 ]
 
 SLOW_OR_UNSCALABLE = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
