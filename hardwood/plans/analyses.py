@@ -450,9 +450,10 @@ def coaching_handovers(coach_info: DataFrame, reg_season: DataFrame) -> DataFram
 
     Seasons are those with exactly one first-stint coach row and exactly one
     team row with games played (as in ``coach_change_effect``), followed by
-    franchise so relocated teams keep their chain.  ``old_coach_seasons`` is
-    the length of the outgoing coach's unbroken run of seasons at the
-    franchise.  Windows are partitioned by franchise, one row per season.
+    franchise so relocated teams keep their chain; seasons that are not usable
+    are skipped, so the previous season is the franchise's last usable one.
+    ``old_coach_seasons`` counts the usable seasons in the outgoing coach's
+    run.  Windows are partitioned by franchise, one row per season.
     """
     coaches = (
         coach_info.where(F.col("stint") == F.lit(1))
