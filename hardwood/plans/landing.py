@@ -132,3 +132,18 @@ class Landing:
 
     def playoff_trends(self) -> DataFrame:
         return playoffs.fct_playoff_trends(self.stg_playoffs, self.stg_reg_season, self.stg_coach_info)
+
+    MART_VIEWS = ["fct_player_accolades", "fct_draft_performance", "fct_coach_performance", "fct_playoff_trends"]
+
+    def publish_marts(self) -> dict[str, DataFrame]:
+        """Publish the four marts as session views for SQL use, without storing them."""
+        accolades = self.player_accolades()
+        marts = {
+            "fct_player_accolades": accolades,
+            "fct_draft_performance": self.draft_performance(accolades),
+            "fct_coach_performance": self.coach_performance(),
+            "fct_playoff_trends": self.playoff_trends(),
+        }
+        for name, df in marts.items():
+            materialize_view(df, name)
+        return marts

@@ -59,14 +59,19 @@ class TableStore:
         return f"{self.root}/{name}/{found[-1]}" if found else None
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` in full as a new version of ``name``; return it read back."""
+        """Write ``df`` in full as a new version of ``name``; return it read back.
+
+        With ``partition_by`` the version is laid out in one folder per value,
+        so readers filtering on those columns skip the other folders; the
+        frame read back keeps ``df``'s column order.
+        """
         version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/{version}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(path).select(*df.columns)
 
     def read(self, name: str) -> DataFrame:
         path = self.latest_path(name)

@@ -88,3 +88,17 @@ def test_scored_rows_are_the_draft_mart_rows(spark, folder):
     cols = ["player_id", "first_name", "last_name", "draft_year", "draft_overall_pick", "team_id",
             "drafted_from", "draft_decade", "all_star_appearances", "inducted_to_hof", "draft_pick_score"]
     assert _rows(p.scored_drafts().select(*cols)) == _rows(p.draft_performance().select(*cols))
+
+
+def test_partitioned_versions_keep_column_order(spark, warehouse):
+    store = TableStore(spark, os.path.join(warehouse, "parts"))
+    df = jobs.build_playoff_trends(spark, data_dir("sf0.001"), os.path.join(warehouse, "p0"))
+    back = store.write(df, "trends", partition_by=["playoff_decade"])
+    assert back.columns == df.columns
+    assert _rows(back) == _rows(df)
+
+
+def test_marts_are_published_for_sql(spark):
+    Landing(spark, data_dir("sf0.001")).publish_marts()
+    n = spark.sql("select count(*) from fct_coach_performance where coach_score > 0").first()[0]
+    assert n > 0
