@@ -79,15 +79,21 @@ def stg_playoffs(spark: SparkSession, location: str) -> DataFrame:
     return Landing(spark, location).stg_playoffs
 
 
-def load_crosswalks(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
-    """Validate both crosswalks, store them as lookups and return them as one table."""
+def store_crosswalks(spark: SparkSession, location: str, store: TableStore) -> dict[str, DataFrame]:
+    """Validate both crosswalks and store them as lookups; return the stored lookups by source name."""
     simple = scan_source(spark, location, "allstar_id_corrections")
     composite = scan_source(spark, location, "player_id_composite_corrections")
     validate_crosswalks(simple, composite)
-    store = warehouse_for(spark, location, warehouse)
-    stored_simple = store.write(simple.distinct(), "allstar_id_corrections")
-    stored_composite = store.write(composite.distinct(), "player_id_composite_corrections")
-    return validate_crosswalks(stored_simple, stored_composite)
+    return {
+        "allstar_id_corrections": store.write(simple.distinct(), "allstar_id_corrections"),
+        "player_id_composite_corrections": store.write(composite.distinct(), "player_id_composite_corrections"),
+    }
+
+
+def load_crosswalks(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
+    """Validate both crosswalks, store them as lookups and return them as one table."""
+    stored = store_crosswalks(spark, location, warehouse_for(spark, location, warehouse))
+    return validate_crosswalks(stored["allstar_id_corrections"], stored["player_id_composite_corrections"])
 
 
 # ---- marts ---------------------------------------------------------------------------------
@@ -152,14 +158,15 @@ def _build_marts(p: Landing, store: TableStore) -> dict[str, DataFrame]:
 
 
 def build_all_marts(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
-    """Full rebuild: validate crosswalks, publish nine views, store four marts in order.
+    """Full rebuild: validate and store the crosswalks, publish nine views staged with
+    them, and store four marts (accolades before draft value).
 
     Returns one row per model with its materialisation and row count.
     """
-    p = Landing(spark, location)
-    validate_crosswalks(p.raw("allstar_id_corrections"), p.raw("player_id_composite_corrections"))
+    store = warehouse_for(spark, location, warehouse)
+    p = Landing(spark, location, frames=store_crosswalks(spark, location, store))
     staged = p.staged()
-    marts = _build_marts(p, warehouse_for(spark, location, warehouse))
+    marts = _build_marts(p, store)
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(name).alias("model"), F.lit("view").alias("materialization"), "row_count")
         for name, df in staged.items()]
@@ -174,9 +181,10 @@ def build_all_marts(spark: SparkSession, location: str, warehouse: str | None =
 
 def run_data_tests(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """Build and store the marts, then run the declared checks on views and marts."""
-    p = Landing(spark, location)
+    store = warehouse_for(spark, location, warehouse)
+    p = Landing(spark, location, frames=store_crosswalks(spark, location, store))
     models = dict(p.staged())
-    models.update(_build_marts(p, warehouse_for(spark, location, warehouse)))
+    models.update(_build_marts(p, store))
     return quality.quality_report(models)
 
 
