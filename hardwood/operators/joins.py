@@ -1,9 +1,10 @@
 """Joins: enrichment, id repair, gated and offset joins, membership flags.
 
-Only lookups with a checked size are broadcast.  ``broadcast_if_small``
-counts the lookup first (cheap for the fixed crosswalks and for per-key
-summaries that were just checkpointed) and falls back to a shuffle join,
-with adaptive skew handling, when it is larger than the bound.
+Only lookups with a checked size are broadcast.  Scanned lookups rely on the
+planner's size estimate; ``broadcast_if_small`` counts a lookup whose size
+the planner cannot see (per-key summaries that were just checkpointed) and
+falls back to a shuffle join, with adaptive skew handling, when it is larger
+than the bound.
 """
 
 from __future__ import annotations
