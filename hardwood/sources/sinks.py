@@ -55,8 +55,16 @@ class TableStore:
         return done
 
     def latest_path(self, name: str) -> str | None:
-        found = self.versions(name)
-        return f"{self.root}/{name}/{found[-1]}" if found else None
+        """Path of the newest complete version, checking markers from the newest down."""
+        p, fs = self._fs_path(f"{self.root}/{name}")
+        if not fs.exists(p):
+            return None
+        names = sorted((s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()), reverse=True)
+        for n in names:
+            marker, _ = self._fs_path(f"{self.root}/{name}/{n}/_SUCCESS")
+            if fs.exists(marker):
+                return f"{self.root}/{name}/{n}"
+        return None
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` in full as a new version of ``name``; return it read back.
