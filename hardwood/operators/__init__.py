@@ -1,6 +1,12 @@
 """Reusable DataFrame operators, parameterised by column names."""
 
-from hardwood.operators.aggregates import category_counts, distinct_per_period, event_span, representative_row
+from hardwood.operators.aggregates import (
+    career_totals,
+    category_counts,
+    distinct_per_period,
+    event_span,
+    representative_row,
+)
 from hardwood.operators.joins import (
     MAX_BROADCAST_ROWS,
     broadcast_if_small,
@@ -26,6 +32,7 @@ __all__ = [
     "align_to_group_max",
     "attach_group_stats",
     "broadcast_if_small",
+    "career_totals",
     "category_counts",
     "cohort_stats",
     "dedupe_by_priority",

@@ -46,6 +46,33 @@ def category_counts(
     return out
 
 
+def career_totals(
+    df: DataFrame,
+    keys: Sequence[str],
+    distinct_cols: Mapping[str, str],
+    sum_cols: Sequence[tuple[str, str]],
+    period: str,
+    first_name: str = "first_season",
+    last_name: str = "last_season",
+    tenure_name: str = "tenure_years",
+    extra: Sequence[Column] = (),
+) -> DataFrame:
+    """Per key: exact distinct counts, sums, first and last period, and tenure.
+
+    ``distinct_cols`` maps output names to columns counted distinctly;
+    ``sum_cols`` lists (output, column) sums, which stay NULL when every
+    input is NULL.  Tenure is ``last - first + 1``, gaps included.
+    """
+    g = df.groupBy(*keys).agg(
+        *[F.count_distinct(c).alias(out) for out, c in distinct_cols.items()],
+        *[F.sum(c).alias(out) for out, c in sum_cols],
+        F.min(period).alias(first_name),
+        F.max(period).alias(last_name),
+        *extra,
+    )
+    return g.withColumn(tenure_name, F.col(last_name) - F.col(first_name) + F.lit(1))
+
+
 def representative_row(
     df: DataFrame,
     key: str,
