@@ -262,3 +262,12 @@ def test_left_enrich_fills_defaults_and_fans_out(spark):
     members = spark.createDataFrame([("a",), ("a",)], "k string")
     flags = {r.k: r.member for r in membership_flag(spine, members, ["k"], "member").collect()}
     assert flags == {"a": True, "b": False, None: False}
+
+
+def test_command_line_writes_a_job_result(spark, tmp_path):
+    from hardwood.__main__ import main
+    from tests.conftest import data_dir
+
+    out = str(tmp_path / "margins")
+    main(["team_season_margins", data_dir("sf0.001"), "--output", out])
+    assert spark.read.parquet(out).count() > 0
