@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hardwood.llm.few import join_few
 from hardwood.llm.repeats import covered, shared_spans
 from hardwood.llm.words import documents, hash_words, id_and_text, texts_of, unused_name
 
@@ -24,8 +25,8 @@ SUFFIX_WORDS = 20
 def repeated_passages(docs: DataFrame, size: int = PASSAGE_WORDS) -> DataFrame:
     """Passages of ``size`` words or more that also stand in a document with a smaller id.
 
-    One row per passage and source: doc_id, start, n_words, source_doc and
-    source_start, in words from 0. Documents without such passages, with null
+    One row per passage and source: doc_id, start, n_words and source_doc, in
+    words from 0. Documents without such passages, with null
     or short texts, have no rows; repeats inside one document do not count.
     """
     return shared_spans(id_and_text(docs), size, min(SUFFIX_WORDS, size)).select("doc_id", F.inline("spans"))
@@ -58,7 +59,7 @@ def drop_passages(docs: DataFrame, size: int = PASSAGE_WORDS) -> DataFrame:
     text = "text"
     spans, left = unused_name(docs, "passages"), unused_name(docs, "left")
     found = shared_spans(id_and_text(docs), size, min(SUFFIX_WORDS, size)).withColumnRenamed("spans", spans)
-    joined = docs.join(found, "doc_id", "left")
+    joined = join_few(docs, found, "left")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in joined.schema.fields)
     rows = joined.mapInArrow(run, f"{fields}, `{left}` string").filter(F.col(spans).isNull() | F.col(left).isNotNull())
     changed = {"text": F.coalesce(left, "text")}

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hardwood.llm.few import join_few, stored
 from hardwood.llm.words import hash_runs, hash_words, minimisers, texts_of
 
 ROWS_PER_BATCH = 1 << 16
@@ -92,38 +93,38 @@ def runs_around(docs: DataFrame, shared: DataFrame, size: int, run: int) -> Data
                 chosen = np.flatnonzero(np.cumsum(turns[:-1]) > 0)
                 yield doc_id.as_py(), keys[chosen], chosen
 
-    listed = shared.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    return docs.join(listed, "doc_id").mapInArrow(lambda batches: batches_of(of(batches)), "key long, doc_id long, place int")
+    listed = stored(shared.groupBy("doc_id").agg(F.collect_list("place").alias("places")))
+    return join_few(docs, listed, "inner").mapInArrow(lambda batches: batches_of(of(batches)), "key long, doc_id long, place int")
 
 
 def shared_spans(docs: DataFrame, size: int, run: int) -> DataFrame:
     """Where documents repeat ``size`` words or more of a document with a smaller id.
 
     ``docs`` has doc_id and text. Returns one row per document with repeats:
-    doc_id and spans, an array of (start, n_words, source_doc, source_start)
-    in order of start. Words count from 0. A span follows one source without a
-    break; spans may overlap where the source changes.
+    doc_id and spans, an array of (start, n_words, source_doc) in order of
+    start. Words count from 0. source_doc is the first document with those
+    words; spans may overlap where it changes. The result is stored.
     """
     found = runs_around(docs, shared_with_neighbours(anchors(docs, size, run)), size, run)
-    sources = found.groupBy("key").agg(F.min(F.struct("doc_id", "place")).alias("source"), F.max("doc_id").alias("last"))
-    sources = sources.filter(F.col("last") > F.col("source.doc_id")).select("key", "source")
-    repeated = found.join(sources, "key").filter(F.col("doc_id") > F.col("source.doc_id"))
-    schema = pa.schema([("doc_id", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int32()), ("n_words", pa.int32()), ("source_doc", pa.int64()), ("source_start", pa.int32())])))])
+    sources = found.groupBy("key").agg(F.min("doc_id").alias("source_doc"), F.max("doc_id").alias("last"))
+    sources = sources.filter("last > source_doc").select("key", "source_doc")
+    repeated = found.join(sources, "key").filter("doc_id > source_doc")
+    schema = pa.schema([("doc_id", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int32()), ("n_words", pa.int32()), ("source_doc", pa.int64())])))])
 
     def compact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for hits in batch["hits"]:
-                place, doc, start = (hits.values.field(i).to_numpy() for i in range(3))
+                place, source = (hits.values.field(i).to_numpy() for i in range(2))
                 order = np.argsort(place)
-                place, doc, start = place[order], doc[order], start[order]
-                first = np.flatnonzero(np.concatenate([[True], (np.diff(place) != 1) | (np.diff(doc) != 0) | (np.diff(start) != 1)]))
+                place, source = place[order], source[order]
+                first = np.flatnonzero(np.concatenate([[True], (np.diff(place) != 1) | (np.diff(source) != 0)]))
                 lengths = np.diff(first, append=len(place)) + size - 1
-                out.append([{"start": a, "n_words": n, "source_doc": d, "source_start": b} for a, n, d, b in zip(place[first].tolist(), lengths.tolist(), doc[first].tolist(), start[first].tolist(), strict=True)])
+                out.append([{"start": a, "n_words": n, "source_doc": d} for a, n, d in zip(place[first].tolist(), lengths.tolist(), source[first].tolist(), strict=True)])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(out, schema.field("spans").type)], schema=schema)
 
-    hits = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("place", F.col("source.doc_id").alias("source_doc"), F.col("source.place").alias("source_start"))).alias("hits"))
-    return hits.mapInArrow(compact, "doc_id long, spans array<struct<start:int,n_words:int,source_doc:long,source_start:int>>")
+    hits = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("place", "source_doc")).alias("hits"))
+    return stored(hits.mapInArrow(compact, "doc_id long, spans array<struct<start:int,n_words:int,source_doc:long>>"))
 
 
 def covered(spans: pa.Scalar, n_words: int) -> np.ndarray:

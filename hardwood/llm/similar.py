@@ -10,7 +10,7 @@ their rarest shingles give the candidates, and most of a list is skipped:
   from their leader bounds how far they are from each other.
 
 The rest is compared in full, so no link is lost. Equal sets count as one
-throughout, however many documents have them.
+where they meet in one batch, and are linked directly otherwise.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hardwood.llm.few import join_few, marked, stored
 from hardwood.llm.words import SPACED_FOLDED, as_batch, documents, hash_runs, hash_words, id_and_text, shingle_set, texts_of
 
 SHINGLE_WORDS = 5
@@ -30,6 +31,7 @@ LINKED = 75
 #: Shingles whose frequency is known to every task; the others count as rare. Bounds a broadcast, not the result.
 FREQUENT = 200_000
 FREQUENT_FROM = 4
+SHINGLES_PER_COUNT = 4_000_000
 PAIRS_PER_BATCH = 1 << 18
 
 
@@ -58,19 +60,20 @@ def describe_sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, n_shingles long, set_id long")
 
 
-def prefixes(docs: DataFrame, frequent=None) -> DataFrame:
-    """The rarest shingles of every set: key, set_id, n and place in the set's order.
+def prefixes(docs: DataFrame, frequent) -> DataFrame:
+    """The rarest shingles of every set: key, doc_id, n and place in the set's order.
 
-    All sets are ordered alike, by the known frequency of a shingle and then by its hash.
+    All sets are ordered alike, by the known frequency of a shingle and then by
+    its hash. Of equal sets that meet in one batch, only the first is listed.
     """
-    schema = pa.schema([("key", pa.int64()), ("set_id", pa.int64()), ("n", pa.int32()), ("place", pa.int32())])
+    schema = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("n", pa.int32()), ("place", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = frequent.value if frequent else (np.empty(0, np.uint64), np.empty(0, np.int64))
+        keys, counts = frequent.value
         for batch in batches:
             seen: set[int] = set()
             columns: list[tuple[np.ndarray, ...]] = []
-            for text in texts_of(batch):
+            for doc_id, text in zip(batch["doc_id"], texts_of(batch), strict=True):
                 shingles = shingles_of(text)
                 if not len(shingles) or (name := set_id(shingles)) in seen:
                     continue
@@ -80,20 +83,37 @@ def prefixes(docs: DataFrame, frequent=None) -> DataFrame:
                     at = np.minimum(np.searchsorted(keys, shingles), len(keys) - 1)
                     shingles = shingles[np.argsort(np.where(keys[at] == shingles, counts[at], 0), kind="stable")]
                 size = prefix_size(n)
-                columns.append((shingles[:size].view(np.int64), np.full(size, name), np.full(size, n, np.int32), np.arange(size, dtype=np.int32)))
+                columns.append((shingles[:size].view(np.int64), np.full(size, doc_id.as_py()), np.full(size, n, np.int32), np.arange(size, dtype=np.int32)))
             if columns:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*columns, strict=True)], schema=schema)
 
-    return docs.select("text").mapInArrow(run, "key long, set_id long, n int, place int")
+    return docs.mapInArrow(run, "key long, doc_id long, n int, place int")
 
 
 def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles among all sets' first ones, sorted, with their counts."""
-    counts = prefixes(docs).groupBy("key").count().filter(F.col("count") >= FREQUENT_FROM)
-    table = counts.orderBy(F.desc("count"), "key").limit(FREQUENT).toPandas()
+    """The most frequent shingles, sorted, with their counts.
+
+    Counts leave out batches of documents that have a shingle only once. They
+    settle the order of shingles, and thereby the work, not the result.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held: list[np.ndarray] = []
+            for number, text in enumerate(texts_of(batch), 1):
+                shingles = shingles_of(text)
+                # A set's first shingles by hash are those that lists start from.
+                held.append(shingles[:2 * len(shingles) // 5 + 1])
+                if number == len(batch) or sum(map(len, held)) >= SHINGLES_PER_COUNT:
+                    keys, counts = np.unique(np.concatenate(held), return_counts=True)
+                    often = counts > 1
+                    yield pa.RecordBatch.from_arrays([pa.array(keys[often].view(np.int64)), pa.array(counts[often])], ["key", "n"])
+                    held = []
+
+    counts = docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= FREQUENT_FROM)
+    table = counts.orderBy(F.desc("n"), "key").limit(FREQUENT).toPandas()
     keys = table["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
-    return keys[order], table["count"].to_numpy(np.int64)[order]
+    return keys[order], table["n"].to_numpy(np.int64)[order]
 
 
 def may_link(n: Column, place: Column, other_n: Column, other_place: Column) -> Column:
@@ -104,7 +124,7 @@ def may_link(n: Column, place: Column, other_n: Column, other_place: Column) ->
 
 def lists_with_leaders(found: DataFrame) -> DataFrame:
     """Each set of a shared list beside the list's first set, its leader."""
-    names = ["key", "leader", "leader_n", "leader_place", "set_id", "n", "place"]
+    names = ["key", "leader", "leader_n", "leader_place", "doc_id", "n", "place"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head = None
@@ -121,26 +141,43 @@ def lists_with_leaders(found: DataFrame) -> DataFrame:
             columns = [key[new], *(c[first[new]] for c in (name, n, place)), *(c[new] for c in (name, n, place))]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
-    ordered = found.repartition("key").sortWithinPartitions("key", "set_id")
-    return ordered.mapInArrow(run, ", ".join(f"{c} long" for c in names)).filter(F.col("leader") != F.col("set_id"))
+    ordered = found.repartition("key").sortWithinPartitions("key", "doc_id")
+    return ordered.mapInArrow(run, ", ".join(f"{c} long" for c in names)).filter(F.col("leader") != F.col("doc_id"))
+
+
+def load_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of each text as bytes: the high 48 bits of every hash, which tell two texts' shingles apart."""
+    for batch in batches:
+        for at in range(0, len(batch), 500):
+            part = batch.slice(at, 500)
+            sets = [shingles_of(t).astype(">u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes() for t in texts_of(part)]
+            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+
 
+def unpacked(value: pa.Scalar) -> np.ndarray:
+    padded = np.zeros((len(value.as_buffer()) // 6, 8), np.uint8)
+    padded[:, 2:] = np.frombuffer(value.as_buffer(), np.uint8).reshape(-1, 6)
+    return padded.view(">u8")[:, 0].astype(np.uint64)
 
-def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """How many shingles each pair of sets (a, b) has in common, with their sizes."""
+
+def compare(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """How many shingles each pair of documents (a, b) has in common, with the sizes of their sets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shared, sizes = [], []
+            found = []
             for x, y in zip(batch["x"], batch["y"], strict=True):
-                left, right = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+                left, right = unpacked(x), unpacked(y)
                 both = np.concatenate([left, right])
                 both.sort(kind="stable")
-                shared.append(int((both[1:] == both[:-1]).sum()))
-                sizes.append((len(left), len(right)))
-            left_n, right_n = zip(*sizes, strict=True) if sizes else ((), ())
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], *(pa.array(c, pa.int64()) for c in (left_n, right_n, shared))], ["a", "b", "a_n", "b_n", "common"])
-
-    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
+                found.append((len(left), len(right), int((both[1:] == both[:-1]).sum())))
+            sizes = zip(*found, strict=True) if found else ((), (), ())
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], *(pa.array(c, pa.int64()) for c in sizes)], ["a", "b", "a_n", "b_n", "common"])
+
+    pairs = stored(pairs)
+    named = marked(docs, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")), "needed").filter("needed")
+    sets = named.select("doc_id", "text").mapInArrow(load_sets, "doc_id long, shingles binary")
+    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
+    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long, a_n long, b_n long, common long")
 
 
@@ -170,10 +207,10 @@ def groups(links: DataFrame) -> DataFrame:
 
 def unsettled_pairs(lists: DataFrame, compared: DataFrame, roots: DataFrame) -> DataFrame:
     """Pairs of one list that neither their groups, sizes and places nor their leader decide: a, b."""
-    far = compared.select(F.col("a").alias("leader"), F.col("b").alias("set_id"), (F.col("a_n") + F.col("b_n") - 2 * F.col("common")).alias("far"))
-    own = roots.select(F.col("node").alias("set_id"), "root")
-    rows = lists.select("key", "leader", "set_id", "n", "place").join(far, ["leader", "set_id"], "left").join(own, "set_id", "left")
-    rows = rows.select("key", "set_id", "n", "place", F.coalesce("far", F.lit(-1)).alias("far"), F.coalesce("root", "set_id").alias("root"))
+    far = compared.select(F.col("a").alias("leader"), F.col("b").alias("doc_id"), (F.col("a_n") + F.col("b_n") - 2 * F.col("common")).alias("far"))
+    own = roots.select(F.col("node").alias("doc_id"), "root")
+    rows = lists.select("key", "leader", "doc_id", "n", "place").join(far, ["leader", "doc_id"], "left").join(own, "doc_id", "left")
+    rows = rows.select("key", "doc_id", "n", "place", F.coalesce("far", F.lit(-1)).alias("far"), F.coalesce("root", "doc_id").alias("root"))
     open_keys = rows.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("key")
 
     def pairs(columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -217,38 +254,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     link with nothing.
     """
     rows = id_and_text(docs)
-    context = docs.sparkSession.sparkContext
-    described = describe_sets(rows).checkpoint()
-    lists = lists_with_leaders(prefixes(rows, context.broadcast(frequent_shingles(rows)))).checkpoint()
-
-    listed = lists.select("set_id").union(lists.select("leader")).distinct()
-    holders = described.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(listed, "set_id")
-    schema = pa.schema([("set_id", pa.int64()), ("shingles", pa.binary())])
-
-    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                yield pa.RecordBatch.from_arrays([part["set_id"], pa.array([shingles_of(t).tobytes() for t in texts_of(part)], pa.binary())], schema=schema)
-
-    sets = rows.join(holders, "doc_id").select("set_id", "text").mapInArrow(load, "set_id long, shingles binary").checkpoint()
+    described = stored(describe_sets(rows))
+    lists = stored(lists_with_leaders(prefixes(rows, docs.sparkSession.sparkContext.broadcast(frequent_shingles(rows)))))
 
     first = lists.filter(may_link(F.col("n"), F.col("place"), F.col("leader_n"), F.col("leader_place")))
-    compared = compare(first.select(F.col("leader").alias("a"), F.col("set_id").alias("b")).distinct(), sets).checkpoint()
+    compared = compare(first.select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct(), rows).checkpoint()
     links = linked(compared)
-    rest = linked(compare(unsettled_pairs(lists, compared, groups(links)), sets))
-    roots = groups(links.union(rest))
-
-    placed = described.join(roots.select(F.col("node").alias("set_id"), "root"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    smallest = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    grouped = placed.filter(F.col("root").isNotNull()).join(smallest, "root").select("doc_id", "n_shingles", "component_id")
-    return grouped.union(placed.filter(F.col("root").isNull()).select("doc_id", "n_shingles", "doc_id"))
+    rest = linked(compare(unsettled_pairs(lists, compared, groups(links)), rows))
+    equal = described.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("a"))
+    equal = described.join(equal, "set_id").filter("doc_id > a").select("a", F.col("doc_id").alias("b"))
+    roots = groups(links.union(rest).union(equal))
+    placed = described.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    return placed.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with only the first document of each group of near-duplicates."""
     copies = near_duplicates(docs).filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return join_few(docs, stored(copies), "left_anti").select(*docs.columns)
 
 
 def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """Substring deduplication over a de Bruijn graph of word runs.
 
 Runs of 13 words are the edges of a graph. An edge that several documents
-share is joined with its first occurrence; edges that follow each other along
-one source path are compacted into spans, whose source coordinates show that
-the whole span stands there.
+share is joined with the first document that has it; edges that follow each
+other there without a branch are compacted into spans.
 """
 
 from __future__ import annotations
@@ -14,11 +13,12 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from hardwood.llm.few import join_few
 from hardwood.llm.repeats import covered, shared_spans
 from hardwood.llm.words import as_batch, documents, id_and_text, texts_of
 
 EDGE_WORDS = 13
-ANCHOR_WORDS = 6
+ANCHOR_WORDS = 8
 
 
 def repeated_paths(docs: DataFrame, size: int = EDGE_WORDS) -> DataFrame:
@@ -47,7 +47,7 @@ def digest_unrepeated(docs: DataFrame, size: int = EDGE_WORDS) -> DataFrame:
             yield as_batch([(i.as_py(), *one(t, s)) for i, t, s in zip(batch["doc_id"], texts_of(batch), batch["spans"], strict=True)], schema)
 
     rows = id_and_text(docs)
-    return rows.join(repeated_paths(docs, size), "doc_id", "left").mapInArrow(run, "doc_id long, n_words long, n_removed long, kept_sha256 string")
+    return join_few(rows, repeated_paths(docs, size), "left").mapInArrow(run, "doc_id long, n_words long, n_removed long, kept_sha256 string")
 
 
 def drop_repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
