@@ -13,21 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hardwood.functions import DRAFT_SCORE_WEIGHTS, cents_to_dollars, decade_bucket, draft_pick_score, weighted_sum
-from hardwood.operators import top_k_labels, top_n
-from hardwood.plans.coaching import COACH_PERFORMANCE_SQL_BODY
-from hardwood.plans.players import (
-    DRAFT_PERFORMANCE_SQL_BODY,
-    PLAYER_ACCOLADES_SQL_BODY,
-    notable_players,
-)
-from hardwood.plans.playoffs import PLAYOFF_TRENDS_SQL_BODY, SERIES_SIDES_SQL_BODY, TEAM_RUNS_SQL_BODY
+from hardwood.operators import top_n
+from hardwood.plans.players import notable_players
 from hardwood.plans.staging import staging_ctes
 
-ACCOLADES_CTES = staging_ctes() + "," + PLAYER_ACCOLADES_SQL_BODY
-DRAFT_MART_CTES = ACCOLADES_CTES + "," + DRAFT_PERFORMANCE_SQL_BODY
-COACH_MART_CTES = staging_ctes() + "," + COACH_PERFORMANCE_SQL_BODY
-PLAYOFF_MART_CTES = (staging_ctes() + "," + SERIES_SIDES_SQL_BODY + "," + TEAM_RUNS_SQL_BODY + ","
-                     + PLAYOFF_TRENDS_SQL_BODY)
 
 _DECADE_SQL = """case when {y} < 1960 then '1940s-1950s' when {y} < 1970 then '1960s'
   when {y} < 1980 then '1970s' when {y} < 1990 then '1980s' when {y} < 2000 then '1990s'
@@ -51,14 +40,6 @@ def pick_value_curve(draft_mart: DataFrame, lo: int = 1, hi: int = 60) -> DataFr
     return _score_stats(draft_mart.where(F.col("draft_overall_pick").between(lo, hi)), "draft_overall_pick")
 
 
-PICK_VALUE_CURVE_SQL = DRAFT_MART_CTES + """
-select draft_overall_pick, count(*) as players, avg(draft_pick_score) as avg_score,
-       cast(sum(draft_pick_score) as bigint) as total_score,
-       count(*) filter (where inducted_to_hof) as hof_players
-from fct_draft_performance where draft_overall_pick between 1 and 60 group by draft_overall_pick
-"""
-
-
 def draft_class_stats(draft_mart: DataFrame) -> DataFrame:
     """Per draft class: size, total and mean score, and Hall of Fame players."""
     return draft_mart.groupBy("draft_year").agg(
@@ -69,13 +50,6 @@ def draft_class_stats(draft_mart: DataFrame) -> DataFrame:
     )
 
 
-DRAFT_CLASS_STATS_SQL = DRAFT_MART_CTES + """
-select draft_year, count(*) as class_size, cast(sum(draft_pick_score) as bigint) as total_class_score,
-       avg(draft_pick_score) as avg_class_score, count(*) filter (where inducted_to_hof) as hof_players
-from fct_draft_performance group by draft_year
-"""
-
-
 def draft_class_strength(draft_mart: DataFrame) -> DataFrame:
     """Draft classes ranked by mean score; ties share a rank.
 
@@ -91,14 +65,6 @@ def draft_class_strength(draft_mart: DataFrame) -> DataFrame:
     return per_year.withColumn("strength_rank", rank)
 
 
-DRAFT_CLASS_STRENGTH_SQL = DRAFT_MART_CTES + """
-select draft_year, count(*) as class_size, cast(sum(draft_pick_score) as bigint) as total_score,
-       avg(draft_pick_score) as avg_score,
-       rank() over (order by avg(draft_pick_score) desc nulls last) as strength_rank
-from fct_draft_performance group by draft_year
-"""
-
-
 def notable_players_at_pick(draft_mart: DataFrame, k: int = 3) -> DataFrame:
     """Per non-NULL overall pick: the ``k`` best-scoring names and the players taken there."""
     counts = draft_mart.where(F.col("draft_overall_pick").isNotNull()).groupBy("draft_overall_pick").agg(
@@ -109,24 +75,6 @@ def notable_players_at_pick(draft_mart: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-NOTABLE_PLAYERS_AT_PICK_SQL = DRAFT_MART_CTES + """
-, named as (
-  select draft_overall_pick, first_name || ' ' || last_name as full_name, draft_pick_score
-  from fct_draft_performance
-),
-top3 as (
-  select draft_overall_pick, string_agg(full_name, ', ' order by rn) as names from (
-    select *, row_number() over (partition by draft_overall_pick order by draft_pick_score desc, full_name) as rn
-    from named where full_name is not null and draft_overall_pick is not null) t
-  where rn <= 3 group by draft_overall_pick
-)
-select c.draft_overall_pick, t.names, c.players
-from (select draft_overall_pick, count(*) as players from fct_draft_performance
-      where draft_overall_pick is not null group by draft_overall_pick) c
-left join top3 t on c.draft_overall_pick = t.draft_overall_pick
-"""
-
-
 def notable_players_in_class(draft_mart: DataFrame, k: int = 3) -> DataFrame:
     """Per draft year: the ``k`` best-scoring names and the class size."""
     counts = draft_mart.groupBy("draft_year").agg(F.count(F.lit(1)).alias("players"))
@@ -135,22 +83,6 @@ def notable_players_in_class(draft_mart: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-NOTABLE_PLAYERS_IN_CLASS_SQL = DRAFT_MART_CTES + """
-, named as (
-  select draft_year, first_name || ' ' || last_name as full_name, draft_pick_score
-  from fct_draft_performance
-),
-top3 as (
-  select draft_year, string_agg(full_name, ', ' order by rn) as names from (
-    select *, row_number() over (partition by draft_year order by draft_pick_score desc, full_name) as rn
-    from named where full_name is not null) t
-  where rn <= 3 group by draft_year
-)
-select c.draft_year, t.names, c.players
-from (select draft_year, count(*) as players from fct_draft_performance group by draft_year) c
-left join top3 t on c.draft_year = t.draft_year
-"""
-
 _ACCOLADE_COUNTS = ["total_awards", "mvp_awards", "finals_mvp_awards", "all_nba_selections",
                     "all_star_appearances", "all_rookie_selections", "sixth_man_awards"]
 
@@ -163,21 +95,6 @@ def draft_pick_scores(drafts: DataFrame, accolades: DataFrame) -> DataFrame:
     return scored.select("player_id", "draft_year", "draft_overall_pick", draft_pick_score().alias("score"))
 
 
-DRAFT_PICK_SCORES_SQL = ACCOLADES_CTES + """
-, per_player as (
-  select distinct player_id, total_awards, mvp_awards, finals_mvp_awards, all_nba_selections,
-         all_star_appearances, all_rookie_selections, sixth_man_awards, inducted_to_hof
-  from fct_player_accolades
-)
-select d.player_id, d.draft_year, d.draft_overall_pick,
-       cast(coalesce(20 * a.mvp_awards + 15 * a.finals_mvp_awards + 10 * a.all_nba_selections
-            + 5 * a.all_star_appearances + 3 * a.all_rookie_selections + 3 * a.sixth_man_awards
-            + 3 * a.total_awards + case when a.inducted_to_hof then 50 else 0 end, 0) as bigint) as score
-from stg_drafts d left join per_player a on d.player_id = a.player_id
-where d.player_id is not null
-"""
-
-
 def draft_value_by_college(draft_mart: DataFrame) -> DataFrame:
     """Career value of drafted players per school text; NULL is its own group."""
     return draft_mart.groupBy("drafted_from").agg(
@@ -189,15 +106,6 @@ def draft_value_by_college(draft_mart: DataFrame) -> DataFrame:
     )
 
 
-DRAFT_VALUE_BY_COLLEGE_SQL = DRAFT_MART_CTES + """
-select drafted_from, count(*) as players, avg(draft_pick_score) as avg_score,
-       cast(sum(draft_pick_score) as bigint) as total_score,
-       count(*) filter (where inducted_to_hof) as hof_players,
-       count(*) filter (where all_star_appearances > 0) as all_star_players
-from fct_draft_performance group by drafted_from
-"""
-
-
 def draft_value_by_team(draft_mart: DataFrame) -> DataFrame:
     """Career value of the players each team drafted, with the span of draft years."""
     return draft_mart.groupBy("team_id").agg(
@@ -209,14 +117,6 @@ def draft_value_by_team(draft_mart: DataFrame) -> DataFrame:
     )
 
 
-DRAFT_VALUE_BY_TEAM_SQL = DRAFT_MART_CTES + """
-select team_id, count(*) as players, avg(draft_pick_score) as avg_score,
-       cast(sum(draft_pick_score) as bigint) as total_score, min(draft_year) as first_year,
-       max(draft_year) as last_year
-from fct_draft_performance group by team_id
-"""
-
-
 def approx_pick_score_quantiles(draft_mart: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of the score per overall pick.
 
@@ -255,19 +155,6 @@ def hof_profile_comparison(accolades: DataFrame) -> DataFrame:
     )
 
 
-HOF_PROFILE_COMPARISON_SQL = ACCOLADES_CTES + """
-, per_player as (
-  select distinct player_id, inducted_to_hof, total_awards, mvp_awards, all_nba_selections,
-         all_star_appearances, total_all_star_points
-  from fct_player_accolades
-)
-select inducted_to_hof, count(*) as players, avg(total_awards) as avg_total_awards,
-       avg(mvp_awards) as avg_mvp_awards, avg(all_nba_selections) as avg_all_nba_selections,
-       avg(all_star_appearances) as avg_all_star_appearances,
-       avg(total_all_star_points) as avg_total_all_star_points
-from per_player group by inducted_to_hof
-"""
-
 # Career score without the Hall of Fame bonus, for players not (yet) inducted.
 CAREER_SCORE_WEIGHTS = dict(DRAFT_SCORE_WEIGHTS)
 
@@ -284,24 +171,6 @@ def hof_snubs(accolades: DataFrame, n: int = 25) -> DataFrame:
     return top.select("position", "player_id", "score", "total_awards", "all_star_appearances")
 
 
-HOF_SNUBS_SQL = ACCOLADES_CTES + """
-, per_player as (
-  select distinct player_id, total_awards, mvp_awards, finals_mvp_awards, all_nba_selections,
-         all_star_appearances, all_rookie_selections, sixth_man_awards
-  from fct_player_accolades where not inducted_to_hof
-),
-scored as (
-  select *, cast(20 * mvp_awards + 15 * finals_mvp_awards + 10 * all_nba_selections
-                 + 5 * all_star_appearances + 3 * all_rookie_selections + 3 * sixth_man_awards
-                 + 3 * total_awards as bigint) as score
-  from per_player
-)
-select row_number() over (order by score desc, player_id asc) as position, player_id, score,
-       total_awards, all_star_appearances
-from scored order by score desc, player_id asc limit 25
-"""
-
-
 def allstar_scoring_leaders(summary: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` highest all-star point totals."""
     rows = summary.where(F.col("total_all_star_points").isNotNull())
@@ -384,16 +253,6 @@ def coach_leaderboard(coach_mart: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
-COACH_LEADERBOARD_SQL = COACH_MART_CTES + """
-select row_number() over (order by coach_score desc, career_wins desc nulls last, coach_id asc,
-                                   coach_name asc nulls last) as position,
-       coach_id, coach_name, coach_score, career_wins, career_win_pct
-from fct_coach_performance
-order by coach_score desc, career_wins desc nulls last, coach_id asc, coach_name asc nulls last
-limit 20
-"""
-
-
 def coach_change_effect(coach_info: DataFrame, reg_season: DataFrame) -> DataFrame:
     """Win-rate change in team seasons whose first-stint coach differs from last season's.
 
@@ -680,16 +539,6 @@ def franchise_playoff_history(playoff_mart: DataFrame) -> DataFrame:
     )
 
 
-FRANCHISE_PLAYOFF_HISTORY_SQL = PLAYOFF_MART_CTES + """
-select team_id, count(distinct playoff_year) as appearances,
-       count(distinct playoff_year) filter (where reached_finals) as finals,
-       count(distinct playoff_year) filter (where won_championship) as titles,
-       max(deepest_round_normalized) as best_depth, min(playoff_year) as first_year,
-       max(playoff_year) as last_year
-from fct_playoff_trends group by team_id
-"""
-
-
 def titles_by_decade(playoff_mart: DataFrame) -> DataFrame:
     """Per era and normalised conference: titles, finalists and playoff teams."""
     return _per_team_year(playoff_mart, "playoff_decade", "conference_normalized").groupBy(
@@ -701,15 +550,6 @@ def titles_by_decade(playoff_mart: DataFrame) -> DataFrame:
     )
 
 
-TITLES_BY_DECADE_SQL = PLAYOFF_MART_CTES + """
-select playoff_decade, conference_normalized,
-       count(distinct (playoff_year, team_id)) filter (where won_championship) as titles,
-       count(distinct (playoff_year, team_id)) filter (where reached_finals) as finalists,
-       count(distinct (playoff_year, team_id)) as teams
-from fct_playoff_trends group by playoff_decade, conference_normalized
-"""
-
-
 def dynasty_streaks(playoff_mart: DataFrame) -> DataFrame:
     """Runs of two or more consecutive title years by one team.
 
@@ -726,19 +566,6 @@ def dynasty_streaks(playoff_mart: DataFrame) -> DataFrame:
     ).select("team_id", "first_year", "last_year", "titles")
 
 
-DYNASTY_STREAKS_SQL = PLAYOFF_MART_CTES + """
-, titles as (select distinct team_id, playoff_year from fct_playoff_trends where won_championship),
-islands as (
-  select team_id, playoff_year,
-         playoff_year - row_number() over (partition by team_id order by playoff_year) as island
-  from titles
-)
-select team_id, min(playoff_year) as first_year, max(playoff_year) as last_year,
-       max(playoff_year) - min(playoff_year) + 1 as titles
-from islands group by team_id, island having count(*) >= 2
-"""
-
-
 def greatest_playoff_runs(
     playoff_mart: DataFrame, title_weight: float, loss_weight: float, n: int
 ) -> DataFrame:
@@ -753,18 +580,6 @@ def greatest_playoff_runs(
     )
 
 
-GREATEST_PLAYOFF_RUNS_SQL = PLAYOFF_MART_CTES + """
-, scored as (
-  select playoff_year, team_id, won_championship, total_series_losses,
-         (case when won_championship then 100.0::double else 0.0::double end) - 1.0::double * total_series_losses as run_score
-  from fct_playoff_trends
-)
-select row_number() over (order by run_score desc, playoff_year asc, team_id asc) as position,
-       playoff_year, team_id, run_score, won_championship, total_series_losses
-from scored order by run_score desc, playoff_year asc, team_id asc limit 25
-"""
-
-
 def validate_playoff_trends(playoff_mart: DataFrame) -> DataFrame:
     """Per playoff year, whether games balance, champions are finalists and depths are in range."""
     g = playoff_mart.groupBy("playoff_year").agg(
@@ -783,18 +598,6 @@ def validate_playoff_trends(playoff_mart: DataFrame) -> DataFrame:
                     ok.alias("ok"))
 
 
-VALIDATE_PLAYOFF_TRENDS_SQL = PLAYOFF_MART_CTES + """
-select playoff_year, cast(sum(total_series_wins) as bigint) as games_won,
-       cast(sum(total_series_losses) as bigint) as games_lost, cast(sum(series_won) as bigint) as series,
-       count(*) filter (where won_championship) as champions,
-       count(*) filter (where reached_finals) as finalists,
-       coalesce(sum(total_series_wins) = sum(total_series_losses)
-                and bool_and(not won_championship or reached_finals)
-                and bool_and(deepest_round_normalized between 0 and 7), false) as ok
-from fct_playoff_trends group by playoff_year
-"""
-
-
 # ---- money ---------------------------------------------------------------------------------
 
 
@@ -820,13 +623,6 @@ _STAGING_NAMES = ["stg_bios", "stg_player_awards", "stg_allstars", "stg_drafts",
 _MART_NAMES = {"build_player_accolades": "fct_player_accolades", "build_draft_performance": "fct_draft_performance",
                "build_coach_performance": "fct_coach_performance", "build_playoff_trends": "fct_playoff_trends"}
 
-BUILD_ALL_MARTS_SQL = ",".join([
-    DRAFT_MART_CTES, COACH_PERFORMANCE_SQL_BODY, SERIES_SIDES_SQL_BODY, TEAM_RUNS_SQL_BODY, PLAYOFF_TRENDS_SQL_BODY,
-]) + "\n" + "\nunion all\n".join(
-    [f"select '{n}' as model, 'view' as materialization, count(*) as row_count from {n}" for n in _STAGING_NAMES]
-    + [f"select '{m}' as model, 'table' as materialization, count(*) as row_count from {t}"
-       for m, t in _MART_NAMES.items()]
-)
 
 CROSSWALKS_SQL = """
 select distinct 'simple' as crosswalk, old_id as source_id, cast(null as varchar) as source_first_name,

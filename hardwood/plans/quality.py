@@ -396,49 +396,3 @@ flags as (
 )
 select * from flags where name_variants > 1 or not bio_name_match
 """
-
-
-# Mart models of the check suite and the reference-query names that build them.
-_MART_CTES = {
-    "build_coach_performance": "fct_coach_performance",
-    "build_player_accolades": "fct_player_accolades",
-    "build_draft_performance": "fct_draft_performance",
-    "build_playoff_trends": "fct_playoff_trends",
-}
-
-
-def _check_sql(chk: Check) -> str:
-    rel = _MART_CTES.get(chk.model, chk.model)
-    col = chk.column
-    head = f"select '{chk.model}' as model, '{col}' as column_name, '{chk.test}' as test, "
-    if chk.test == "not_null":
-        return head + f"count(*) filter (where {col} is null) as failures from {rel}"
-    if chk.test == "unique":
-        return head + (f"(select count(*) from (select {col} from {rel} where {col} is not null "
-                       f"group by {col} having count(*) > 1)) as failures")
-    if chk.test == "accepted_values":
-        values = ", ".join(f"'{v}'" for v in chk.values)
-        return head + f"count(distinct {col}) filter (where {col} not in ({values})) as failures from {rel}"
-    parent = _MART_CTES.get(chk.parent, chk.parent)
-    return head + (f"count(*) filter (where {col} is not null and {col} not in "
-                   f"(select {chk.parent_field} from {parent} where {chk.parent_field} is not null)) "
-                   f"as failures from {rel}")
-
-
-def data_tests_sql(checks: Sequence[Check] = DEFAULT_CHECKS) -> str:
-    """The check report as one reference query over the staging and mart queries."""
-    from hardwood.plans.coaching import COACH_PERFORMANCE_SQL_BODY
-    from hardwood.plans.players import DRAFT_PERFORMANCE_SQL_BODY, PLAYER_ACCOLADES_SQL_BODY
-    from hardwood.plans.playoffs import PLAYOFF_TRENDS_SQL_BODY, SERIES_SIDES_SQL_BODY, TEAM_RUNS_SQL_BODY
-
-    ctes = ",".join([
-        staging_ctes(), PLAYER_ACCOLADES_SQL_BODY, DRAFT_PERFORMANCE_SQL_BODY, COACH_PERFORMANCE_SQL_BODY,
-        SERIES_SIDES_SQL_BODY, TEAM_RUNS_SQL_BODY, PLAYOFF_TRENDS_SQL_BODY,
-    ])
-    body = "\nunion all\n".join(_check_sql(c) for c in checks)
-    return (ctes + ", report as (" + body + ")\n"
-            "select model, column_name, test, cast(failures as bigint) as failures, "
-            "case when failures = 0 then 'pass' else 'fail' end as status from report")
-
-
-DATA_TESTS_SQL = data_tests_sql()

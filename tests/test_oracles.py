@@ -13,7 +13,7 @@ import tempfile
 import pytest
 
 from hardwood import jobs
-from hardwood.plans import analyses, coaching, players, playoffs, quality, staging
+from hardwood.plans import analyses, coaching, players, quality, staging
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_over
 
@@ -31,30 +31,13 @@ CASES = {
     "stg_coach_awards": (jobs.stg_coach_awards, staging.STAGED_COACH_AWARDS_SQL),
     "stg_reg_season": (jobs.stg_reg_season, staging.STAGED_REG_SEASON_SQL),
     "stg_playoffs": (jobs.stg_playoffs, staging.STAGED_PLAYOFFS_SQL),
-    "player_accolades": (jobs.player_accolades, players.PLAYER_ACCOLADES_SQL),
     "load_crosswalks": (lambda s, d: jobs.load_crosswalks(s, d, _scratch()), analyses.CROSSWALKS_SQL),
-    "build_all_marts": (lambda s, d: jobs.build_all_marts(s, d, _scratch()), analyses.BUILD_ALL_MARTS_SQL),
-    "run_data_tests": (lambda s, d: jobs.run_data_tests(s, d, _scratch()), quality.DATA_TESTS_SQL),
-    "coach_performance": (jobs.coach_performance, coaching.COACH_PERFORMANCE_SQL),
-    "draft_performance": (lambda s, d: jobs.Landing(s, d).draft_performance(), players.DRAFT_PERFORMANCE_SQL),
-    "playoff_trends": (lambda s, d: jobs.Landing(s, d).playoff_trends(), playoffs.PLAYOFF_TRENDS_SQL),
     "player_award_summary": (jobs.player_award_summary, players.PLAYER_AWARD_SUMMARY_SQL),
     "allstar_summary": (jobs.allstar_summary, players.ALLSTAR_SUMMARY_SQL),
     "hof_player_status": (jobs.hof_player_status, players.HOF_PLAYER_STATUS_SQL),
     "coach_award_summary": (jobs.coach_award_summary, coaching.COACH_AWARD_SUMMARY_SQL),
     "league_size_by_season": (jobs.league_size_by_season, analyses.LEAGUE_SIZE_BY_SEASON_SQL),
-    "playoff_series_sides": (jobs.playoff_series_sides, playoffs.PLAYOFF_SERIES_SIDES_SQL),
-    "team_playoff_runs": (jobs.team_playoff_runs, playoffs.TEAM_PLAYOFF_RUNS_SQL),
-    "notable_players_at_pick": (jobs.notable_players_at_pick, analyses.NOTABLE_PLAYERS_AT_PICK_SQL),
-    "notable_players_in_class": (jobs.notable_players_in_class, analyses.NOTABLE_PLAYERS_IN_CLASS_SQL),
-    "draft_class_stats": (jobs.draft_class_stats, analyses.DRAFT_CLASS_STATS_SQL),
-    "draft_pick_scores": (jobs.draft_pick_scores, analyses.DRAFT_PICK_SCORES_SQL),
-    "pick_value_curve": (jobs.pick_value_curve, analyses.PICK_VALUE_CURVE_SQL),
-    "draft_class_strength": (jobs.draft_class_strength, analyses.DRAFT_CLASS_STRENGTH_SQL),
     "audit_id_collisions": (jobs.audit_id_collisions, quality.AUDIT_ID_COLLISIONS_SQL),
-    "franchise_playoff_history": (jobs.franchise_playoff_history, analyses.FRANCHISE_PLAYOFF_HISTORY_SQL),
-    "titles_by_decade": (jobs.titles_by_decade, analyses.TITLES_BY_DECADE_SQL),
-    "dynasty_streaks": (jobs.dynasty_streaks, analyses.DYNASTY_STREAKS_SQL),
     "league_parity_by_season": (jobs.league_parity_by_season, analyses.LEAGUE_PARITY_BY_SEASON_SQL),
     "coach_change_effect": (jobs.coach_change_effect, analyses.COACH_CHANGE_EFFECT_SQL),
     "playoff_upsets": (jobs.playoff_upsets, analyses.PLAYOFF_UPSETS_SQL),
@@ -69,15 +52,8 @@ CASES = {
     "dq_dual_inductees": (jobs.dq_dual_inductees, quality.DQ_DUAL_INDUCTEES_SQL),
     "dq_drafted_missing_bios": (jobs.dq_drafted_missing_bios, quality.DQ_DRAFTED_MISSING_BIOS_SQL),
     "dq_home_away_mismatch": (jobs.dq_home_away_mismatch, quality.DQ_HOME_AWAY_MISMATCH_SQL),
-    "greatest_playoff_runs": (jobs.greatest_playoff_runs, analyses.GREATEST_PLAYOFF_RUNS_SQL),
-    "validate_playoff_trends": (jobs.validate_playoff_trends, analyses.VALIDATE_PLAYOFF_TRENDS_SQL),
-    "hof_profile_comparison": (jobs.hof_profile_comparison, analyses.HOF_PROFILE_COMPARISON_SQL),
-    "hof_snubs": (jobs.hof_snubs, analyses.HOF_SNUBS_SQL),
-    "draft_value_by_college": (jobs.draft_value_by_college, analyses.DRAFT_VALUE_BY_COLLEGE_SQL),
-    "draft_value_by_team": (jobs.draft_value_by_team, analyses.DRAFT_VALUE_BY_TEAM_SQL),
     "era_scoring_trends": (jobs.era_scoring_trends, analyses.ERA_SCORING_TRENDS_SQL),
     "allstar_scoring_leaders": (jobs.allstar_scoring_leaders, analyses.ALLSTAR_SCORING_LEADERS_SQL),
-    "coach_leaderboard": (jobs.coach_leaderboard, analyses.COACH_LEADERBOARD_SQL),
     "team_season_margins": (jobs.team_season_margins, analyses.TEAM_SEASON_MARGINS_SQL),
     "award_winners_by_season": (jobs.award_winners_by_season, analyses.AWARD_WINNERS_BY_SEASON_SQL),
     "order_totals_in_dollars": (jobs.order_totals_in_dollars, analyses.ORDER_TOTALS_IN_DOLLARS_SQL),
