@@ -31,7 +31,8 @@ LINKED = 75
 #: Shingles whose frequency is known to every task; the others count as rare. Bounds a broadcast, not the result.
 FREQUENT = 200_000
 FREQUENT_FROM = 4
-SHINGLES_PER_COUNT = 4_000_000
+SHINGLES_PER_COUNT = 1_000_000
+ROWS_PER_BATCH = 1 << 16
 PAIRS_PER_BATCH = 1 << 18
 
 
@@ -73,6 +74,7 @@ def prefixes(docs: DataFrame, frequent) -> DataFrame:
         for batch in batches:
             seen: set[int] = set()
             columns: list[tuple[np.ndarray, ...]] = []
+            rows = 0
             for doc_id, text in zip(batch["doc_id"], texts_of(batch), strict=True):
                 shingles = shingles_of(text)
                 if not len(shingles) or (name := set_id(shingles)) in seen:
@@ -84,6 +86,10 @@ def prefixes(docs: DataFrame, frequent) -> DataFrame:
                     shingles = shingles[np.argsort(np.where(keys[at] == shingles, counts[at], 0), kind="stable")]
                 size = prefix_size(n)
                 columns.append((shingles[:size].view(np.int64), np.full(size, doc_id.as_py()), np.full(size, n, np.int32), np.arange(size, dtype=np.int32)))
+                rows += size
+                if rows >= ROWS_PER_BATCH:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*columns, strict=True)], schema=schema)
+                    columns, rows = [], 0
             if columns:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*columns, strict=True)], schema=schema)
 
@@ -99,15 +105,17 @@ def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held: list[np.ndarray] = []
+            total = 0
             for number, text in enumerate(texts_of(batch), 1):
                 shingles = shingles_of(text)
                 # A set's first shingles by hash are those that lists start from.
                 held.append(shingles[:2 * len(shingles) // 5 + 1])
-                if number == len(batch) or sum(map(len, held)) >= SHINGLES_PER_COUNT:
+                total += len(held[-1])
+                if number == len(batch) or total >= SHINGLES_PER_COUNT:
                     keys, counts = np.unique(np.concatenate(held), return_counts=True)
                     often = counts > 1
                     yield pa.RecordBatch.from_arrays([pa.array(keys[often].view(np.int64)), pa.array(counts[often])], ["key", "n"])
-                    held = []
+                    held, total = [], 0
 
     counts = docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= FREQUENT_FROM)
     table = counts.orderBy(F.desc("n"), "key").limit(FREQUENT).toPandas()
@@ -205,6 +213,20 @@ def groups(links: DataFrame) -> DataFrame:
             return roots
 
 
+def second_leaders(lists: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each listed document with another leader of its list, if their groups differ.
+
+    A list's second leader is chosen by hash, so a document that failed to
+    link with its first leader meets many others over its lists, and most of a
+    large group is settled without comparing all of it.
+    """
+    own = roots.select(F.col("node").alias("doc_id"), "root")
+    rows = lists.select("key", "doc_id", "n", "place").join(own, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    leaders = rows.groupBy("key").agg(F.min_by(F.struct("doc_id", "n", "place", "root"), F.xxhash64("key", "doc_id")).alias("lead"))
+    apart = (F.col("root") != F.col("lead.root")) & may_link(F.col("n"), F.col("place"), F.col("lead.n"), F.col("lead.place"))
+    return rows.join(leaders, "key").filter(apart).select(F.least("doc_id", "lead.doc_id").alias("a"), F.greatest("doc_id", "lead.doc_id").alias("b")).distinct()
+
+
 def unsettled_pairs(lists: DataFrame, compared: DataFrame, roots: DataFrame) -> DataFrame:
     """Pairs of one list that neither their groups, sizes and places nor their leader decide: a, b."""
     far = compared.select(F.col("a").alias("leader"), F.col("b").alias("doc_id"), (F.col("a_n") + F.col("b_n") - 2 * F.col("common")).alias("far"))
@@ -260,6 +282,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     first = lists.filter(may_link(F.col("n"), F.col("place"), F.col("leader_n"), F.col("leader_place")))
     compared = compare(first.select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct(), rows).checkpoint()
     links = linked(compared)
+    links = stored(links.union(linked(compare(second_leaders(lists, groups(links)), rows))))
     rest = linked(compare(unsettled_pairs(lists, compared, groups(links)), rows))
     equal = described.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("a"))
     equal = described.join(equal, "set_id").filter("doc_id > a").select("a", F.col("doc_id").alias("b"))
