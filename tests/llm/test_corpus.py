@@ -126,7 +126,10 @@ def test_fingerprints_estimate_the_share_of_common_runs(docs, texts):
         by_text.setdefault(text or "", set()).add(rows[i].fingerprint)
     assert all(len(found) == 1 for found in by_text.values())
     long = max(texts, key=lambda i: len(texts[i] or ""))
-    assert abs(rows[long].near_edited - 0.5) < 0.15 and rows[long].near_next < 0.1
+    text, after = texts[long], texts[long - 1] or ""
+    runs = lambda t: {tuple(t.split()[at:at + 5]) for at in range(len(t.split()) - 4)}
+    own, edited = runs(text), runs(text[:len(text) - len(text) // 3] + after[:len(text) // 3])
+    assert abs(rows[long].near_edited - len(own & edited) / len(own | edited)) < 0.12 and rows[long].near_next < 0.1
 
 
 def test_tokens_equal_the_tokenizer_library(spark, docs, texts):
