@@ -32,7 +32,9 @@ def spark():
     )
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="hardwood-test-"))
+        # The folder can only be set when a session starts.
+        session.stop()
+        session = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="hardwood-test-")).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
