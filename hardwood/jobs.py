@@ -20,8 +20,8 @@ from hardwood.plans import analyses, coaching, learning, players, playoffs, qual
 from hardwood.plans.landing import Landing
 from hardwood.schemas import LINEITEM
 from hardwood.session import shared_folder
-from hardwood.sources import TableStore, scan_source
-from hardwood.sources.crosswalks import validate_crosswalks
+from hardwood.sources import ReceivedRows, TableStore, scan_source
+from hardwood.sources.crosswalks import CROSSWALKS, validate_crosswalks
 
 # Stored table of each mart build.
 MART_TABLES = {
@@ -79,21 +79,28 @@ def stg_playoffs(spark: SparkSession, location: str) -> DataFrame:
     return Landing(spark, location).stg_playoffs
 
 
-def store_crosswalks(spark: SparkSession, location: str, store: TableStore) -> dict[str, DataFrame]:
+def landing_with_received(spark: SparkSession, location: str, store: TableStore) -> Landing:
+    """The landing at ``location`` together with every batch that ``store`` has received since."""
+    return Landing(spark, location, frames=ReceivedRows(store).with_landing(location))
+
+
+def store_crosswalks(landing: Landing, store: TableStore) -> dict[str, DataFrame]:
     """Validate both crosswalks and store them as lookups; return the stored lookups by source name."""
-    simple = scan_source(spark, location, "allstar_id_corrections")
-    composite = scan_source(spark, location, "player_id_composite_corrections")
-    validate_crosswalks(simple, composite)
-    return {
-        "allstar_id_corrections": store.write(simple.distinct(), "allstar_id_corrections"),
-        "player_id_composite_corrections": store.write(composite.distinct(), "player_id_composite_corrections"),
-    }
+    validate_crosswalks(*(landing.raw(name) for name in CROSSWALKS))
+    return {name: store.write(landing.raw(name).distinct(), name) for name in CROSSWALKS}
+
+
+def landing_to_build(spark: SparkSession, location: str, store: TableStore) -> Landing:
+    """All rows received so far, with validated crosswalks stored as lookups."""
+    received = landing_with_received(spark, location, store)
+    return received.replacing(store_crosswalks(received, store))
 
 
 def load_crosswalks(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """Validate both crosswalks, store them as lookups and return them as one table."""
-    stored = store_crosswalks(spark, location, warehouse_for(spark, location, warehouse))
-    return validate_crosswalks(stored["allstar_id_corrections"], stored["player_id_composite_corrections"])
+    store = warehouse_for(spark, location, warehouse)
+    stored = store_crosswalks(landing_with_received(spark, location, store), store)
+    return validate_crosswalks(*(stored[name] for name in CROSSWALKS))
 
 
 # ---- marts ---------------------------------------------------------------------------------
@@ -111,25 +118,25 @@ def coach_performance(spark: SparkSession, location: str) -> DataFrame:
 
 def build_player_accolades(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     store = warehouse_for(spark, location, warehouse)
-    return store.write(Landing(spark, location).player_accolades(), MART_TABLES["build_player_accolades"])
+    return store.write(landing_with_received(spark, location, store).player_accolades(), MART_TABLES["build_player_accolades"])
 
 
 def build_draft_performance(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """Store the accolades mart, then build the draft mart from the stored table."""
     store = warehouse_for(spark, location, warehouse)
-    p = Landing(spark, location)
+    p = landing_with_received(spark, location, store)
     accolades = store.write(p.player_accolades(), MART_TABLES["build_player_accolades"])
     return store.write(p.draft_performance(accolades), MART_TABLES["build_draft_performance"])
 
 
 def build_coach_performance(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     store = warehouse_for(spark, location, warehouse)
-    return store.write(Landing(spark, location).coach_performance(), MART_TABLES["build_coach_performance"])
+    return store.write(landing_with_received(spark, location, store).coach_performance(), MART_TABLES["build_coach_performance"])
 
 
 def build_playoff_trends(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     store = warehouse_for(spark, location, warehouse)
-    return store.write(Landing(spark, location).playoff_trends(), MART_TABLES["build_playoff_trends"])
+    return store.write(landing_with_received(spark, location, store).playoff_trends(), MART_TABLES["build_playoff_trends"])
 
 
 def _build_marts(p: Landing, store: TableStore) -> dict[str, DataFrame]:
@@ -164,7 +171,7 @@ def build_all_marts(spark: SparkSession, location: str, warehouse: str | None =
     Returns one row per model with its materialisation and row count.
     """
     store = warehouse_for(spark, location, warehouse)
-    p = Landing(spark, location, frames=store_crosswalks(spark, location, store))
+    p = landing_to_build(spark, location, store)
     staged = p.staged()
     marts = _build_marts(p, store)
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -182,7 +189,7 @@ def build_all_marts(spark: SparkSession, location: str, warehouse: str | None =
 def run_data_tests(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """Build and store the marts, then run the declared checks on views and marts."""
     store = warehouse_for(spark, location, warehouse)
-    p = Landing(spark, location, frames=store_crosswalks(spark, location, store))
+    p = landing_to_build(spark, location, store)
     models = dict(p.staged())
     models.update(_build_marts(p, store))
     return quality.quality_report(models)

@@ -22,10 +22,9 @@ MAX_BROADCAST_ROWS = 500_000
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    The count stops early: at most ``max_rows + 1`` rows are counted.
+    Every task counts its own rows, so only the counts are gathered.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def key_condition(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]],
@@ -67,18 +66,14 @@ def remap_ids(
     ``simple`` has ``old_id, new_id``; ``composite`` has ``source_id,
     source_first_name, canonical_id``.  Both lookups use the raw id, so fixes
     never chain and two ids may swap.  A key listed twice multiplies the row.
-    The crosswalks are broadcast when their size allows.
+    The planner broadcasts the crosswalks when their files are small enough.
     """
-    comp = broadcast_if_small(
-        composite.select(
-            F.col("source_id").alias("_cw_src"),
-            F.col("source_first_name").alias("_cw_first"),
-            F.col("canonical_id").alias("_cw_composite"),
-        )
-    )
-    simp = broadcast_if_small(
-        simple.select(F.col("old_id").alias("_cw_old"), F.col("new_id").alias("_cw_simple"))
+    comp = composite.select(
+        F.col("source_id").alias("_cw_src"),
+        F.col("source_first_name").alias("_cw_first"),
+        F.col("canonical_id").alias("_cw_composite"),
     )
+    simp = simple.select(F.col("old_id").alias("_cw_old"), F.col("new_id").alias("_cw_simple"))
     out = df.join(
         comp,
         (df[id_col] == comp["_cw_src"]) & (df[first_name_col] == comp["_cw_first"]),

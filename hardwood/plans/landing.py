@@ -43,6 +43,10 @@ class Landing:
             self._raw[name] = scan_source(self.spark, self.location, name, self.fmt)
         return self._raw[name]
 
+    def replacing(self, frames: dict[str, DataFrame]) -> "Landing":
+        """This landing with some raw sources replaced by ``frames``."""
+        return Landing(self.spark, self.location, self.league, self.fmt, self.publish_views, self._raw | frames)
+
     def _view(self, df: DataFrame, name: str) -> DataFrame:
         return materialize_view(df, name) if self.publish_views else df
 

@@ -15,9 +15,10 @@ raw rows received so far, but only the keys the batch touches are rebuilt:
   rows arrived.
 
 Untouched rows are copied from the stored version into the new one.  The
-batch's raw rows are kept under the warehouse by batch id, and a batch is
-marked applied only after all four marts are written, so replaying a batch
-or restarting a stopped run yields the same tables.
+batch's raw rows are kept beside the marts, where full builds read them too,
+and a batch counts as merged only after all four marts are written. What a
+stopped run left unmerged is merged by the next one, so replays, restarts and
+rebuilds all yield the same tables.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ from hardwood.plans import coaching, players, playoffs, staging
 from hardwood.plans.landing import Landing
 from hardwood.schemas import SOURCES
 from hardwood.session import reliable_checkpoint
-from hardwood.sources import TableStore, scan_source
-from hardwood.sources.sinks import path_exists
+from hardwood.sources import ReceivedRows, TableStore
+from hardwood.sources.crosswalks import CROSSWALKS, distinct_crosswalks
 
 MARTS = {
     "build_player_accolades": "fct_player_accolades",
@@ -40,8 +41,6 @@ MARTS = {
     "build_playoff_trends": "fct_playoff_trends",
 }
 
-_CROSSWALKS = ("allstar_id_corrections", "player_id_composite_corrections")
-
 _SCORED_COLUMNS = [
     "player_id", "draft_year", "draft_overall_pick", "draft_round", "team_id", "drafted_from",
     "first_name", "last_name", "position", "birth_country", "college", "total_awards", "mvp_awards",
@@ -85,38 +84,26 @@ class MartRefresher:
         self.spark = spark
         self.landing = landing
         self.store = store
-
-    def received(self, name: str) -> DataFrame:
-        """Every raw row of ``name`` received so far: the landing plus applied batches."""
-        df = scan_source(self.spark, self.landing, name)
-        for batch_id in self.store.children(f"received/{name}"):
-            df = df.unionByName(self.store.read(f"received/{name}/{batch_id}"))
-        return df
+        self.received = ReceivedRows(store)
 
     def apply(self, batch_location: str, batch_id: str) -> DataFrame:
         """Merge the batch at ``batch_location`` (a folder of raw sources) into the marts."""
-        if self.store.exists(f"applied/{batch_id}"):
+        self.received.add(batch_location, batch_id)
+        waiting = reliable_checkpoint(self.received.unmerged())
+        if waiting.isEmpty():
             return mart_counts(self.store)
-        batch = {
-            name: scan_source(self.spark, batch_location, name)
-            for name in SOURCES
-            if path_exists(self.spark, f"{batch_location.rstrip('/')}/{name}.parquet")
-        }
-        for name, df in batch.items():
-            if not self.store.exists(f"received/{name}/{batch_id}"):
-                self.store.write(df, f"received/{name}/{batch_id}")
-        full = Landing(self.spark, self.landing, publish_views=False,
-                       frames={name: self.received(name) for name in SOURCES})
+        batch = {name: rows for name in SOURCES if (rows := self.received.rows(name, waiting)) is not None}
+        full = Landing(self.spark, self.landing, publish_views=False, frames=distinct_crosswalks(self.received.with_landing(self.landing)))
         self._refresh_people(full, batch)
         self._refresh_coaches(full, batch)
         self._refresh_playoff_years(full, batch)
-        self.store.write(self.spark.createDataFrame([(batch_id,)], "batch_id string"), f"applied/{batch_id}")
+        self.received.mark_merged(waiting)
         return mart_counts(self.store)
 
     # ---- people: accolades and draft rows ----------------------------------------------
 
     def _people(self, full: Landing, batch: dict[str, DataFrame]) -> DataFrame | None:
-        if any(c in batch for c in _CROSSWALKS):
+        if any(c in batch and not batch[c].isEmpty() for c in CROSSWALKS):
             return None
         ids = []
         for name, col in (("bios", "bioID"), ("player_awards", "playerID"), ("drafts", "playerID"),
@@ -124,7 +111,7 @@ class MartRefresher:
             if name in batch:
                 ids.append(batch[name].select(col))
         if "all_star_data" in batch:
-            repaired = staging.stg_allstars(batch["all_star_data"], full.raw(_CROSSWALKS[0]), full.raw(_CROSSWALKS[1]))
+            repaired = staging.stg_allstars(batch["all_star_data"], full.raw(CROSSWALKS[0]), full.raw(CROSSWALKS[1]))
             ids.append(repaired.select("player_id"))
         if not ids:
             return self.spark.createDataFrame([], "k string")

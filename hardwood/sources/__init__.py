@@ -1,6 +1,7 @@
 """Reading raw sources and crosswalks, publishing views and storing tables."""
 
 from hardwood.sources.raw import load_seed, scan_source
+from hardwood.sources.received import ReceivedRows
 from hardwood.sources.sinks import TableStore, materialize_table, materialize_view
 
-__all__ = ["scan_source", "load_seed", "materialize_view", "materialize_table", "TableStore"]
+__all__ = ["scan_source", "load_seed", "materialize_view", "materialize_table", "TableStore", "ReceivedRows"]

@@ -11,9 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+CROSSWALKS = ("allstar_id_corrections", "player_id_composite_corrections")
 CROSSWALK_COLUMNS = ["crosswalk", "source_id", "source_first_name", "target_id"]
 
 
+def distinct_crosswalks(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """``frames`` by source name, with repeated rows of both crosswalks collapsed."""
+    return frames | {name: frames[name].distinct() for name in CROSSWALKS}
+
+
 def crosswalk_table(simple: DataFrame, composite: DataFrame) -> DataFrame:
     """Both crosswalks as one distinct table of (crosswalk, source_id, source_first_name, target_id)."""
     s = simple.select(

@@ -90,13 +90,6 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.latest_path(name) is not None
 
-    def children(self, prefix: str) -> list[str]:
-        """Names of the tables directly under folder ``prefix``, sorted."""
-        p, fs = self._fs_path(f"{self.root}/{prefix}")
-        if not fs.exists(p):
-            return []
-        return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system."""
