@@ -7,7 +7,9 @@ their rarest shingles give the candidates, and most of a list is skipped:
 * by position: where two sets meet tells how much they can still share;
 * by relation: each set is compared with one leader of its list first. Sets
   that end in one group need no further comparison, and how far two sets are
-  from their leader bounds how far they are from each other.
+  from their leader bounds how far they are from each other;
+* by parity: a short bit string per set bounds from below how many shingles
+  two sets do not share.
 
 The rest is compared in full, so no link is lost. Equal sets count as one
 where they meet in one batch, and are linked directly otherwise.
@@ -34,6 +36,8 @@ FREQUENT_FROM = 4
 SHINGLES_PER_COUNT = 1_000_000
 ROWS_PER_BATCH = 1 << 16
 PAIRS_PER_BATCH = 1 << 18
+#: 64-bit words in a set's parity string. More words rule out more pairs of large sets.
+PARITY_WORDS = 8
 
 
 def prefix_size(n: int) -> int:
@@ -49,16 +53,26 @@ def shingles_of(text: bytes | None) -> np.ndarray:
     return shingle_set(hash_words(text, SPACED_FOLDED).hashes, SHINGLE_WORDS)
 
 
+def parity(shingles: np.ndarray) -> bytes:
+    """One bit for each of many slots: whether an odd number of shingles falls into it.
+
+    Shingles that two sets share cancel out, so two strings differ in at most
+    as many bits as there are shingles in just one of the sets.
+    """
+    slots = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS)
+    return np.packbits(slots & 1).tobytes()
+
+
 def describe_sets(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and set_id of every document; set_id is null for empty sets."""
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64())])
+    """doc_id, n_shingles, set_id and parity of every document; set_id is null for empty sets."""
+    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("parity", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles_of(t) for t in texts_of(batch)]
-            yield as_batch([(i.as_py(), len(s), set_id(s) if len(s) else None) for i, s in zip(batch["doc_id"], sets, strict=True)], schema)
+            yield as_batch([(i.as_py(), len(s), set_id(s) if len(s) else None, parity(s)) for i, s in zip(batch["doc_id"], sets, strict=True)], schema)
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_id long")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_id long, parity binary")
 
 
 def prefixes(docs: DataFrame, frequent) -> DataFrame:
@@ -227,8 +241,8 @@ def second_leaders(lists: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(leaders, "key").filter(apart).select(F.least("doc_id", "lead.doc_id").alias("a"), F.greatest("doc_id", "lead.doc_id").alias("b")).distinct()
 
 
-def unsettled_pairs(lists: DataFrame, compared: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs of one list that neither their groups, sizes and places nor their leader decide: a, b."""
+def unsettled_pairs(lists: DataFrame, compared: DataFrame, roots: DataFrame, described: DataFrame) -> DataFrame:
+    """Pairs of one list that neither groups, sizes, places, leader nor parity decide: a, b."""
     far = compared.select(F.col("a").alias("leader"), F.col("b").alias("doc_id"), (F.col("a_n") + F.col("b_n") - 2 * F.col("common")).alias("far"))
     own = roots.select(F.col("node").alias("doc_id"), "root")
     rows = lists.select("key", "leader", "doc_id", "n", "place").join(far, ["leader", "doc_id"], "left").join(own, "doc_id", "left")
@@ -236,7 +250,7 @@ def unsettled_pairs(lists: DataFrame, compared: DataFrame, roots: DataFrame) ->
     open_keys = rows.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("key")
 
     def pairs(columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        name, n, place, far, root = (c[np.argsort(columns[1], kind="stable")] for c in columns)
+        name, n, place, far, root, bits = (c[np.argsort(columns[1], kind="stable")] for c in columns)
         # Sorted by size: no set links with one beyond 4/3 of its own.
         last = np.searchsorted(n * LINKED, n * 100, "right")
         step = max(1, PAIRS_PER_BATCH // len(n))
@@ -246,7 +260,10 @@ def unsettled_pairs(lists: DataFrame, compared: DataFrame, roots: DataFrame) ->
             both = LINKED * (n[i] + n[j])
             keep = (root[i] != root[j]) & ((100 + LINKED) * np.minimum(n[i] - place[i], n[j] - place[j]) >= both)
             keep &= (far[i] < 0) | (far[j] < 0) | ((100 + LINKED) * np.abs(far[i] - far[j]) <= (100 - LINKED) * (n[i] + n[j]))
-            a, b = name[i[keep]], name[j[keep]]
+            i, j = i[keep], j[keep]
+            apart = np.bitwise_count(bits[i] ^ bits[j]).sum(axis=1, dtype=np.int64)
+            near = (100 + LINKED) * apart <= (100 - LINKED) * (n[i] + n[j])
+            a, b = name[i[near]], name[j[near]]
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,7 +271,8 @@ def unsettled_pairs(lists: DataFrame, compared: DataFrame, roots: DataFrame) ->
         for batch in batches:
             if not len(batch):
                 continue
-            columns = [c.to_numpy() for c in batch.columns]
+            bits = np.frombuffer(b"".join(batch["parity"].to_pylist()), np.uint64).reshape(-1, PARITY_WORDS)
+            columns = [*(c.to_numpy() for c in batch.columns[:-1]), bits]
             columns = columns if held is None else [np.concatenate(x) for x in zip(held, columns, strict=True)]
             cuts = [0, *(np.flatnonzero(np.diff(columns[0])) + 1).tolist()]
             for low, high in zip(cuts, cuts[1:], strict=False):
@@ -263,7 +281,8 @@ def unsettled_pairs(lists: DataFrame, compared: DataFrame, roots: DataFrame) ->
         if held is not None:
             yield from pairs(held[1:])
 
-    ordered = rows.join(open_keys, "key").repartition("key").sortWithinPartitions("key")
+    rows = rows.join(open_keys, "key").join(described.select("doc_id", "parity"), "doc_id")
+    ordered = rows.select("key", "doc_id", "n", "place", "far", "root", "parity").repartition("key").sortWithinPartitions("key")
     return ordered.mapInArrow(run, "a long, b long").distinct()
 
 
@@ -283,7 +302,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     compared = compare(first.select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct(), rows).checkpoint()
     links = linked(compared)
     links = stored(links.union(linked(compare(second_leaders(lists, groups(links)), rows))))
-    rest = linked(compare(unsettled_pairs(lists, compared, groups(links)), rows))
+    rest = linked(compare(unsettled_pairs(lists, compared, groups(links), described), rows))
     equal = described.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("a"))
     equal = described.join(equal, "set_id").filter("doc_id > a").select("a", F.col("doc_id").alias("b"))
     roots = groups(links.union(rest).union(equal))

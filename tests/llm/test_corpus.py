@@ -93,6 +93,16 @@ def test_near_duplicate_groups_match_brute_force(docs, texts, empty):
     assert similar.near_duplicates(empty).count() == 0
 
 
+def test_parity_never_exceeds_what_two_sets_do_not_share():
+    random = np.random.default_rng(5)
+    pool = random.integers(0, 1 << 63, 4000).astype(np.uint64)
+    for size in (0, 1, 40, 700, 3000):
+        x, y = (np.unique(random.choice(pool, size)) for _ in range(2))
+        apart = (int.from_bytes(similar.parity(x)) ^ int.from_bytes(similar.parity(y))).bit_count()
+        assert apart <= len(np.setxor1d(x, y))
+    assert similar.parity(x) == similar.parity(x[::-1])
+
+
 def test_leaks_survive_replaced_words_and_spare_clean_texts(spark, docs):
     rng = random.Random(3)
     item = prose(rng, 30).split()
