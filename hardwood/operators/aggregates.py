@@ -55,20 +55,28 @@ def career_totals(
     first_name: str = "first_season",
     last_name: str = "last_season",
     tenure_name: str = "tenure_years",
-    extra: Sequence[Column] = (),
+    count_if: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Per key: exact distinct counts, sums, first and last period, and tenure.
 
     ``distinct_cols`` maps output names to columns counted distinctly;
     ``sum_cols`` lists (output, column) sums, which stay NULL when every
-    input is NULL.  Tenure is ``last - first + 1``, gaps included.
+    input is NULL; ``count_if`` maps output names to conditions whose rows are
+    counted.  Tenure is ``last - first + 1``, gaps included.
+
+    Rows are first summed per key and distinct value, so the copies that
+    several distinct counts need are made of those few rows alone.
     """
-    g = df.groupBy(*keys).agg(
+    counted = {out: F.count_if(condition) for out, condition in (count_if or {}).items()}
+    small = df.groupBy(*dict.fromkeys([*keys, *distinct_cols.values(), period])).agg(
+        *[F.sum(c).alias(f"_ct_{out}") for out, c in sum_cols],
+        *[c.alias(f"_ct_{out}") for out, c in counted.items()],
+    )
+    g = small.groupBy(*keys).agg(
         *[F.count_distinct(c).alias(out) for out, c in distinct_cols.items()],
-        *[F.sum(c).alias(out) for out, c in sum_cols],
+        *[F.sum(f"_ct_{out}").alias(out) for out in [*(out for out, _ in sum_cols), *counted]],
         F.min(period).alias(first_name),
         F.max(period).alias(last_name),
-        *extra,
     )
     return g.withColumn(tenure_name, F.col(last_name) - F.col(first_name) + F.lit(1))
 

@@ -3,7 +3,8 @@
 Each job keeps its checkpoint and output under one folder (by default in
 the session's shared folder, keyed by the landing location), so a stopped
 job restarted on the same folder resumes from its last committed batch:
-no row is lost or counted twice.  ``trigger(availableNow=True)`` processes
+no row is lost or counted twice.  If landed files were replaced or removed,
+the job reads everything anew in a new run.  ``trigger(availableNow=True)`` processes
 everything that has landed and then stops; a long-running deployment can
 start the same query with a processing-time trigger instead.
 """
@@ -17,14 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from hardwood.plans import players, playoffs, staging
 from hardwood.session import shared_folder
 from hardwood.sources import TableStore, scan_source
-from hardwood.streaming.sources import stream_source
+from hardwood.streaming.sources import run_folder, stream_source
 
 
-def _job_folder(spark: SparkSession, job: str, location: str, output: str | None) -> str:
-    if output:
-        return output.rstrip("/")
+def _job_folder(spark: SparkSession, job: str, location: str, source: str, output: str | None) -> str:
     digest = hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_folder(spark)}/hardwood/streams/{job}/{digest}"
+    folder = output.rstrip("/") if output else f"{shared_folder(spark)}/hardwood/streams/{job}/{digest}"
+    return run_folder(spark, location, source, folder)
 
 
 def _run_available(query) -> None:
@@ -45,7 +45,7 @@ def stream_allstar_repair(
     sink commits each batch once through its own log, so the table read
     back holds every landed row exactly once.
     """
-    folder = _job_folder(spark, "allstar_repair", location, output)
+    folder = _job_folder(spark, "allstar_repair", location, "all_star_data", output)
     rows = stream_source(spark, location, "all_star_data", max_files_per_trigger)
     repaired = staging.stg_allstars(
         rows,
@@ -96,7 +96,7 @@ def stream_player_award_counts(
     the checkpoint, so repeated rows count each time they arrive and a
     restart never counts a batch twice.
     """
-    folder = _job_folder(spark, "player_award_counts", location, output)
+    folder = _job_folder(spark, "player_award_counts", location, "player_awards", output)
     rows = stream_source(spark, location, "player_awards", max_files_per_trigger)
     counts = players.player_award_summary(staging.stg_player_awards(rows))
     return _publish_latest(spark, counts, folder, "player_award_counts")
@@ -114,7 +114,7 @@ def stream_team_playoff_runs(
     each batch's full result is aligned to its year's deepest round before
     it is stored, so late series for an old year update that year.
     """
-    folder = _job_folder(spark, "team_playoff_runs", location, output)
+    folder = _job_folder(spark, "team_playoff_runs", location, "playoff_results", output)
     rows = stream_source(spark, location, "playoff_results", max_files_per_trigger)
     totals = playoffs.run_totals(playoffs.playoff_series_sides(staging.stg_playoffs(rows)))
     return _publish_latest(spark, totals, folder, "team_playoff_runs", finish=playoffs.align_to_year_max)

@@ -61,3 +61,20 @@ def test_scans_prune_columns_and_push_filters(spark):
 def test_marts_drop_null_player_ids_before_the_dedup_shuffle(spark):
     plan = plan_of(jobs.player_accolades(spark, data_dir("sf0.001")))
     assert "IsNotNull(playerID)" in plan
+
+
+def test_coach_careers_copy_only_summed_rows(spark):
+    """The copies made for distinct counts carry sums, not the wide stint rows."""
+    plan = jobs.coach_performance(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("Expand"):].splitlines()
+    assert "Aggregate" in below[1], plan
+
+
+def test_allstar_staging_starts_no_job(spark):
+    group = "staging-only"
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        jobs.stg_allstars(spark, data_dir("sf0.001"))
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

@@ -85,3 +85,14 @@ def test_streams_read_a_single_landed_file(spark):
     got = streaming.stream_team_playoff_runs(spark, data_dir("sf0.001"), out)
     staged = staging.stg_playoffs(Landing(spark, data_dir("sf0.001")).raw("playoff_results"))
     assert _rows(got) == _rows(playoffs.team_playoff_runs(playoffs.playoff_series_sides(staged)))
+
+
+def test_replaced_files_are_read_anew(spark):
+    landing = tempfile.mkdtemp(prefix="hardwood-land-")
+    out = tempfile.mkdtemp(prefix="hardwood-stream-")
+    awards = Landing(spark, data_dir("odd")).raw("player_awards")
+    path = os.path.join(landing, "player_awards.parquet")
+    for part in (awards.where("year < 1980"), awards):
+        part.write.mode("overwrite").parquet(path)
+        got = streaming.stream_player_award_counts(spark, landing, out)
+        assert _rows(got) == _rows(players.player_award_summary(staging.stg_player_awards(part)))
