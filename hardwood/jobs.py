@@ -19,7 +19,7 @@ from hardwood import streaming
 from hardwood.plans import analyses, coaching, learning, players, playoffs, quality
 from hardwood.plans.landing import Landing
 from hardwood.schemas import LINEITEM
-from hardwood.session import shared_folder
+from hardwood.session import reliable_checkpoint, shared_folder
 from hardwood.sources import ReceivedRows, TableStore, scan_source
 from hardwood.sources.crosswalks import CROSSWALKS, validate_crosswalks
 
@@ -234,6 +234,11 @@ def _draft_mart(spark: SparkSession, location: str) -> DataFrame:
     return Landing(spark, location).scored_drafts()
 
 
+def _named_scores(spark: SparkSession, location: str, group: str) -> DataFrame:
+    """Names and scores per ``group``, worked out once for analyses that read them twice."""
+    return reliable_checkpoint(_draft_mart(spark, location).select(group, "first_name", "last_name", "draft_pick_score"))
+
+
 def draft_pick_scores(spark: SparkSession, location: str) -> DataFrame:
     p = Landing(spark, location)
     return analyses.draft_pick_scores(p.stg_drafts, p.player_accolades())
@@ -252,11 +257,11 @@ def pick_value_curve(spark: SparkSession, location: str, lo: int = 1, hi: int =
 
 
 def notable_players_at_pick(spark: SparkSession, location: str) -> DataFrame:
-    return analyses.notable_players_at_pick(_draft_mart(spark, location))
+    return analyses.notable_players_at_pick(_named_scores(spark, location, "draft_overall_pick"))
 
 
 def notable_players_in_class(spark: SparkSession, location: str) -> DataFrame:
-    return analyses.notable_players_in_class(_draft_mart(spark, location))
+    return analyses.notable_players_in_class(_named_scores(spark, location, "draft_year"))
 
 
 def draft_value_by_college(spark: SparkSession, location: str) -> DataFrame:
@@ -437,16 +442,16 @@ def draft_outcome_model(spark: SparkSession, location: str) -> DataFrame:
 # ---- streams -------------------------------------------------------------------------------
 
 
-def stream_allstar_repair(spark: SparkSession, location: str) -> DataFrame:
-    return streaming.stream_allstar_repair(spark, location)
+def stream_allstar_repair(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    return streaming.stream_allstar_repair(spark, location, output)
 
 
-def stream_player_award_counts(spark: SparkSession, location: str) -> DataFrame:
-    return streaming.stream_player_award_counts(spark, location)
+def stream_player_award_counts(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    return streaming.stream_player_award_counts(spark, location, output)
 
 
-def stream_team_playoff_runs(spark: SparkSession, location: str) -> DataFrame:
-    return streaming.stream_team_playoff_runs(spark, location)
+def stream_team_playoff_runs(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    return streaming.stream_team_playoff_runs(spark, location, output)
 
 
 # ---- money ---------------------------------------------------------------------------------
