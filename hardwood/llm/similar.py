@@ -64,15 +64,38 @@ def parity(shingles: np.ndarray) -> bytes:
 
 
 def describe_sets(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, set_id and parity of every document; set_id is null for empty sets."""
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("parity", pa.binary())])
+    """doc_id, n_shingles, set_id and parity of every document; set_id is null for empty sets.
+
+    The same pass counts shingles: some rows also carry, in keys and counts,
+    those that several documents around them have among their first by hash.
+    """
+    schema = pa.schema([
+        ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("parity", pa.binary()),
+        ("keys", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64())),
+    ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles_of(t) for t in texts_of(batch)]
-            yield as_batch([(i.as_py(), len(s), set_id(s) if len(s) else None, parity(s)) for i, s in zip(batch["doc_id"], sets, strict=True)], schema)
+            rows, held, total = [], [], 0
+            for doc_id, text in zip(batch["doc_id"], texts_of(batch), strict=True):
+                shingles = shingles_of(text)
+                # Lists start from a set's first shingles by hash.
+                held.append(shingles[:2 * len(shingles) // 5 + 1])
+                total += len(held[-1])
+                repeated = (None, None)
+                if total >= SHINGLES_PER_COUNT or len(rows) == len(batch) - 1:
+                    repeated = repeated_shingles(held)
+                    held, total = [], 0
+                rows.append((doc_id.as_py(), len(shingles), set_id(shingles) if len(shingles) else None, parity(shingles), *repeated))
+            yield as_batch(rows, schema)
+
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_id long, parity binary, keys array<long>, counts array<long>")
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_id long, parity binary")
+
+def repeated_shingles(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that stand in several of these sets, and in how many."""
+    keys, counts = np.unique(np.concatenate(sets), return_counts=True)
+    return keys[counts > 1].view(np.int64), counts[counts > 1]
 
 
 def prefixes(docs: DataFrame, frequent) -> DataFrame:
@@ -110,28 +133,14 @@ def prefixes(docs: DataFrame, frequent) -> DataFrame:
     return docs.mapInArrow(run, "key long, doc_id long, n int, place int")
 
 
-def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def frequent_shingles(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles, sorted, with their counts.
 
-    Counts leave out batches of documents that have a shingle only once. They
+    Counts leave out stretches of documents that have a shingle only once. They
     settle the order of shingles, and thereby the work, not the result.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held: list[np.ndarray] = []
-            total = 0
-            for number, text in enumerate(texts_of(batch), 1):
-                shingles = shingles_of(text)
-                # A set's first shingles by hash are those that lists start from.
-                held.append(shingles[:2 * len(shingles) // 5 + 1])
-                total += len(held[-1])
-                if number == len(batch) or total >= SHINGLES_PER_COUNT:
-                    keys, counts = np.unique(np.concatenate(held), return_counts=True)
-                    often = counts > 1
-                    yield pa.RecordBatch.from_arrays([pa.array(keys[often].view(np.int64)), pa.array(counts[often])], ["key", "n"])
-                    held, total = [], 0
-
-    counts = docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= FREQUENT_FROM)
+    counted = described.filter("keys is not null").select(F.inline(F.arrays_zip("keys", "counts"))).toDF("key", "n")
+    counts = counted.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= FREQUENT_FROM)
     table = counts.orderBy(F.desc("n"), "key").limit(FREQUENT).toPandas()
     keys = table["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
@@ -296,7 +305,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     rows = id_and_text(docs)
     described = stored(describe_sets(rows))
-    lists = stored(lists_with_leaders(prefixes(rows, docs.sparkSession.sparkContext.broadcast(frequent_shingles(rows)))))
+    lists = stored(lists_with_leaders(prefixes(rows, docs.sparkSession.sparkContext.broadcast(frequent_shingles(described)))))
 
     first = lists.filter(may_link(F.col("n"), F.col("place"), F.col("leader_n"), F.col("leader_place")))
     compared = compare(first.select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct(), rows).checkpoint()
