@@ -17,7 +17,7 @@ where they meet in one batch, and are linked directly otherwise.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,14 @@ LINKED = 75
 FREQUENT = 200_000
 FREQUENT_FROM = 4
 SHINGLES_PER_COUNT = 1_000_000
-ROWS_PER_BATCH = 1 << 16
+#: What a list entry holds: shingle, doc_id, size of the set, place in its order.
+ENTRY = [np.dtype(t) for t in ("<u8", "<i8", "<i4", "<i4")]
+#: Columns of a list: each set beside the list's leader.
+LISTED = ["key", "leader", "leader_n", "leader_place", "doc_id", "n", "place"]
+#: Buckets grow in number with the input, not in size.
+ENTRIES_PER_BUCKET = 1 << 17
+BUCKETS_PER_TASK = 8
+ENTRIES_HELD = 1 << 20
 PAIRS_PER_BATCH = 1 << 18
 #: 64-bit words in a set's parity string. More words rule out more pairs of large sets.
 PARITY_WORDS = 8
@@ -98,20 +105,46 @@ def repeated_shingles(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return keys[counts > 1].view(np.int64), counts[counts > 1]
 
 
-def prefixes(docs: DataFrame, frequent) -> DataFrame:
-    """The rarest shingles of every set: key, doc_id, n and place in the set's order.
+def pack(columns: Sequence[np.ndarray]) -> bytes:
+    """Columns of ``ENTRY`` as one value. Bytes of equal weight stand together, which compresses well."""
+    return b"".join(c.astype(t, copy=False).view(np.uint8).reshape(len(c), -1).T.tobytes() for c, t in zip(columns, ENTRY, strict=True))
 
-    All sets are ordered alike, by the known frequency of a shingle and then by
-    its hash. Of equal sets that meet in one batch, only the first is listed.
+
+def unpack(value: pa.Scalar) -> list[np.ndarray]:
+    data, at, columns = np.frombuffer(value.as_buffer(), np.uint8), 0, []
+    n = len(data) // sum(t.itemsize for t in ENTRY)
+    for t in ENTRY:
+        planes = data[at:at + n * t.itemsize].reshape(t.itemsize, n)
+        columns.append(np.ascontiguousarray(planes.T).view(t)[:, 0])
+        at += n * t.itemsize
+    return columns
+
+
+def prefixes(docs: DataFrame, frequent, buckets: int) -> DataFrame:
+    """The rarest shingles of every set, many packed in a row: bucket and entries.
+
+    An entry is a shingle, its doc_id, the set's size and the shingle's place in
+    the set's order. All sets are ordered alike, by the known frequency of a
+    shingle and then by its hash. A shingle's hash also decides its bucket. Of
+    equal sets that meet in one batch, only the first is listed.
     """
-    schema = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("n", pa.int32()), ("place", pa.int32())])
+    width = -(-(1 << 64) // buckets)
+    limits = np.array([i * width for i in range(1, buckets) if i * width < 1 << 64], np.uint64)
+
+    def packed(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        columns = [np.concatenate(c) for c in zip(*held, strict=True)]
+        order = np.argsort(columns[0])
+        columns = [c[order] for c in columns]
+        cuts = [0, *np.searchsorted(columns[0], limits).tolist(), len(order)]
+        rows = [(i, pack([c[low:high] for c in columns])) for i, (low, high) in enumerate(zip(cuts, cuts[1:], strict=False)) if low < high]
+        yield as_batch(rows, pa.schema([("bucket", pa.int64()), ("entries", pa.binary())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = frequent.value
+        held: list[tuple[np.ndarray, ...]] = []
+        rows = 0
         for batch in batches:
             seen: set[int] = set()
-            columns: list[tuple[np.ndarray, ...]] = []
-            rows = 0
             for doc_id, text in zip(batch["doc_id"], texts_of(batch), strict=True):
                 shingles = shingles_of(text)
                 if not len(shingles) or (name := set_id(shingles)) in seen:
@@ -122,15 +155,15 @@ def prefixes(docs: DataFrame, frequent) -> DataFrame:
                     at = np.minimum(np.searchsorted(keys, shingles), len(keys) - 1)
                     shingles = shingles[np.argsort(np.where(keys[at] == shingles, counts[at], 0), kind="stable")]
                 size = prefix_size(n)
-                columns.append((shingles[:size].view(np.int64), np.full(size, doc_id.as_py()), np.full(size, n, np.int32), np.arange(size, dtype=np.int32)))
+                held.append((shingles[:size], np.full(size, doc_id.as_py(), np.int64), np.full(size, n, np.int32), np.arange(size, dtype=np.int32)))
                 rows += size
-                if rows >= ROWS_PER_BATCH:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*columns, strict=True)], schema=schema)
-                    columns, rows = [], 0
-            if columns:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*columns, strict=True)], schema=schema)
+                if rows >= ENTRIES_HELD:
+                    yield from packed(held)
+                    held, rows = [], 0
+        if held:
+            yield from packed(held)
 
-    return docs.mapInArrow(run, "key long, doc_id long, n int, place int")
+    return docs.mapInArrow(run, "bucket long, entries binary")
 
 
 def frequent_shingles(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -153,27 +186,49 @@ def may_link(n: Column, place: Column, other_n: Column, other_place: Column) ->
     return (100 + LINKED) * most >= LINKED * (n + other_n)
 
 
-def lists_with_leaders(found: DataFrame) -> DataFrame:
-    """Each set of a shared list beside the list's first set, its leader."""
-    names = ["key", "leader", "leader_n", "leader_place", "doc_id", "n", "place"]
-
+def settle(leaders: list[np.ndarray] | None, held: list[list[np.ndarray]]) -> tuple[list[np.ndarray], pa.RecordBatch]:
+    """The leaders after these entries, and the entries that follow a leader."""
+    columns = [np.concatenate(c) for c in zip(*([leaders] if leaders else []), *held, strict=True)]
+    known = len(leaders[0]) if leaders else 0
+    order = np.argsort(columns[0], kind="stable")
+    key = columns[0][order]
+    again = np.concatenate([[False], key[1:] == key[:-1]])
+    listed = again | np.append(again[1:], False)
+    single, order = order[~listed], order[listed]
+    # Known leaders stay in front; otherwise the smallest id leads.
+    order = order[np.lexsort((columns[1][order], order >= known, columns[0][order]))]
+    key, doc_id, n, place = (c[order] for c in columns)
+    begins = np.concatenate([[True], key[1:] != key[:-1]])[:len(key)]
+    first = np.maximum.accumulate(np.where(begins, np.arange(len(key)), 0))
+    new = ~begins & (doc_id != doc_id[first])
+    out = [key[new].view(np.int64), *(c[first[new]] for c in (doc_id, n, place)), *(c[new] for c in (doc_id, n, place))]
+    kept = np.concatenate([single, order[begins]])
+    return [c[kept] for c in columns], pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in out], LISTED)
+
+
+def lists_with_leaders(found: DataFrame, buckets: int) -> DataFrame:
+    """Each set of a shared list beside the list's leader, its first set.
+
+    A task holds a bounded number of entries and then keeps leaders only, so a
+    list may be of any length.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head = None
+        bucket, leaders, held, rows = None, None, [], 0
         for batch in batches:
-            if not len(batch):
-                continue
-            key, name, n, place = (np.concatenate([[h], c.to_numpy()]) for h, c in zip(head or (0, 0, 0, 0), batch.columns, strict=True))
-            begins = np.concatenate([[True], key[1:] != key[:-1]])
-            if head is None:
-                begins[1] = True
-            first = np.maximum.accumulate(np.where(begins, np.arange(len(key)), 0))
-            new = np.concatenate([[False], (name[1:] != name[:-1]) & ~begins[1:]])
-            head = tuple(int(c[first[-1]]) for c in (key, name, n, place))
-            columns = [key[new], *(c[first[new]] for c in (name, n, place)), *(c[new] for c in (name, n, place))]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
-
-    ordered = found.repartition("key").sortWithinPartitions("key", "doc_id")
-    return ordered.mapInArrow(run, ", ".join(f"{c} long" for c in names)).filter(F.col("leader") != F.col("doc_id"))
+            for number, entries in zip(batch["bucket"].to_pylist(), batch["entries"], strict=True):
+                if held and (number != bucket or rows >= ENTRIES_HELD):
+                    leaders, out = settle(leaders, held)
+                    yield out
+                    held, rows = [], 0
+                if number != bucket:
+                    bucket, leaders = number, None
+                held.append(unpack(entries))
+                rows += len(held[-1][0])
+        if held:
+            yield settle(leaders, held)[1]
+
+    ordered = found.repartition(buckets // BUCKETS_PER_TASK + 1, "bucket").sortWithinPartitions("bucket")
+    return ordered.mapInArrow(run, ", ".join(f"{c} long" for c in LISTED))
 
 
 def load_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -301,11 +356,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     component_id is the smallest doc_id that can be reached over links, the
     document itself included. Words are read in lower case; a text of fewer
     than five words is one shingle. Null and blank texts have no shingles and
-    link with nothing.
+    link with nothing, nor do rows without an id.
     """
     rows = id_and_text(docs)
     described = stored(describe_sets(rows))
-    lists = stored(lists_with_leaders(prefixes(rows, docs.sparkSession.sparkContext.broadcast(frequent_shingles(described)))))
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(described))
+    shingles = described.agg(F.sum("n_shingles")).first()[0] or 0
+    buckets = prefix_size(shingles) // ENTRIES_PER_BUCKET + 1
+    lists = stored(lists_with_leaders(prefixes(rows.filter("doc_id is not null"), frequent, buckets), buckets))
 
     first = lists.filter(may_link(F.col("n"), F.col("place"), F.col("leader_n"), F.col("leader_place")))
     compared = compare(first.select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct(), rows).checkpoint()

@@ -11,6 +11,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,6 +94,26 @@ def test_near_duplicate_groups_match_brute_force(docs, texts, empty):
     assert similar.near_duplicates(empty).count() == 0
 
 
+def test_lists_settled_in_parts_connect_the_same_sets():
+    rng = np.random.default_rng(3)
+    keys, ids = rng.integers(0, 40, 300).astype(np.uint64), rng.permutation(300)
+    entries = [keys, ids, np.full(300, 9, np.int32), np.zeros(300, np.int32)]
+    assert all((a == b).all() for a, b in zip(entries, similar.unpack(pa.scalar(similar.pack(entries))), strict=True))
+    leaders, listed = None, []
+    for at in range(0, 300, 70):
+        leaders, out = similar.settle(leaders, [[c[at:at + 70] for c in entries]])
+        listed += [(r["key"], r["leader"], r["doc_id"]) for r in out.to_pylist()]
+    lead = dict(zip(leaders[0].tolist(), leaders[1].tolist(), strict=True))
+    expected = [(k, lead[k], i) for k, i in zip(keys.tolist(), ids.tolist(), strict=True) if i != lead[k]]
+    assert sorted(listed) == sorted(expected)
+
+
+def test_near_duplicates_keep_rows_without_an_id(spark):
+    docs = spark.createDataFrame([(None, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f")], "doc_id long, text string")
+    assert sorted((r.doc_id or 0, r.component_id) for r in similar.near_duplicates(docs).collect()) == [(0, None), (1, 1), (2, 1)]
+    assert sorted(r.doc_id or 0 for r in similar.keep_one_of_each(docs).collect()) == [0, 1]
+
+
 def test_parity_never_exceeds_what_two_sets_do_not_share():
     random = np.random.default_rng(5)
     pool = random.integers(0, 1 << 63, 4000).astype(np.uint64)
