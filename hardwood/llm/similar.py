@@ -39,9 +39,8 @@ ENTRY = [np.dtype(t) for t in ("<u8", "<i8", "<i4", "<i4")]
 #: Columns of a list: each set beside the list's leader.
 LISTED = ["key", "leader", "leader_n", "leader_place", "doc_id", "n", "place"]
 #: Buckets grow in number with the input, not in size.
-ENTRIES_PER_BUCKET = 1 << 17
-BUCKETS_PER_TASK = 8
-ENTRIES_HELD = 1 << 20
+ENTRIES_PER_BUCKET = 1 << 18
+BUCKETS_PER_TASK = 2
 PAIRS_PER_BATCH = 1 << 18
 #: 64-bit words in a set's parity string. More words rule out more pairs of large sets.
 PARITY_WORDS = 8
@@ -157,7 +156,7 @@ def prefixes(docs: DataFrame, frequent, buckets: int) -> DataFrame:
                 size = prefix_size(n)
                 held.append((shingles[:size], np.full(size, doc_id.as_py(), np.int64), np.full(size, n, np.int32), np.arange(size, dtype=np.int32)))
                 rows += size
-                if rows >= ENTRIES_HELD:
+                if rows >= ENTRIES_PER_BUCKET:
                     yield from packed(held)
                     held, rows = [], 0
         if held:
@@ -216,7 +215,7 @@ def lists_with_leaders(found: DataFrame, buckets: int) -> DataFrame:
         bucket, leaders, held, rows = None, None, [], 0
         for batch in batches:
             for number, entries in zip(batch["bucket"].to_pylist(), batch["entries"], strict=True):
-                if held and (number != bucket or rows >= ENTRIES_HELD):
+                if held and (number != bucket or rows >= 2 * ENTRIES_PER_BUCKET):
                     leaders, out = settle(leaders, held)
                     yield out
                     held, rows = [], 0
