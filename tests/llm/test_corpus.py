@@ -108,6 +108,12 @@ def test_lists_settled_in_parts_connect_the_same_sets():
     assert sorted(listed) == sorted(expected)
 
 
+def test_lists_do_not_depend_on_the_number_of_buckets(spark, docs):
+    frequent = spark.sparkContext.broadcast((np.empty(0, np.uint64), np.empty(0, np.int64)))
+    one, many = (sorted(similar.lists_with_leaders(similar.prefixes(docs, frequent, n), n).collect()) for n in (1, 9))
+    assert one and one == many
+
+
 def test_near_duplicates_keep_rows_without_an_id(spark):
     docs = spark.createDataFrame([(None, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f")], "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.component_id) for r in similar.near_duplicates(docs).collect()) == [(0, None), (1, 1), (2, 1)]
