@@ -151,6 +151,32 @@ def test_licence_names_and_notices(spark):
     assert got == {1: (10, 3, 3, 8, "mit", "mit", 1.0), 2: (0, 0, None, None, "", "", 0.0), 3: (3, 0, None, None, "", "", 0.0), 4: (12, 1, 6, 6, "gpl", "gpl,gpl-3.0", 1.0)}
 
 
+def test_parts_of_licence_texts_are_found_where_they_stand(spark):
+    library = "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"
+    warranty = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO
+        # THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+        # COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY"""
+    fee = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+        provided that the above copyright notice and this permission notice appear in all copies."""
+    size = lambda text: len(re.findall(r"\w+", text))
+    rows = spark.createDataFrame([
+        (1, f"This program is free software: you can redistribute it and/or modify {library}."), (2, f"two words {warranty}"),
+        (3, f"{fee} {prose(random.Random(1), 40)} {warranty}"), (4, "subject to the terms of the contract, and in any case without warranty"),
+    ], "doc_id long, text string")
+    got = {r.doc_id: (r.labels, [(s.label, s.start, s.n_words) for s in r.spans]) for r in licences.scan(rows).collect()}
+    assert got == {
+        1: ("lgpl", [("lgpl", 0, 30)]), 2: ("mit", [("mit", 2, size(warranty))]),
+        3: ("isc,mit", [("isc", 0, size(fee)), ("mit", size(fee) + 40, size(warranty))]), 4: ("", []),
+    }
+
+
+def test_every_licence_text_is_told_from_the_others():
+    for label, words in licences._texts():
+        ends = np.array([(place, state) for place, state, length in licences._automaton().scan(words) if length >= licences.LONG_MATCH])
+        spans = licences.best_explained(licences.chain(licences._automaton().matches(*ends.T)))
+        assert [(s.label, s.start, s.share) for s in spans] == [(label, 0, 1.0)]
+
+
 def test_fingerprints_estimate_the_share_of_common_runs(docs, texts):
     rows = {r.doc_id: r for r in fingerprints.compare_with_edits(docs).collect()}
     ids = sorted(texts)
