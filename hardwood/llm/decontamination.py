@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from hardwood.llm.licences import LETTERS
-from hardwood.llm.words import BASE, as_batch, documents, hash_words, id_and_text, mix, texts_of
+from hardwood.llm.words import as_batch, documents, hash_words, id_and_text, powers, texts_of
 
-#: Which words of a window a seed looks at.
-MASKS = ("111111", "1101100111", "1010011011001")
+#: Which words of a window a seed looks at. Wherever the replaced words stand, one of
+#: these fits in every stretch that agrees in MIN_SHARE of its words and MIN_SAME of them.
+MASKS = ("110111", "1101000011", "1111001", "11001011", "10000101011", "101000111")
 #: A leak has this many agreeing words, or all of a shorter item.
 MIN_SAME = 9
 MIN_SHARE = 0.7
@@ -41,13 +42,14 @@ class Index(NamedTuple):
 
 def seeds(hashes: np.ndarray) -> Iterator[np.ndarray]:
     """For each mask, the seed at every position where its window fits."""
-    for number, mask in enumerate(MASKS, 1):
-        n = len(hashes) - len(mask) + 1
-        total = np.zeros(max(n, 0), np.uint64)
+    factors, _ = powers(max(map(len, MASKS)) + 1)
+    for mask in MASKS:
+        n = max(0, len(hashes) - len(mask) + 1)
+        total = np.zeros(n, np.uint64)
         for j, used in enumerate(mask):
-            if used == "1" and n > 0:
-                total = (total ^ hashes[j:j + n]) * np.uint64(BASE)
-        yield mix(total + np.uint64(number))
+            if used == "1":
+                total += hashes[j:j + n] * factors[j + 1]
+        yield total
 
 
 def build_index(items: list[tuple[int, str | None]]) -> Index:

@@ -142,6 +142,31 @@ def test_leaks_survive_replaced_words_and_spare_clean_texts(spark, docs):
     assert decontamination.drop_leaks(docs.union(leaky), benchmark).count() == docs.count()
 
 
+def test_no_choice_of_replaced_words_hides_a_leak():
+    masks = [int(mask, 2) for mask in decontamination.MASKS]
+    recent = (1 << max(map(len, decontamination.MASKS)) - 1) - 1
+    # For each pattern of recent words, the most agreeing words so far without any mask fitting.
+    # A longer stretch has a part of 30 to 60 words that agrees as much.
+    most = {0: 0}
+    for n in range(1, 61):
+        after: dict[int, int] = {}
+        for words, same in most.items():
+            for agrees in (0, 1):
+                window = words << 1 | agrees
+                if not any(window & mask == mask for mask in masks):
+                    after[window & recent] = max(after.get(window & recent, 0), same + agrees)
+        most = after
+        assert max(most.values()) < max(decontamination.MIN_SAME, decontamination.MIN_SHARE * n - 1e-9)
+
+
+def test_leaks_with_every_fifth_word_replaced(spark):
+    item = prose(random.Random(4), 40).split()
+    changed = ["other" if at % 5 == 4 else word for at, word in enumerate(item)]
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(item[:15]))], "item_id long, text string")
+    rows = decontamination.find_leaks(spark.createDataFrame([(7, " ".join(changed))], "doc_id long, text string"), benchmark).collect()
+    assert sorted((r.item_id, r.start, r.n_words, r.n_same) for r in rows) == [(1, 0, 39, 32), (2, 0, 14, 12)]
+
+
 def test_licence_names_and_notices(spark):
     rows = spark.createDataFrame([
         (1, "Released under the MIT License. The mit-license; MIT LICENSE"), (2, None), (3, "permit license apache"),
