@@ -14,13 +14,14 @@ import hashlib
 import json
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hardwood.llm.words import documents, id_and_text
 
@@ -266,6 +267,13 @@ def decoded_bytes(bpe: Bpe, readable: bool) -> dict[int, bytes]:
     return known[readable]
 
 
+def decoded(bpe: Bpe, blocks: Iterable[np.ndarray], readable: bool = False) -> Iterator[str]:
+    """The text behind blocks of token ids, in as many parts and a last one."""
+    decoder = Decoder(bpe, readable)
+    yield from map(decoder.feed, blocks)
+    yield decoder.finish()
+
+
 @lru_cache(maxsize=1)
 def _compiled(definition: str) -> Bpe:
     return Bpe(definition)
@@ -300,8 +308,34 @@ def encode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     return id_and_text(docs).mapInArrow(run, "doc_id long, ids array<int>, n_tokens long")
 
 
+def decode(rows: DataFrame, tokenizer_dir: str | None = None, readable: bool = True) -> DataFrame:
+    """The texts behind token ids, such as those of ``encode``: doc_id, text.
+
+    One row per input row; null ids give a null text. ``readable`` is as in
+    ``Decoder``. Case and blanks are those the vocabulary keeps, not those of
+    the encoded text. Other columns are ignored.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(read_definition(tokenizer_dir))
+
+    def one(bpe: Bpe, ids: pa.ListScalar) -> str | None:
+        if not ids.is_valid:
+            return None
+        whole = ids.values.to_numpy(zero_copy_only=False)
+        return "".join(decoded(bpe, (whole[at:at + SLICE_CHARS] for at in range(0, len(whole), SLICE_CHARS)), readable))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = _compiled(shared.value)
+        for batch in batches:
+            for lo in range(0, len(batch), 256):
+                part = batch.slice(lo, 256)
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array([one(bpe, ids) for ids in part["ids"]], pa.string())], ["doc_id", "text"])
+
+    ids = rows.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("ids").cast("array<int>").alias("ids"))
+    return ids.mapInArrow(run, "doc_id long, text string")
+
+
 def digest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode and decode every whole text, keeping only digests of both.
+    """Encode and decode every whole text part by part, keeping only digests of both.
 
     Columns: doc_id, n_tokens, ids_sha256 (ids as little-endian unsigned 32-bit
     integers) and decoded_sha256 (the decoded text in UTF-8).
@@ -309,12 +343,17 @@ def digest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_dir))
 
     def one(bpe: Bpe, text: str | None) -> tuple[int, str, str]:
-        ids_hash, text_hash, decoder, n = hashlib.sha256(), hashlib.sha256(), Decoder(bpe), 0
-        for ids in bpe.encode(text):
-            n += len(ids)
-            ids_hash.update(ids.tobytes())
-            text_hash.update(decoder.feed(ids).encode())
-        text_hash.update(decoder.finish().encode())
+        ids_hash, text_hash, n = hashlib.sha256(), hashlib.sha256(), 0
+
+        def encoded() -> Iterator[np.ndarray]:
+            nonlocal n
+            for ids in bpe.encode(text):
+                n += len(ids)
+                ids_hash.update(ids.tobytes())
+                yield ids
+
+        for part in decoded(bpe, encoded()):
+            text_hash.update(part.encode())
         return n, ids_hash.hexdigest(), text_hash.hexdigest()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

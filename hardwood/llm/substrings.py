@@ -7,11 +7,11 @@ other there without a branch are compacted into spans.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hardwood.llm.few import join_few
 from hardwood.llm.repeats import covered, shared_spans
@@ -26,28 +26,34 @@ def repeated_paths(docs: DataFrame, size: int = EDGE_WORDS) -> DataFrame:
     return shared_spans(id_and_text(docs), size, min(ANCHOR_WORDS, size))
 
 
-def digest_unrepeated(docs: DataFrame, size: int = EDGE_WORDS) -> DataFrame:
+def remove_repeated(docs: DataFrame, size: int = EDGE_WORDS) -> DataFrame:
     """What stays of every text when repeats of earlier documents are removed.
 
     A word goes if some run of ``size`` words around it also starts in a
-    document with a smaller id. Columns: doc_id, n_words, n_removed and
-    kept_sha256, the digest of the remaining words joined by single blanks.
+    document with a smaller id. Columns: doc_id, n_words, n_removed and text,
+    the remaining words joined by single blanks.
     Null, empty and short texts lose nothing. Repeats inside one text stay.
     """
-    schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_sha256", pa.string())])
+    schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.binary())])
 
-    def one(text: bytes | None, spans: pa.Scalar) -> tuple[int, int, str]:
+    def one(text: bytes | None, spans: pa.Scalar) -> tuple[int, int, bytes]:
         words = (text or b"").split()
         gone = covered(spans, len(words))
         kept = [w for w, g in zip(words, gone.tolist(), strict=True) if not g] if gone.any() else words
-        return len(words), len(words) - len(kept), hashlib.sha256(b" ".join(kept)).hexdigest()
+        return len(words), len(words) - len(kept), b" ".join(kept)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield as_batch([(i.as_py(), *one(t, s)) for i, t, s in zip(batch["doc_id"], texts_of(batch), batch["spans"], strict=True)], schema)
 
     rows = id_and_text(docs)
-    return join_few(rows, repeated_paths(docs, size), "left").mapInArrow(run, "doc_id long, n_words long, n_removed long, kept_sha256 string")
+    kept = join_few(rows, repeated_paths(docs, size), "left").mapInArrow(run, "doc_id long, n_words long, n_removed long, text binary")
+    return kept.withColumn("text", F.col("text").cast("string"))
+
+
+def digest_unrepeated(docs: DataFrame, size: int = EDGE_WORDS) -> DataFrame:
+    """As ``remove_repeated``, with the SHA-256 of each remaining text, kept_sha256, in its place."""
+    return remove_repeated(docs, size).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def drop_repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:

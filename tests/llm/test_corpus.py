@@ -65,6 +65,7 @@ def test_repeated_substrings_match_brute_force(docs, texts, empty):
     want = {i: hashlib.sha256(" ".join(words).encode()).hexdigest() for i, words in repeated(texts, 13).items()}
     assert {r.doc_id: r.kept_sha256 for r in substrings.digest_unrepeated(docs).collect()} == want
     assert substrings.digest_unrepeated(empty).count() == 0
+    assert {r.doc_id: r.text for r in substrings.remove_repeated(docs).collect()} == {i: " ".join(words) for i, words in repeated(texts, 13).items()}
 
 
 def test_repeated_passages_are_cut_once(docs, texts, empty):
@@ -235,6 +236,16 @@ def test_tokens_equal_the_tokenizer_library(spark, docs, texts):
     assert "".join(map(decoder.feed, coder.encode("Déjà vu, twice"))) == "déjà vu , twice "
 
 
+def test_token_ids_become_texts_again(spark, docs, texts):
+    ids = bpe.encode(docs)
+    got = {r.doc_id: r.text for r in bpe.decode(ids).collect()}
+    letters = lambda text: "".join((text or "").lower().split())
+    assert {i: letters(text) for i, text in got.items()} == {i: letters(text) for i, text in texts.items()}
+    spelled = {r.doc_id: hashlib.sha256(r.text.encode()).hexdigest() for r in bpe.decode(ids, readable=False).collect()}
+    assert spelled == {r.doc_id: r.decoded_sha256 for r in bpe.digest(docs).collect()}
+    assert bpe.decode(spark.createDataFrame([(1, None)], "doc_id long, ids array<int>")).first().text is None
+
+
 def test_languages_of_unseen_texts(spark):
     rng = random.Random(5)
     speak = lambda sounds: " ".join("".join(rng.choices(sounds, k=4)) for _ in range(30))
