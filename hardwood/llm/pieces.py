@@ -21,7 +21,6 @@ import math
 import os
 import re
 import struct
-from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -74,16 +73,21 @@ def fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
 
 
 class Words(dict):
-    """The token ids of words met so far, as bytes; a missing word is encoded when asked for."""
+    """The token ids of words met so far, as bytes; a missing word is encoded when asked for.
+
+    When the table is full, words not asked for since it was last full are forgotten.
+    """
 
     def __init__(self, encode):
         super().__init__()
         self.encode = encode
+        self.earlier: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
+        ids = self.earlier.get(word) or self.encode(word)
         if len(self) >= CACHED_WORDS:
+            self.earlier = dict(self)
             self.clear()
-        ids = self.encode(word)
         if len(word) < 100:
             self[word] = ids
         return ids
@@ -117,6 +121,7 @@ class Pieces:
         joined = {c for text in plain if len(text) > 1 for c in text}
         self.texts = [*plain, *sorted(joined - plain.keys())]
         numbers = {text: i for i, text in enumerate(self.texts)}
+        self.known = frozenset(text for text in self.texts if len(text) == 1)
         self.sizes = [len(text) for text in self.texts]
         self.longest = max(self.sizes)
         self.ids = [struct.pack("<I", plain[text]) if text in plain else self.spelled(text) for text in self.texts]
@@ -153,57 +158,58 @@ class Pieces:
 
     def fit(self, left: int, right: int) -> bool:
         """Whether merging leaves these two pieces as they are side by side."""
+        if (left, right) in self.pairs:
+            return self.pairs[left, right]
         if len(self.pairs) >= CACHED_PAIRS:
             self.pairs.clear()
         texts = [self.texts[i] for i in (left, right) if i != NONE]
         self.pairs[left, right] = fits = self.merge("".join(texts)) == texts
         return fits
 
-    def good_to(self, at: int, size: int) -> int:
-        """The last place where a search from ``at`` sees every piece that starts there."""
-        return size if at + WINDOW >= size else at + WINDOW - self.longest
-
     def encode_word(self, word: str) -> bytes:
         """The token ids of a part that no piece leaves, as little-endian 32-bit integers."""
-        size, shorter, sizes, pairs = len(word), self.shorter, self.sizes, self.pairs
-        search = self.automaton.iter_long
-        # Yields the longest piece, then the longest where that one ends, and so on.
-        ahead, good_to = search(word[:WINDOW]), self.good_to(0, size)
-        piece = next(ahead, (0, NONE))[1]
-        if piece == NONE:
+        if word[0] not in self.known:
             return self.spelled(word)
-        tokens = array("i", [NONE])
-        at, last, known, failed = 0, NONE, sizes[piece], None
-        while True:
-            end = at + sizes[piece]
-            if not (failed and failed[end >> 3] >> (end & 7) & 1) and (pairs[last, piece] if (last, piece) in pairs else self.fit(last, piece)):
+        size, shorter, sizes, known = len(word), self.shorter, self.sizes, self.pairs.get
+        tokens, at, last, failed = [], 0, NONE, None
+        while at < size:
+            # Take the longest piece again and again, as long as each fits.
+            start = at
+            for to, piece in self.automaton.iter_long(word[at:at + WINDOW]):
+                if at - start > WINDOW - self.longest:
+                    break  # What starts here may reach beyond the window.
+                end = start + to + 1
+                if failed and failed[end >> 3] >> (end & 7) & 1 or not (known((last, piece)) or self.fit(last, piece)):
+                    # Take a shorter one instead, or step back until another way is open.
+                    while True:
+                        piece = shorter[piece]
+                        if piece == NONE:
+                            failed = failed or bytearray(size // 8 + 1)
+                            failed[at >> 3] |= 1 << (at & 7)
+                            piece = tokens.pop()
+                            last = tokens[-1] if tokens else NONE
+                            at -= sizes[piece]
+                            continue
+                        end = at + sizes[piece]
+                        if not (failed and failed[end >> 3] >> (end & 7) & 1) and (known((last, piece)) or self.fit(last, piece)):
+                            break
+                    tokens.append(piece)
+                    at, last = end, piece
+                    break
                 tokens.append(piece)
-                if end == size:
-                    return b"".join(map(self.ids.__getitem__, tokens[1:]))
-                if known != end or end > good_to:
-                    ahead, good_to = search(word[end:end + WINDOW]), self.good_to(end, size)
-                at, last, piece = end, piece, next(ahead)[1]
-                known = end + sizes[piece]
-            elif shorter[piece] != NONE:
-                piece = shorter[piece]
-            else:
-                failed = failed or bytearray(size // 8 + 1)
-                failed[at >> 3] |= 1 << (at & 7)
-                piece = tokens.pop()
-                last = tokens[-1]
-                at -= sizes[piece]
+                at, last = end, piece
+        return b"".join(map(self.ids.__getitem__, tokens))
 
     def encode(self, text: str | None) -> Iterator[np.ndarray]:
         """Token ids of a whole text, in blocks, with begin and end. None is read as an empty text."""
-        yield np.array([self.begin], "<u4")
         text = BLANK + text.replace(" ", BLANK) if text else ""
-        at = 0
-        while at < len(text):
-            edge = self.edge.search(text, at + SLICE_CHARS)
-            end = edge.end() if edge else len(text)
-            yield np.frombuffer(b"".join(map(self.words.__getitem__, self.parts.findall(text, at, end))), "<u4")
-            at = end
-        yield np.array([self.end], "<u4")
+        at, begin, end = 0, struct.pack("<I", self.begin), b""
+        while not end:
+            edge = self.edge.search(text, at + SLICE_CHARS) if len(text) - at > SLICE_CHARS else None
+            to = edge.end() if edge else len(text)
+            end = b"" if edge else struct.pack("<I", self.end)
+            yield np.frombuffer(b"".join([begin, *map(self.words.__getitem__, self.parts.findall(text, at, to)), end]), "<u4")
+            at, begin = to, b""
 
 
 def _one_by_one(error: UnicodeError) -> tuple[str, int]:
