@@ -41,7 +41,8 @@ CHUNK_WORDS = 64
 #: 16 MB of marks.
 MARKS = 1 << 27
 RUNS_PER_COUNT = 1 << 22
-BITS_PER_BUCKET = 8 * 4096
+#: Of a run's hash, so many bits are enough to tell most runs apart.
+KEY_BITS = 48
 
 
 def cut(text: bytes | None) -> tuple[list[bytes], list[int]]:
@@ -74,6 +75,11 @@ def dictionary(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "lang string, chunk binary, own long").groupBy("lang", "chunk", "own").agg(F.count("*").alias("n"))
 
 
+def slot_of(keys: np.ndarray) -> np.ndarray:
+    """The mark of a key of ``KEY_BITS``."""
+    return (keys >> np.uint64(KEY_BITS - MARKS.bit_length() + 1)).astype(np.int64)
+
+
 class Block:
     """The words of many chunks in a row, with what decides which runs count."""
 
@@ -112,7 +118,7 @@ class Block:
 
     def marked(self, size: int, frequent: np.ndarray) -> np.ndarray:
         """Whether each run of ``size`` words may be frequent."""
-        slot = (self.keys(size) % np.uint64(MARKS)).astype(np.int64)
+        slot = slot_of(self.keys(size) >> np.uint64(64 - KEY_BITS))
         return frequent[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1
 
 
@@ -124,38 +130,84 @@ def summed(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return ordered[first], order[first], np.add.reduceat(weights[order], first) if len(first) else weights[:0]
 
 
-def frequent_runs(chunks: DataFrame, sizes: tuple[int, ...], frequent: np.ndarray, least: int) -> np.ndarray:
+def packed(values: np.ndarray, width: int) -> bytes:
+    """The low ``width`` bytes of 64-bit values. Bytes of equal weight stand together, which compresses well."""
+    return values.astype(">u8").view(np.uint8).reshape(-1, 8).T[8 - width:].tobytes()
+
+
+def unpacked(data: bytes, width: int) -> np.ndarray:
+    planes = np.zeros((8, len(data) // width), np.uint8)
+    planes[8 - width:] = np.frombuffer(data, np.uint8).reshape(width, -1)
+    return np.ascontiguousarray(planes.T).view(">u8")[:, 0].astype(np.uint64)
+
+
+def frequent_runs(chunks: DataFrame, sizes: tuple[int, ...], frequent: np.ndarray, least: int, words: int) -> np.ndarray:
     """``frequent`` with marks for the runs of these sizes that stand ``least`` times or more in the corpus.
 
     Sizes go up from 1 without a gap; all smaller ones have their marks already.
+    Runs are counted by the first ``KEY_BITS`` of their hash, which also say in
+    which bucket they are summed and which mark they get. There is a bucket for
+    each ``RUNS_PER_COUNT`` of the corpus' ``words``.
     """
     shared = chunks.sparkSession.sparkContext.broadcast(frequent)
+    bits = min((words // RUNS_PER_COUNT).bit_length(), MARKS.bit_length() - 4)
+    below = np.uint64(KEY_BITS - bits)
+
+    def count(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        keys, _, n = summed(*(np.concatenate(c) for c in zip(*held, strict=True)))
+        return keys, n
+
+    def dealt(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        keys, n = count(held)
+        cuts = np.searchsorted(keys >> below, np.arange((1 << bits) + 1, dtype=np.uint64)).tolist()
+        spans = [(i, low, high) for i, (low, high) in enumerate(zip(cuts, cuts[1:], strict=False)) if low < high]
+        return pa.RecordBatch.from_arrays([
+            pa.array([i for i, *_ in spans], pa.int64()), pa.array([packed(keys[low:high], KEY_BITS // 8) for _, low, high in spans], pa.binary()),
+            pa.array([packed(n[low:high], 8) for _, low, high in spans], pa.binary()),
+        ], ["bucket", "keys", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             block = Block(batch)
-            for words in sizes:
-                at, keys = block.runs(words, sizes[0] - 1, shared.value)
-                held.append((keys, block.weights[at]))
+            for length in sizes:
+                at, keys = block.runs(length, sizes[0] - 1, shared.value)
+                held.append((keys >> np.uint64(64 - KEY_BITS), block.weights[at]))
                 size += len(at)
             if size >= RUNS_PER_COUNT:
-                yield counted(held)
+                yield dealt(held)
                 held, size = [], 0
         if held:
-            yield counted(held)
+            yield dealt(held)
 
-    def counted(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        keys, _, n = summed(*(np.concatenate(c) for c in zip(*held, strict=True)))
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))], ["key", "n"])
+    def marked(bucket: int, held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        keys, n = count(held)
+        marks = np.zeros(MARKS >> bits, bool)
+        marks[(slot_of(keys[n >= least]) - bucket * len(marks))] = True
+        return pa.RecordBatch.from_arrays([pa.array([bucket], pa.int64()), pa.array([np.packbits(marks, bitorder="little").tobytes()], pa.binary())], ["bucket", "marks"])
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket, held, size = None, [], 0
+        for batch in batches:
+            for number, keys, n in zip(batch["bucket"].to_pylist(), batch["keys"], batch["n"], strict=True):
+                if held and number != bucket:
+                    yield marked(bucket, held)
+                    held, size = [], 0
+                bucket = number
+                held.append((unpacked(keys.as_buffer(), KEY_BITS // 8), unpacked(n.as_buffer(), 8).view(np.int64)))
+                size += len(held[-1][0])
+                if size >= 2 * RUNS_PER_COUNT:
+                    held = [count(held)]
+                    size = 0
+        if held:
+            yield marked(bucket, held)
 
-    counts = chunks.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-    slot = F.expr(f"key & {MARKS - 1}")
-    # Bit by bit as Spark's own bitmaps have them; there are never more rows than buckets.
-    buckets = counts.select(F.floor(slot / BITS_PER_BUCKET).alias("bucket"), (slot % BITS_PER_BUCKET).alias("bit")).groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    dealt_out = chunks.mapInArrow(run, "bucket long, keys binary, n binary").repartition("bucket").sortWithinPartitions("bucket")
     marks = frequent.copy()
-    for bucket, bits in buckets.toLocalIterator():
-        marks[bucket * 4096:(bucket + 1) * 4096] |= np.frombuffer(bits, np.uint8)
+    size = len(marks) >> bits
+    # One row for each bucket, as large as the marks in all.
+    for bucket, found in dealt_out.mapInArrow(merged, "bucket long, marks binary").toLocalIterator():
+        marks[bucket * size:(bucket + 1) * size] |= np.frombuffer(found, np.uint8)
     return marks
 
 
@@ -201,13 +253,14 @@ def mine(docs: DataFrame, least: int = LEAST_COUNT, reported: int = REPORTED) ->
     one of their own; null and blank texts have no words.
     """
     chunks = stored(dictionary(docs))
+    totals = stored(total_words(chunks))
+    words = totals.agg(F.sum("words")).first()[0] or 0
     marks = np.zeros(MARKS // 8, np.uint8)
     for sizes in ((1,), (2,), (3, 4)):
-        marks = frequent_runs(chunks, sizes, marks, least)
+        marks = frequent_runs(chunks, sizes, marks, least, words)
     counts = stored(spelled(chunks, marks, least))
 
-    words = F.split("phrase", " ")
-    phrases = counts.filter("size > 1").select("lang", "phrase", "size", F.col("n").alias("a"), words.alias("words"))
+    phrases = counts.filter("size > 1").select("lang", "phrase", "size", F.col("n").alias("a"), F.split("phrase", " ").alias("words"))
     wide = lambda c: F.col(c).cast("decimal(20,0)")
     # Every shorter phrase inside a phrase, with the count of the longer one.
     inner = phrases.filter("size > 2").select("lang", "a", F.explode(F.expr(
@@ -227,7 +280,7 @@ def mine(docs: DataFrame, least: int = LEAST_COUNT, reported: int = REPORTED) ->
 
     place = F.expr("row_number() over (partition by lang order by score desc, a desc, phrase)")
     ranked = weakest.withColumn("rank", place.cast("long")).filter(F.col("rank") <= reported)
-    return ranked.join(total_words(chunks), "lang").select("lang", "rank", "phrase", "a", "l", "r", F.col("words").alias("n"), "score")
+    return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", F.col("words").alias("n"), "score")
 
 
 def mine_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
