@@ -11,8 +11,8 @@ their rarest shingles give the candidates, and most of a list is skipped:
 * by parity: a short bit string per set bounds from below how many shingles
   two sets do not share.
 
-The rest is compared in full, so no link is lost. Equal sets count as one
-where they meet in one batch, and are linked directly otherwise.
+The rest is compared in full, so no link is lost. Of equal sets only the first
+is listed; the others are linked with it directly.
 """
 
 from __future__ import annotations
@@ -42,6 +42,9 @@ LISTED = ["key", "leader", "leader_n", "leader_place", "doc_id", "n", "place"]
 ENTRIES_PER_BUCKET = 1 << 18
 BUCKETS_PER_TASK = 2
 PAIRS_PER_BATCH = 1 << 18
+PARTNERS_PER_TASK = 500
+#: Bits of a set's sketch for each of its shingles, at least.
+SKETCH_BITS = 4
 #: 64-bit words in a set's parity string. More words rule out more pairs of large sets.
 PARITY_WORDS = 8
 
@@ -59,25 +62,37 @@ def shingles_of(text: bytes | None) -> np.ndarray:
     return shingle_set(hash_words(text, SPACED_FOLDED).hashes, SHINGLE_WORDS)
 
 
-def parity(shingles: np.ndarray) -> bytes:
-    """One bit for each of many slots: whether an odd number of shingles falls into it.
+def parity(shingles: np.ndarray, size: int = 64 * PARITY_WORDS) -> bytes:
+    """One bit for each of ``size`` slots: whether an odd number of shingles falls into it.
 
     Shingles that two sets share cancel out, so two strings differ in at most
     as many bits as there are shingles in just one of the sets.
     """
-    slots = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS)
+    slots = np.bincount((shingles >> np.uint64(24)).astype(np.int64) % size, minlength=size)
     return np.packbits(slots & 1).tobytes()
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """A parity string that grows with the set, for pairs that a short one does not decide."""
+    return parity(shingles, max(64 * PARITY_WORDS, 1 << (SKETCH_BITS * len(shingles)).bit_length()))
+
+
+def bits_apart(left: np.ndarray, right: np.ndarray) -> int:
+    """In how many bits two sketches differ. The longer one is folded: its slots are the other's, several times over."""
+    if len(left) > len(right):
+        left, right = right, left
+    return int(np.bitwise_count(left ^ np.bitwise_xor.reduce(right.reshape(-1, len(left)))).sum())
+
+
 def describe_sets(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, set_id and parity of every document; set_id is null for empty sets.
+    """doc_id, n_shingles, set_id, parity and sketch of every document; set_id is null for empty sets.
 
     The same pass counts shingles: some rows also carry, in keys and counts,
     those that several documents around them have among their first by hash.
     """
     schema = pa.schema([
         ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("parity", pa.binary()),
-        ("keys", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64())),
+        ("sketch", pa.binary()), ("keys", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64())),
     ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,10 +107,10 @@ def describe_sets(docs: DataFrame) -> DataFrame:
                 if total >= SHINGLES_PER_COUNT or len(rows) == len(batch) - 1:
                     repeated = repeated_shingles(held)
                     held, total = [], 0
-                rows.append((doc_id.as_py(), len(shingles), set_id(shingles) if len(shingles) else None, parity(shingles), *repeated))
+                rows.append((doc_id.as_py(), len(shingles), set_id(shingles) if len(shingles) else None, parity(shingles), sketch(shingles), *repeated))
             yield as_batch(rows, schema)
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_id long, parity binary, keys array<long>, counts array<long>")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_id long, parity binary, sketch binary, keys array<long>, counts array<long>")
 
 
 def repeated_shingles(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -246,24 +261,48 @@ def unpacked(value: pa.Scalar) -> np.ndarray:
 
 
 def compare(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """How many shingles each pair of documents (a, b) has in common, with the sizes of their sets."""
+    """How many shingles each pair of documents (a, b) has in common, with the sizes of their sets.
+
+    One set is held while all it is compared with pass by; a document with very
+    many partners has a copy for every ``PARTNERS_PER_TASK`` of them.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.empty(0, np.uint64)
         for batch in batches:
             found = []
-            for x, y in zip(batch["x"], batch["y"], strict=True):
-                left, right = unpacked(x), unpacked(y)
-                both = np.concatenate([left, right])
+            for a, b, shingles in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), batch["shingles"], strict=True):
+                other = unpacked(shingles)
+                if b is None:
+                    own = other
+                    continue
+                both = np.concatenate([own, other])
                 both.sort(kind="stable")
-                found.append((len(left), len(right), int((both[1:] == both[:-1]).sum())))
-            sizes = zip(*found, strict=True) if found else ((), (), ())
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], *(pa.array(c, pa.int64()) for c in sizes)], ["a", "b", "a_n", "b_n", "common"])
+                found.append((a, b, len(own), len(other), int((both[1:] == both[:-1]).sum())))
+            columns = zip(*found, strict=True) if found else ((),) * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b", "a_n", "b_n", "common"])
 
     pairs = stored(pairs)
+    parts = pairs.groupBy("a").agg(F.expr(f"count(*) div {PARTNERS_PER_TASK}").alias("last"))
+    heads = parts.select("a", F.explode(F.sequence(F.lit(0), F.col("last"))).alias("part"), F.lit(None).cast("long").alias("b"), F.col("a").alias("doc_id"))
+    others = pairs.join(parts, "a").select("a", F.pmod(F.xxhash64("b"), F.col("last") + 1).alias("part"), "b", F.col("b").alias("doc_id"))
+    wanted = heads.union(others)
     named = marked(docs, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")), "needed").filter("needed")
     sets = named.select("doc_id", "text").mapInArrow(load_sets, "doc_id long, shingles binary")
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long, a_n long, b_n long, common long")
+    rows = wanted.join(sets, "doc_id").select("a", "part", "b", "shingles").repartition("a", "part").sortWithinPartitions("a", "part", "b")
+    return rows.select("a", "b", "shingles").mapInArrow(run, "a long, b long, a_n long, b_n long, common long")
+
+
+def likely(pairs: DataFrame, described: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) without those whose sketches differ too much for a link."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = zip(*(batch[c] for c in ("x", "y")), (batch["a_n"].to_numpy() + batch["b_n"].to_numpy()).tolist(), strict=True)
+            near = [(100 + LINKED) * bits_apart(*(np.frombuffer(c.as_buffer(), np.uint64) for c in (x, y))) <= (100 - LINKED) * n for x, y, n in both]
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    left = described.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("a_n"), F.col("sketch").alias("x"))
+    right = described.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("b_n"), F.col("sketch").alias("y"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "a_n", "b_n", "x", "y").mapInArrow(run, "a long, b long")
 
 
 def linked(pairs: DataFrame) -> DataFrame:
@@ -312,7 +351,7 @@ def unsettled_pairs(lists: DataFrame, compared: DataFrame, roots: DataFrame, des
     rows = rows.select("key", "doc_id", "n", "place", F.coalesce("far", F.lit(-1)).alias("far"), F.coalesce("root", "doc_id").alias("root"))
     open_keys = rows.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("key")
 
-    def pairs(columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def pairs(columns: list[np.ndarray]) -> Iterator[np.ndarray]:
         name, n, place, far, root, bits = (c[np.argsort(columns[1], kind="stable")] for c in columns)
         # Sorted by size: no set links with one beyond 4/3 of its own.
         last = np.searchsorted(n * LINKED, n * 100, "right")
@@ -327,9 +366,24 @@ def unsettled_pairs(lists: DataFrame, compared: DataFrame, roots: DataFrame, des
             apart = np.bitwise_count(bits[i] ^ bits[j]).sum(axis=1, dtype=np.int64)
             near = (100 + LINKED) * apart <= (100 - LINKED) * (n[i] + n[j])
             a, b = name[i[near]], name[j[near]]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+            yield np.stack([np.minimum(a, b), np.maximum(a, b)])
+
+    def once(found: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        """Pairs meet in many lists, so a task drops what it has listed just before."""
+        held, size = [], 0
+        for pairs in found:
+            held.append(pairs)
+            size += pairs.shape[1]
+            if size >= 2 * PAIRS_PER_BATCH:
+                held = [np.unique(np.concatenate(held, axis=1), axis=1)]
+                size = held[0].shape[1]
+                if size >= PAIRS_PER_BATCH:
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, held[0])], ["a", "b"])
+                    held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_arrays([*map(pa.array, np.unique(np.concatenate(held, axis=1), axis=1))], ["a", "b"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         held = None
         for batch in batches:
             if not len(batch):
@@ -346,7 +400,7 @@ def unsettled_pairs(lists: DataFrame, compared: DataFrame, roots: DataFrame, des
 
     rows = rows.join(open_keys, "key").join(described.select("doc_id", "parity"), "doc_id")
     ordered = rows.select("key", "doc_id", "n", "place", "far", "root", "parity").repartition("key").sortWithinPartitions("key")
-    return ordered.mapInArrow(run, "a long, b long").distinct()
+    return ordered.mapInArrow(lambda batches: once(run(batches)), "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -362,15 +416,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(described))
     shingles = described.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = prefix_size(shingles) // ENTRIES_PER_BUCKET + 1
-    lists = stored(lists_with_leaders(prefixes(rows.filter("doc_id is not null"), frequent, buckets), buckets))
+    equal = described.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("a"))
+    equal = stored(described.select("set_id", "doc_id").join(equal, "set_id").filter("doc_id > a").select("a", F.col("doc_id").alias("b")))
+    distinct = join_few(rows.filter("doc_id is not null"), equal.select(F.col("b").alias("doc_id")), "left_anti")
+    lists = stored(lists_with_leaders(prefixes(distinct, frequent, buckets), buckets))
 
     first = lists.filter(may_link(F.col("n"), F.col("place"), F.col("leader_n"), F.col("leader_place")))
     compared = compare(first.select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct(), rows).checkpoint()
     links = linked(compared)
-    links = stored(links.union(linked(compare(second_leaders(lists, groups(links)), rows))))
-    rest = linked(compare(unsettled_pairs(lists, compared, groups(links), described), rows))
-    equal = described.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("a"))
-    equal = described.join(equal, "set_id").filter("doc_id > a").select("a", F.col("doc_id").alias("b"))
+    links = stored(links.union(linked(compare(likely(second_leaders(lists, groups(links)), described), rows))))
+    rest = linked(compare(likely(unsettled_pairs(lists, compared, groups(links), described), described), rows))
     roots = groups(links.union(rest).union(equal))
     placed = described.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return placed.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))

@@ -95,6 +95,25 @@ def test_near_duplicate_groups_match_brute_force(docs, texts, empty):
     assert similar.near_duplicates(empty).count() == 0
 
 
+def test_near_copies_that_all_differ_match_brute_force(spark):
+    rng = random.Random(8)
+    base = prose(rng, 200).split()
+    texts = {i: " ".join(w if rng.random() > 0.03 else f"new{rng.randrange(9)}" for w in base) for i in range(250)}
+    texts |= {i: texts[i % 250] for i in range(250, 300)}
+    sets = {i: {tuple(t.split()[at:at + 5]) for at in range(196)} for i, t in texts.items()}
+    root = {i: i for i in sets}
+    changed = True
+    while changed:
+        changed = False
+        for a in sets:
+            for b in sets:
+                if root[b] < root[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                    root[a], changed = root[b], True
+    assert len(set(root.values())) > 2
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in similar.near_duplicates(docs).collect()} == root
+
+
 def test_lists_settled_in_parts_connect_the_same_sets():
     rng = np.random.default_rng(3)
     keys, ids = rng.integers(0, 40, 300).astype(np.uint64), rng.permutation(300)
@@ -128,6 +147,8 @@ def test_parity_never_exceeds_what_two_sets_do_not_share():
         x, y = (np.unique(random.choice(pool, size)) for _ in range(2))
         apart = (int.from_bytes(similar.parity(x)) ^ int.from_bytes(similar.parity(y))).bit_count()
         assert apart <= len(np.setxor1d(x, y))
+        apart = similar.bits_apart(*(np.frombuffer(similar.sketch(c), np.uint64) for c in (x[:size // 3], y)))
+        assert apart <= len(np.setxor1d(x[:size // 3], y))
     assert similar.parity(x) == similar.parity(x[::-1])
 
 
