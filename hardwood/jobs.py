@@ -11,17 +11,20 @@ from __future__ import annotations
 
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hardwood import streaming
-from hardwood.plans import analyses, coaching, learning, players, playoffs, quality
+from hardwood.plans import analyses, careers, coaching, contribution, dashboards, leagues, learning, players, playoffs, quality
 from hardwood.plans.landing import Landing
-from hardwood.schemas import LINEITEM
+from hardwood.schemas import LINEITEM, PLAYER_SEASONS
 from hardwood.session import reliable_checkpoint, shared_folder
 from hardwood.sources import ReceivedRows, TableStore, scan_source
 from hardwood.sources.crosswalks import CROSSWALKS, validate_crosswalks
+from hardwood.sources.exports import load_exports, profile_columns
 
 # Stored table of each mart build.
 MART_TABLES = {
@@ -195,6 +198,51 @@ def run_data_tests(spark: SparkSession, location: str, warehouse: str | None = N
     return quality.quality_report(models)
 
 
+def league_store(spark: SparkSession, location: str, league: str, warehouse: str | None = None) -> TableStore:
+    """Where the marts of one league are stored, apart from those of all others."""
+    return TableStore(spark, f"{warehouse_for(spark, location, warehouse).root}/leagues/{quote(league, safe='')}")
+
+
+def build_league(spark: SparkSession, location: str, league: str, warehouse: str | None = None) -> DataFrame:
+    """Build and store the four marts of one league; other leagues' marts stay as they are."""
+    received = landing_with_received(spark, location, warehouse_for(spark, location, warehouse))
+    store = league_store(spark, location, league, warehouse)
+    p = received.replacing(store_crosswalks(received, store)).for_league(league)
+    return leagues.league_totals(league, *_build_marts(p, store).values())
+
+
+def build_marts_by_league(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
+    """Build and store the marts of every league with a team season; one row of totals per league."""
+    received = landing_with_received(spark, location, warehouse_for(spark, location, warehouse))
+    # A handful of leagues, each of them a full build.
+    codes = [r[0] for r in received.raw("team_results").select("lgID").where("lgID is not null").distinct().orderBy("lgID").toLocalIterator()]
+    totals = [build_league(spark, location, code, warehouse) for code in codes]
+    return reduce(DataFrame.unionByName, totals, spark.createDataFrame([], leagues.TOTALS_SCHEMA))
+
+
+def stored_marts(spark: SparkSession, location: str, warehouse: str | None = None) -> dict[str, DataFrame]:
+    """The four stored marts by table name, built first only if one is missing."""
+    store = warehouse_for(spark, location, warehouse)
+    if not all(map(store.exists, MART_TABLES.values())):
+        _build_marts(landing_to_build(spark, location, store), store)
+    return {name: store.read(name) for name in MART_TABLES.values()}
+
+
+def dashboard_extract(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
+    """Every figure of the four dashboards, worked out from the stored marts and stored for them to read."""
+    extract = dashboards.dashboard_extract(stored_marts(spark, location, warehouse))
+    return warehouse_for(spark, location, warehouse).write(extract, "dashboard_extract")
+
+
+def load_csv_sources(spark: SparkSession, location: str, warehouse: str | None = None, database: str = "landing") -> DataFrame:
+    """Load the CSV exports at ``location`` into named tables of ``database``; one row per table and column.
+
+    Other jobs read them from the location ``catalog:<database>``.
+    """
+    store = TableStore(spark, f"{warehouse_for(spark, location, warehouse).root}/loaded")
+    return profile_columns(load_exports(spark, location, store, database))
+
+
 # ---- summaries -----------------------------------------------------------------------------
 
 
@@ -280,9 +328,31 @@ def approx_distinct_colleges_by_decade(spark: SparkSession, location: str) -> Da
     return analyses.approx_distinct_colleges_by_decade(Landing(spark, location).scoped_drafts)
 
 
+def draft_steals_and_busts(spark: SparkSession, location: str, n: int = 25) -> DataFrame:
+    """The drafted players furthest above and below the average career of their pick."""
+    return careers.draft_steals_and_busts(reliable_checkpoint(draft_pick_scores(spark, location)), n)
+
+
+def draft_class_strength_per_season(spark: SparkSession, location: str) -> DataFrame:
+    """Draft classes ranked by career score per season played, fair to classes still playing."""
+    p = Landing(spark, location)
+    scores = analyses.draft_pick_scores(p.stg_drafts, p.player_accolades(), hof_bonus=0).withColumnRenamed("score", "career_score")
+    return careers.draft_class_strength_per_season(scores, _player_seasons(spark, location), p.league)
+
+
 # ---- player analyses -----------------------------------------------------------------------
 
 
+def _player_seasons(spark: SparkSession, location: str) -> DataFrame:
+    return scan_source(spark, location, "player_seasons", schema=PLAYER_SEASONS)
+
+
+def hof_playoff_performance(spark: SparkSession, location: str) -> DataFrame:
+    """Regular-season and playoff production of every player, with Hall of Fame members marked."""
+    p = Landing(spark, location)
+    return careers.hof_playoff_performance(_player_seasons(spark, location), p.stg_hof, p.league)
+
+
 def hof_profile_comparison(spark: SparkSession, location: str) -> DataFrame:
     return analyses.hof_profile_comparison(Landing(spark, location).player_accolades())
 
@@ -316,6 +386,14 @@ def coach_change_effect(spark: SparkSession, location: str) -> DataFrame:
     return analyses.coach_change_effect(p.stg_coach_info, p.stg_reg_season)
 
 
+def coach_contribution(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
+    """Win rates fitted by team and coach; the shares of variance explained are stored as ``coach_variance_shares``."""
+    p = Landing(spark, location)
+    fitted = reliable_checkpoint(contribution.coach_contribution(contribution.coached_seasons(p.stg_coach_info, p.stg_reg_season)))
+    warehouse_for(spark, location, warehouse).write(contribution.explained_variance(fitted), "coach_variance_shares")
+    return fitted
+
+
 def coaching_handovers(spark: SparkSession, location: str) -> DataFrame:
     p = Landing(spark, location)
     return analyses.coaching_handovers(p.stg_coach_info, p.stg_reg_season)
@@ -391,6 +469,12 @@ def dq_allstar_orphans(spark: SparkSession, location: str) -> DataFrame:
     return quality.dq_allstar_orphans(p.allstars_with_raw_ids, p.stg_bios)
 
 
+def suggest_id_corrections(spark: SparkSession, location: str) -> DataFrame:
+    """Crosswalk entries to consider for all-star ids that match nobody."""
+    p = Landing(spark, location)
+    return quality.suggest_id_corrections(p.scoped_allstars, p.raw("bios"), p.stg_bios, p.raw("allstar_id_corrections"))
+
+
 def dq_award_orphans(spark: SparkSession, location: str) -> DataFrame:
     p = Landing(spark, location)
     return quality.dq_award_orphans(p.stg_player_awards, p.stg_bios)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hardwood.functions import DRAFT_SCORE_WEIGHTS, cents_to_dollars, decade_bucket, draft_pick_score, weighted_sum
+from hardwood.functions import DRAFT_SCORE_WEIGHTS, HOF_BONUS, cents_to_dollars, decade_bucket, draft_pick_score, weighted_sum
 from hardwood.operators import top_n
 from hardwood.plans.players import notable_players
 from hardwood.plans.staging import staging_ctes
@@ -87,12 +87,12 @@ _ACCOLADE_COUNTS = ["total_awards", "mvp_awards", "finals_mvp_awards", "all_nba_
                     "all_star_appearances", "all_rookie_selections", "sixth_man_awards"]
 
 
-def draft_pick_scores(drafts: DataFrame, accolades: DataFrame) -> DataFrame:
+def draft_pick_scores(drafts: DataFrame, accolades: DataFrame, hof_bonus: int = HOF_BONUS) -> DataFrame:
     """Career score of every kept draft pick with a player id; no accolades scores 0."""
     per_player = accolades.select("player_id", *_ACCOLADE_COUNTS, "inducted_to_hof").distinct()
     rows = drafts.where(F.col("player_id").isNotNull()).select("player_id", "draft_year", "draft_overall_pick")
     scored = rows.join(per_player, "player_id", "left")
-    return scored.select("player_id", "draft_year", "draft_overall_pick", draft_pick_score().alias("score"))
+    return scored.select("player_id", "draft_year", "draft_overall_pick", draft_pick_score(hof_bonus=hof_bonus).alias("score"))
 
 
 def draft_value_by_college(draft_mart: DataFrame) -> DataFrame:

@@ -47,6 +47,10 @@ class Landing:
         """This landing with some raw sources replaced by ``frames``."""
         return Landing(self.spark, self.location, self.league, self.fmt, self.publish_views, self._raw | frames)
 
+    def for_league(self, league: str) -> "Landing":
+        """The same sources, staged for another league and without session views."""
+        return Landing(self.spark, self.location, league, self.fmt, publish_views=False, frames=self._raw)
+
     def _view(self, df: DataFrame, name: str) -> DataFrame:
         return materialize_view(df, name) if self.publish_views else df
 

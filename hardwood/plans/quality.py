@@ -216,6 +216,28 @@ group by player_id
 """
 
 
+def suggest_id_corrections(allstars: DataFrame, people: DataFrame, bios: DataFrame, known: DataFrame) -> DataFrame:
+    """Crosswalk entries to consider: people who bear the name of an all-star id that nobody has.
+
+    ``allstars`` are all-star rows with ids as found, ``people`` the raw register
+    (an entry without a name still makes its id known), ``bios`` the staged one
+    and ``known`` the crosswalk in use. Names are compared without outer blanks
+    and in lower case. An id without candidates keeps one row.
+    """
+    plain = lambda c: F.lower(F.trim(F.col(c)))
+    missing = allstars.join(people.select(F.col("bioID").alias("player_id")), "player_id", "left_anti")
+    missing = missing.select(F.col("player_id").alias("source_id"), plain("first_name").alias("first"), plain("last_name").alias("last")).distinct()
+    names = bios.select(F.col("bio_id").alias("candidate_id"), plain("last_name").alias("last"), F.explode(F.array(plain("first_name"), plain("preferred_name"))).alias("first"))
+    found = missing.join(names, ["last", "first"]).select("source_id", "candidate_id").distinct()
+    counts = found.groupBy("source_id").agg(F.count(F.lit(1)).alias("candidates"))
+    targets = known.select(F.col("old_id").alias("source_id"), F.col("new_id").alias("current_target")).distinct()
+    rows = missing.select("source_id").distinct().join(found, "source_id", "left").join(counts, "source_id", "left").join(targets, "source_id", "left")
+    return rows.select(
+        "source_id", "candidate_id", F.coalesce("candidates", F.lit(0)).alias("candidates"),
+        F.levenshtein("source_id", "candidate_id").cast("bigint").alias("id_distance"), "current_target",
+    )
+
+
 def dq_award_orphans(awards: DataFrame, bios: DataFrame) -> DataFrame:
     """Award player ids that match no person, with rows and distinct award texts."""
     orphans = check_relationships(awards, "player_id", bios, "bio_id")

@@ -97,6 +97,12 @@ SOURCES: dict[str, T.StructType] = {
     "player_id_composite_corrections": PLAYER_ID_COMPOSITE_CORRECTIONS,
 }
 
+# Season statistics per player and team stint, read by the career analyses.
+PLAYER_SEASONS = _struct(
+    "playerID string, year bigint, stint bigint, tmID string, lgID string, GP bigint, points bigint, "
+    "rebounds bigint, PostGP bigint, PostPoints bigint, PostRebounds bigint"
+)
+
 # Line items of the order tables, used for money formatting.
 LINEITEM = _struct(
     "l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_quantity double, "

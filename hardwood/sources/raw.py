@@ -13,6 +13,9 @@ from pyspark.sql import types as T
 
 from hardwood.schemas import SOURCES
 
+#: A location of this form names a catalog database instead of a folder.
+CATALOG = "catalog:"
+
 
 def scan_source(
     spark: SparkSession,
@@ -25,8 +28,11 @@ def scan_source(
 
     ``fmt`` is ``parquet`` (``<location>/<name>.parquet``), ``csv``
     (``<location>/<name>.csv`` with a header row) or ``table`` (a catalog
-    table called ``name``; ``location`` is then a database or ``None``).
+    table called ``name``; ``location`` is then a database or ``None``). A
+    location ``catalog:<database>`` always means tables, so any job can read them.
     """
+    if location and location.startswith(CATALOG):
+        location, fmt = location.removeprefix(CATALOG), "table"
     schema = schema or SOURCES[name]
     if fmt == "table":
         table = f"{location}.{name}" if location else name
