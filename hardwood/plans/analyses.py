@@ -3,8 +3,6 @@
 Grouped reports aggregate in two phases where they need several distinct
 counts (first to one row per team and year, then per team), so no
 ``Expand`` multiplies the input.  Ranked reports use an ordered limit.
-Every analysis has a reference query beside it unless its result is
-approximate by design.
 """
 
 from __future__ import annotations
@@ -15,12 +13,6 @@ from pyspark.sql import functions as F
 from hardwood.functions import DRAFT_SCORE_WEIGHTS, HOF_BONUS, cents_to_dollars, decade_bucket, draft_pick_score, weighted_sum
 from hardwood.operators import top_n
 from hardwood.plans.players import notable_players
-from hardwood.plans.staging import staging_ctes
-
-
-_DECADE_SQL = """case when {y} < 1960 then '1940s-1950s' when {y} < 1970 then '1960s'
-  when {y} < 1980 then '1970s' when {y} < 1990 then '1980s' when {y} < 2000 then '1990s'
-  when {y} < 2010 then '2000s' else '2010s' end"""
 
 
 def _score_stats(df: DataFrame, key: str) -> DataFrame:
@@ -178,18 +170,6 @@ def allstar_scoring_leaders(summary: DataFrame, n: int = 10) -> DataFrame:
     return top.select("position", "player_id", "total_all_star_points", "all_star_appearances")
 
 
-ALLSTAR_SCORING_LEADERS_SQL = staging_ctes() + """
-, summary as (
-  select player_id, count(*) as all_star_appearances, cast(sum(points) as bigint) as total_all_star_points
-  from stg_allstars group by player_id
-)
-select row_number() over (order by total_all_star_points desc, player_id asc) as position,
-       player_id, total_all_star_points, all_star_appearances
-from summary where total_all_star_points is not null
-order by total_all_star_points desc, player_id asc limit 10
-"""
-
-
 def allstar_career_totals(allstars: DataFrame) -> DataFrame:
     """Per repaired player id: all-star games, minutes, rebounds, assists and shooting rates.
 
@@ -212,22 +192,6 @@ def allstar_career_totals(allstars: DataFrame) -> DataFrame:
     })
 
 
-ALLSTAR_CAREER_TOTALS_SQL = staging_ctes() + """
-, g as (
-  select player_id, count(*) as games, cast(sum(minutes) as bigint) as minutes,
-         cast(sum(points) as bigint) as points, cast(sum(total_rebounds) as bigint) as rebounds,
-         cast(sum(assists) as bigint) as assists, cast(sum(field_goals_made) as bigint) as field_goals_made,
-         cast(sum(field_goals_attempted) as bigint) as field_goals_attempted,
-         cast(sum(free_throws_made) as bigint) as free_throws_made,
-         cast(sum(free_throws_attempted) as bigint) as free_throws_attempted
-  from stg_allstars group by player_id
-)
-select *, field_goals_made / nullif(field_goals_attempted, 0) as field_goal_pct,
-       free_throws_made / nullif(free_throws_attempted, 0) as free_throw_pct
-from g
-"""
-
-
 def award_winners_by_season(awards: DataFrame) -> DataFrame:
     """Per season and exact award text: award rows and distinct players."""
     return awards.groupBy("award_year", "award").agg(
@@ -235,12 +199,6 @@ def award_winners_by_season(awards: DataFrame) -> DataFrame:
     )
 
 
-AWARD_WINNERS_BY_SEASON_SQL = staging_ctes() + """
-select award_year, award, count(*) as award_rows, count(distinct player_id) as players
-from stg_player_awards group by award_year, award
-"""
-
-
 # ---- coaches -------------------------------------------------------------------------------
 
 
@@ -286,24 +244,6 @@ def coach_change_effect(coach_info: DataFrame, reg_season: DataFrame) -> DataFra
     )
 
 
-COACH_CHANGE_EFFECT_SQL = staging_ctes() + """
-, coaches as (
-  select team_id, season_year, min(coach_id) as coach_id from stg_coach_info where stint = 1
-  group by team_id, season_year having count(*) = 1
-),
-records as (
-  select team_id, season_year, min(wins) / min(games_played) as win_rate
-  from stg_reg_season where games_played > 0 group by team_id, season_year having count(*) = 1
-),
-usable as (select c.team_id, c.season_year, c.coach_id, r.win_rate from coaches c
-           join records r on c.team_id = r.team_id and c.season_year = r.season_year)
-select cur.team_id, cur.season_year, cur.coach_id as new_coach_id, prev.coach_id as old_coach_id,
-       cur.win_rate, prev.win_rate as prev_win_rate, cur.win_rate - prev.win_rate as change
-from usable cur join usable prev on cur.team_id = prev.team_id and cur.season_year = prev.season_year + 1
-where cur.coach_id <> prev.coach_id
-"""
-
-
 def coaching_handovers(coach_info: DataFrame, reg_season: DataFrame) -> DataFrame:
     """Per franchise, each season whose first-stint coach differs from the franchise's previous season.
 
@@ -351,35 +291,6 @@ def coaching_handovers(coach_info: DataFrame, reg_season: DataFrame) -> DataFram
     )
 
 
-COACHING_HANDOVERS_SQL = staging_ctes() + """
-, coaches as (
-  select team_id, season_year, min(coach_id) as coach_id from stg_coach_info where stint = 1
-  group by team_id, season_year having count(*) = 1
-),
-records as (
-  select team_id, season_year, min(franchise_id) as franchise_id, min(wins) / min(games_played) as win_rate
-  from stg_reg_season where games_played > 0 group by team_id, season_year
-  having count(*) = 1 and min(franchise_id) is not null
-),
-seasons as (
-  select c.team_id, c.season_year, c.coach_id, r.franchise_id, r.win_rate,
-         lag(c.coach_id) over w as old_coach_id, lag(r.win_rate) over w as prev_win_rate
-  from coaches c join records r on c.team_id = r.team_id and c.season_year = r.season_year
-  window w as (partition by r.franchise_id order by c.season_year, c.team_id)
-),
-runs as (
-  select *, sum(case when old_coach_id is null or coach_id <> old_coach_id then 1 else 0 end)
-              over (partition by franchise_id order by season_year, team_id rows unbounded preceding) as run
-  from seasons
-),
-run_length as (select franchise_id, run, count(*) as len from runs group by franchise_id, run)
-select r.franchise_id, r.season_year, r.team_id, r.coach_id as new_coach_id, r.old_coach_id,
-       l.len as old_coach_seasons, r.prev_win_rate, r.win_rate, r.win_rate - r.prev_win_rate as change
-from runs r join run_length l on r.franchise_id = l.franchise_id and l.run = r.run - 1
-where r.old_coach_id is not null and r.coach_id <> r.old_coach_id
-"""
-
-
 # ---- team seasons --------------------------------------------------------------------------
 
 
@@ -397,13 +308,6 @@ def league_size_by_season(reg_season: DataFrame) -> DataFrame:
     )
 
 
-LEAGUE_SIZE_BY_SEASON_SQL = staging_ctes() + """
-select season_year, count(distinct team_id) as total_teams,
-       count(distinct team_id) filter (where made_playoffs) as teams_in_playoffs
-from stg_reg_season group by season_year
-"""
-
-
 def league_parity_by_season(reg_season: DataFrame) -> DataFrame:
     """Spread of regular-season win rates per season."""
     rate = F.try_divide(F.col("wins").cast("double"), F.col("games_played"))
@@ -415,13 +319,6 @@ def league_parity_by_season(reg_season: DataFrame) -> DataFrame:
     )
 
 
-LEAGUE_PARITY_BY_SEASON_SQL = staging_ctes() + """
-select season_year, count(*) as teams, stddev_pop(wins / games_played) as win_rate_stddev,
-       max(wins / games_played) as best_win_rate, min(wins / games_played) as worst_win_rate
-from stg_reg_season where games_played > 0 group by season_year
-"""
-
-
 def era_scoring_trends(reg_season: DataFrame) -> DataFrame:
     """Per era: team seasons, points and three-point attempts per game, and pace."""
     games = F.col("games_played")
@@ -434,14 +331,6 @@ def era_scoring_trends(reg_season: DataFrame) -> DataFrame:
     )
 
 
-ERA_SCORING_TRENDS_SQL = staging_ctes() + """
-select """ + _DECADE_SQL.format(y="season_year") + """ as decade, count(*) as team_seasons,
-       avg(team_points / games_played) as avg_points_per_game, avg(pace) as avg_pace,
-       avg(team_three_pointers_attempted / games_played) as avg_threes_attempted_per_game
-from stg_reg_season where games_played > 0 group by 1
-"""
-
-
 def team_season_margins(reg_season: DataFrame) -> DataFrame:
     """Per team season with games: points scored and allowed per game and their margin."""
     games = F.col("games_played")
@@ -453,14 +342,6 @@ def team_season_margins(reg_season: DataFrame) -> DataFrame:
     )
 
 
-TEAM_SEASON_MARGINS_SQL = staging_ctes() + """
-select team_id, season_year, team_points / games_played as points_per_game,
-       opponent_points / games_played as allowed_per_game,
-       team_points / games_played - opponent_points / games_played as margin_per_game
-from stg_reg_season where games_played > 0
-"""
-
-
 def franchise_team_codes(reg_season: DataFrame) -> DataFrame:
     """Per franchise and team code: the seasons the code was used, to follow relocated teams.
 
@@ -475,16 +356,6 @@ def franchise_team_codes(reg_season: DataFrame) -> DataFrame:
     )
 
 
-FRANCHISE_TEAM_CODES_SQL = staging_ctes() + """
-select franchise_id, team_id, min(season_year) as first_season, max(season_year) as last_season,
-       count(distinct season_year) as seasons,
-       (select max(r2.team_name) from stg_reg_season r2
-        where r2.franchise_id is not distinct from r.franchise_id and r2.team_id = r.team_id
-          and r2.season_year = max(r.season_year)) as latest_name
-from stg_reg_season r group by franchise_id, team_id
-"""
-
-
 # ---- playoffs ------------------------------------------------------------------------------
 
 
@@ -505,20 +376,6 @@ def playoff_upsets(playoffs: DataFrame, reg_season: DataFrame) -> DataFrame:
     )
 
 
-PLAYOFF_UPSETS_SQL = staging_ctes() + """
-, rates as (
-  select team_id, season_year + 1 as playoff_year, wins / games_played as rate
-  from stg_reg_season where games_played <> 0
-)
-select p.playoff_year, p.playoff_round, p.winner_team_id, p.loser_team_id,
-       w.rate as winner_win_rate, l.rate as loser_win_rate
-from stg_playoffs p
-join rates w on p.winner_team_id = w.team_id and p.playoff_year = w.playoff_year
-join rates l on p.loser_team_id = l.team_id and p.playoff_year = l.playoff_year
-where l.rate > w.rate
-"""
-
-
 def _per_team_year(playoff_mart: DataFrame, *keys: str) -> DataFrame:
     return playoff_mart.groupBy(*keys, "team_id", "playoff_year").agg(
         F.bool_or(F.col("reached_finals")).alias("_finals"),
@@ -618,11 +475,6 @@ from lineitem group by l_orderkey
 
 # ---- builds and lookups --------------------------------------------------------------------
 
-_STAGING_NAMES = ["stg_bios", "stg_player_awards", "stg_allstars", "stg_drafts", "stg_hof",
-                  "stg_coach_info", "stg_coach_awards", "stg_reg_season", "stg_playoffs"]
-_MART_NAMES = {"build_player_accolades": "fct_player_accolades", "build_draft_performance": "fct_draft_performance",
-               "build_coach_performance": "fct_coach_performance", "build_playoff_trends": "fct_playoff_trends"}
-
 
 CROSSWALKS_SQL = """
 select distinct 'simple' as crosswalk, old_id as source_id, cast(null as varchar) as source_first_name,

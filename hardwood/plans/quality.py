@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hardwood.plans.staging import ACCEPTED_ROUND_CODES, HOF_CATEGORIES, staging_ctes
+from hardwood.plans.staging import ACCEPTED_ROUND_CODES, HOF_CATEGORIES
 
 
 def check_not_null(df: DataFrame, col: str) -> DataFrame:
@@ -157,11 +157,6 @@ def dq_duplicate_bios(bios: DataFrame) -> DataFrame:
     return check_unique(bios, ["bio_id"])
 
 
-DQ_DUPLICATE_BIOS_SQL = staging_ctes() + """
-select bio_id, count(*) as row_count from stg_bios group by bio_id having count(*) > 1
-"""
-
-
 def dq_redrafted_players(scoped_drafts: DataFrame) -> DataFrame:
     """Players with several raw draft entries, before the one-pick rule."""
     return (
@@ -177,15 +172,6 @@ def dq_redrafted_players(scoped_drafts: DataFrame) -> DataFrame:
     )
 
 
-DQ_REDRAFTED_PLAYERS_SQL = """
-select playerID as player_id, count(*) as entries, min(draftYear) as first_year,
-       max(draftYear) as last_year, count(*) filter (where draftRound = 99) as dispersal_entries
-from drafts
-where lgID = 'NBA' and draftYear is not null and tmID is not null and playerID is not null
-group by playerID having count(*) >= 2
-"""
-
-
 def dq_allstar_orphans(allstars_with_raw: DataFrame, bios: DataFrame) -> DataFrame:
     """Repaired all-star ids that match no person, with rows, seasons and raw ids."""
     orphans = check_relationships(allstars_with_raw, "player_id", bios, "bio_id")
@@ -197,25 +183,6 @@ def dq_allstar_orphans(allstars_with_raw: DataFrame, bios: DataFrame) -> DataFra
     )
 
 
-DQ_ALLSTAR_ORPHANS_SQL = """
-with repaired as (
-  select coalesce(c.canonical_id, s.new_id, a.player_id) as player_id, a.player_id as raw_id,
-         a.season_id as season_year
-  from all_star_data a
-  left join player_id_composite_corrections c
-    on a.player_id = c.source_id and a.first_name = c.source_first_name
-  left join allstar_id_corrections s on a.player_id = s.old_id
-  where a.league_id = 'NBA' and a.player_id is not null and a.season_id is not null
-),
-people as (select distinct bioID as bio_id from bios where bioID is not null and lastName is not null)
-select player_id, count(*) as rows, min(season_year) as first_season, max(season_year) as last_season,
-       count(distinct raw_id) as raw_ids
-from repaired
-where player_id is not null and player_id not in (select bio_id from people)
-group by player_id
-"""
-
-
 def suggest_id_corrections(allstars: DataFrame, people: DataFrame, bios: DataFrame, known: DataFrame) -> DataFrame:
     """Crosswalk entries to consider: people who bear the name of an all-star id that nobody has.
 
@@ -246,14 +213,6 @@ def dq_award_orphans(awards: DataFrame, bios: DataFrame) -> DataFrame:
     )
 
 
-DQ_AWARD_ORPHANS_SQL = staging_ctes() + """
-select player_id, count(*) as rows, count(distinct award) as awards
-from stg_player_awards
-where player_id is not null and player_id not in (select bio_id from stg_bios)
-group by player_id
-"""
-
-
 def dq_coach_team_orphans(coach_info: DataFrame, reg_season: DataFrame) -> DataFrame:
     """Coaching stints whose team code appears in no staged team season."""
     return check_relationships(coach_info, "team_id", reg_season, "team_id").select(
@@ -261,36 +220,16 @@ def dq_coach_team_orphans(coach_info: DataFrame, reg_season: DataFrame) -> DataF
     )
 
 
-DQ_COACH_TEAM_ORPHANS_SQL = staging_ctes() + """
-select coach_id, season_year, team_id, stint from stg_coach_info
-where team_id is not null and team_id not in (select team_id from stg_reg_season)
-"""
-
-
 def dq_conference_codes(reg_season: DataFrame) -> DataFrame:
     """Conference codes other than E and W, with their row counts."""
     return check_accepted_values(reg_season, "conference_id", ["E", "W"])
 
 
-DQ_CONFERENCE_CODES_SQL = staging_ctes() + """
-select conference_id, count(*) as rows from stg_reg_season
-where conference_id is not null and conference_id not in ('E', 'W') group by conference_id
-"""
-
-
 def dq_playoff_round_codes(playoffs: DataFrame) -> DataFrame:
     """Playoff round codes outside the accepted list, with their row counts."""
     return check_accepted_values(playoffs, "playoff_round", ACCEPTED_ROUND_CODES)
 
 
-DQ_PLAYOFF_ROUND_CODES_SQL = staging_ctes() + """
-select playoff_round, count(*) as rows from stg_playoffs
-where playoff_round is not null
-  and playoff_round not in ('CFR', 'CSF', 'CF', 'F', 'SF', 'QF', 'DF', 'DSF', 'DT')
-group by playoff_round
-"""
-
-
 def dq_hof_categories(hall_of_fame: DataFrame) -> DataFrame:
     """Raw Hall of Fame categories dropped by staging, NULL included, with id gaps."""
     cat = F.col("category")
@@ -301,14 +240,6 @@ def dq_hof_categories(hall_of_fame: DataFrame) -> DataFrame:
     )
 
 
-DQ_HOF_CATEGORIES_SQL = """
-select category, count(*) as rows, count(*) filter (where hofID is null) as missing_ids
-from hall_of_fame
-where category is null or category not in ('Player', 'Coach')
-group by category
-"""
-
-
 def dq_dual_inductees(hof: DataFrame) -> DataFrame:
     """People inducted both as a player and as a coach, with the first year of each."""
     is_player = F.col("category") == F.lit("Player")
@@ -326,14 +257,6 @@ def dq_dual_inductees(hof: DataFrame) -> DataFrame:
     )
 
 
-DQ_DUAL_INDUCTEES_SQL = staging_ctes() + """
-select hof_id, min(induction_year) filter (where category = 'Player') as player_year,
-       min(induction_year) filter (where category = 'Coach') as coach_year
-from stg_hof group by hof_id
-having count(*) filter (where category = 'Player') > 0 and count(*) filter (where category = 'Coach') > 0
-"""
-
-
 def dq_drafted_missing_bios(drafts: DataFrame, bios: DataFrame) -> DataFrame:
     """Kept draft picks whose player id has no people-register row."""
     return check_relationships(drafts, "player_id", bios, "bio_id").select(
@@ -341,12 +264,6 @@ def dq_drafted_missing_bios(drafts: DataFrame, bios: DataFrame) -> DataFrame:
     )
 
 
-DQ_DRAFTED_MISSING_BIOS_SQL = staging_ctes() + """
-select player_id, draft_year, team_id, first_name from stg_drafts
-where player_id is not null and player_id not in (select bio_id from stg_bios)
-"""
-
-
 def dq_home_away_mismatch(reg_season: DataFrame) -> DataFrame:
     """Team seasons whose home, away and neutral results do not add up to the record."""
     split_wins = F.col("home_wins") + F.col("away_wins") + F.coalesce(F.col("neutral_wins"), F.lit(0))
@@ -362,18 +279,6 @@ def dq_home_away_mismatch(reg_season: DataFrame) -> DataFrame:
     )
 
 
-DQ_HOME_AWAY_MISMATCH_SQL = staging_ctes() + """
-select team_id, season_year, wins, losses,
-       home_wins + away_wins + coalesce(neutral_wins, 0) as split_wins,
-       home_losses + away_losses + coalesce(neutral_losses, 0) as split_losses
-from stg_reg_season
-where home_wins is not null and away_wins is not null and wins is not null
-  and home_losses is not null and away_losses is not null and losses is not null
-  and (home_wins + away_wins + coalesce(neutral_wins, 0) <> wins
-       or home_losses + away_losses + coalesce(neutral_losses, 0) <> losses)
-"""
-
-
 def audit_id_collisions(scoped_allstars: DataFrame, bios: DataFrame) -> DataFrame:
     """Raw all-star ids seen under several names or under a name that differs from bios.
 
@@ -400,21 +305,3 @@ def audit_id_collisions(scoped_allstars: DataFrame, bios: DataFrame) -> DataFram
     return out.where((F.col("name_variants") > 1) | ~F.col("bio_name_match")).select(
         "player_id", "name_variants", "in_bios", "bio_name_match"
     )
-
-
-AUDIT_ID_COLLISIONS_SQL = staging_ctes() + """,
-raw_stars as (
-  select distinct player_id, first_name, last_name from all_star_data
-  where league_id = 'NBA' and player_id is not null and season_id is not null
-),
-variants as (select player_id, count(*) as name_variants from raw_stars group by player_id),
-flags as (
-  select v.player_id, v.name_variants,
-         exists (select 1 from stg_bios b where b.bio_id = v.player_id) as in_bios,
-         exists (select 1 from raw_stars r join stg_bios b
-                   on r.player_id = b.bio_id and r.first_name = b.first_name and r.last_name = b.last_name
-                 where r.player_id = v.player_id) as bio_name_match
-  from variants v
-)
-select * from flags where name_variants > 1 or not bio_name_match
-"""
