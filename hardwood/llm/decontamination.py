@@ -9,6 +9,7 @@ laid side by side at that offset and the agreeing stretch is measured.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from hardwood.llm.licences import LETTERS
-from hardwood.llm.words import as_batch, documents, hash_words, id_and_text, powers, texts_of
+from hardwood.llm.words import as_batch, documents, hash_runs, hash_words, id_and_text, powers, texts_of
 
 #: Which words of a window a seed looks at. Wherever the replaced words stand, one of
 #: these fits in every stretch that agrees in MIN_SHARE of its words and MIN_SAME of them.
@@ -38,6 +39,8 @@ class Index(NamedTuple):
     seeds: np.ndarray
     places: np.ndarray
     seen: np.ndarray
+    #: Items too short for any mask: for each length, the hashes of whole items with their numbers.
+    short: dict[int, dict[int, list[int]]]
 
 
 def seeds(hashes: np.ndarray) -> Iterator[np.ndarray]:
@@ -64,7 +67,11 @@ def build_index(items: list[tuple[int, str | None]]) -> Index:
     order = np.argsort(key, kind="stable")
     seen = np.zeros(1 << FILTER_BITS, bool)
     seen[(key >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] = True
-    return Index(np.array([i for i, _ in items], np.int64), offsets, np.concatenate(words), key[order], place[order], seen)
+    short: dict[int, dict[int, list[int]]] = {}
+    for number, own in enumerate(words):
+        if 0 < len(own) < min(map(len, MASKS)):
+            short.setdefault(len(own), {}).setdefault(int(hash_runs(own, len(own))[0]), []).append(number)
+    return Index(np.array([i for i, _ in items], np.int64), offsets, np.concatenate(words), key[order], place[order], seen, short)
 
 
 def blocks(benchmark: DataFrame) -> Iterator[Index]:
@@ -90,37 +97,70 @@ def best_stretch(same: np.ndarray) -> tuple[int, int, int]:
     return start, end - start, int(same[start:end].sum())
 
 
-def leaks(text: bytes | None, index: Index) -> list[tuple[int, int, int, int]]:
-    """Item, first word, length and agreeing words for each benchmark item found in a text."""
+def hits(hashes: np.ndarray, index: Index) -> list[tuple[int, int, np.ndarray]]:
+    """Where a seed of an item stands in a text: item, place in the item and places in the text.
+
+    Places of a seed that repeats are listed once, not once for each place of the item.
+    """
+    found = []
+    for keys in seeds(hashes):
+        at = np.flatnonzero(index.seen[(keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
+        if not len(at):
+            continue
+        at = at[np.argsort(keys[at], kind="stable")]
+        starts = np.flatnonzero(np.concatenate([[True], keys[at][1:] != keys[at][:-1]]))
+        low, high = (np.searchsorted(index.seeds, keys[at[starts]], side).tolist() for side in ("left", "right"))
+        for begin, end, first, last in zip(starts.tolist(), [*starts[1:].tolist(), len(at)], low, high, strict=True):
+            for place in index.places[first:last].tolist():
+                number = int(np.searchsorted(index.offsets, place, "right")) - 1
+                found.append((number, place - int(index.offsets[number]), at[begin:end]))
+    return sorted(found, key=lambda hit: hit[0])
+
+
+def shifts(own: list[tuple[int, int, np.ndarray]], size: int, hashes: np.ndarray) -> list[int]:
+    """How far into the text an item of ``size`` words may begin, in order; one for each different stretch of text."""
+    marks = np.zeros(len(hashes) + size, bool)
+    for _, place, at in own:
+        marks[at + (size - place)] = True
+    found = np.flatnonzero(marks) - size
+    inside = (found >= 0) & (found <= len(hashes) - size)
+    if inside.sum() > size:
+        _, first = np.unique(hash_runs(hashes, size)[found[inside]], return_index=True)
+        found = np.sort(np.concatenate([found[~inside], found[inside][first]]))
+    return found.tolist()
+
+
+def leaks(text: bytes | None, index: Index) -> Iterator[tuple[int, int, int, int]]:
+    """Item, first word, length and agreeing words for each benchmark item found in a text.
+
+    An item stands where it agrees most, and at the first of equal places.
+    """
     hashes = hash_words(text, LETTERS).hashes
-    pairs = []
-    for found in seeds(hashes):
-        at = np.flatnonzero(index.seen[(found >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
-        if len(at):
-            low, high = (np.searchsorted(index.seeds, found[at], side) for side in ("left", "right"))
-            counts = high - low
-            entries = np.repeat(high - np.cumsum(counts), counts) + np.arange(counts.sum())
-            pairs.append(np.stack([index.places[entries], np.repeat(at, counts)]))
-    if not pairs or not sum(p.shape[1] for p in pairs):
-        return []
-    place, at = np.concatenate(pairs, axis=1)
-    item = np.searchsorted(index.offsets, place, "right") - 1
-    best: dict[int, tuple[int, int, int]] = {}
-    for number, shift in np.unique(np.stack([item, at - (place - index.offsets[item])]), axis=1).T.tolist():
+    for number, own in groupby(hits(hashes, index), key=lambda hit: hit[0]):
         words = index.words[index.offsets[number]:index.offsets[number + 1]]
-        low, high = max(0, -shift), min(len(words), len(hashes) - shift)
-        start, size, same = best_stretch(words[low:high] == hashes[low + shift:high + shift])
-        if same >= min(MIN_SAME, len(words)) and same > best.get(number, (0, 0, 0))[2]:
-            best[number] = (start + low + shift, size, same)
-    return [(int(index.items[number]), *found) for number, found in sorted(best.items())]
+        best = (0, 0, 0)
+        for shift in shifts(list(own), len(words), hashes):
+            low, high = max(0, -shift), min(len(words), len(hashes) - shift)
+            start, size, same = best_stretch(words[low:high] == hashes[low + shift:high + shift])
+            if same > best[2]:
+                best = (start + low + shift, size, same)
+        if best[2] >= min(MIN_SAME, len(words)):
+            yield int(index.items[number]), *best
+    for size, items in index.short.items():
+        runs = hash_runs(hashes, size)
+        known = np.array([*items], np.uint64)
+        at = np.flatnonzero(np.isin(runs, known))
+        for place in at[np.sort(np.unique(runs[at], return_index=True)[1])].tolist():
+            yield from ((int(index.items[number]), place, size, size) for number in items[int(runs[place])])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items in the texts: doc_id, item_id, start, n_words, n_same.
 
     One row per document and item, at the place where they agree most; start
-    counts words from 0. Case and punctuation do not matter. Clean, null and
-    empty texts have no rows, nor have items too short for the shortest mask.
+    counts words from 0. Case and punctuation do not matter. Items too short for
+    the shortest mask must stand word for word. Clean, null and empty texts have
+    no rows, nor have null and empty items.
     """
     def search(shared) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +181,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     def keep_clean(rows: DataFrame, shared) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.filter(pa.array([not leaks(t, shared.value) for t in texts_of(batch)], pa.bool_()))
+                yield batch.filter(pa.array([next(leaks(t, shared.value), None) is None for t in texts_of(batch)], pa.bool_()))
 
         return rows.mapInArrow(run, rows.schema)
 

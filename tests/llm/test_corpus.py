@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -181,6 +182,34 @@ def test_no_choice_of_replaced_words_hides_a_leak():
         assert max(most.values()) < max(decontamination.MIN_SAME, decontamination.MIN_SHARE * n - 1e-9)
 
 
+def test_leaks_match_brute_force_on_repeated_words_and_short_items():
+    rng = random.Random(9)
+    items = ["same " * 30, "a b " * 12, "a b c", "same same", prose(rng, 12), "x", "", "the end of it all"]
+    index = decontamination.build_index([*enumerate(items)])
+    texts = ["same " * 100, "b a " * 40 + "c", "a b c same", f"{prose(rng, 9)} {items[4]} the end of it all", prose(rng, 50), "", "same", "a b a b x b a b a b a b a b"]
+    for text in texts:
+        words, expected = text.split(), {}
+        for number, item in enumerate(map(str.split, items)):
+            if 0 < len(item) < 6:
+                at = next((i for i in range(len(words)) if words[i:i + len(item)] == item), None)
+                if at is not None:
+                    expected[number] = (at, len(item), len(item))
+                continue
+            best = (0, 0, 0)
+            for shift in range(-len(item), len(words)):
+                pairs = [(i, item[i] == words[i + shift]) for i in range(len(item)) if 0 <= i + shift < len(words)]
+                if sum(same for _, same in pairs) > best[2]:
+                    start, size, same = decontamination.best_stretch(np.array([same for _, same in pairs]))
+                    best = max(best, (start + pairs[0][0] + shift, size, same), key=lambda found: found[2])
+            if item and best[2] >= min(9, len(item)):
+                expected[number] = best
+        assert {number: tuple(found) for number, *found in decontamination.leaks(text.encode(), index)} == expected
+    began = time.process_time()
+    long = decontamination.build_index([(1, "same " * 400)])
+    assert [*decontamination.leaks(b"same " * 100_000, long)] == [(1, 0, 400, 400)]
+    assert time.process_time() - began < 10
+
+
 def test_leaks_with_every_fifth_word_replaced(spark):
     item = prose(random.Random(4), 40).split()
     changed = ["other" if at % 5 == 4 else word for at, word in enumerate(item)]
