@@ -1,8 +1,9 @@
-"""Passage deduplication with a sparse suffix array.
+"""Passage deduplication with sparse suffixes.
 
-Only suffixes at positions selected by their own content are kept. They are
-sorted over the cluster and compared with their neighbours; where two
-documents agree, the match is extended left and right to full passages.
+Only suffixes at positions selected by their own content are kept, each named
+by a hash of its first 20 words. Sorted by name over the cluster, equal ones
+stand side by side. Where two documents agree, all longer runs of words around
+the place are compared, which extends the match left and right.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ def repeated_passages(docs: DataFrame, size: int = PASSAGE_WORDS) -> DataFrame:
     """Passages of ``size`` words or more that also stand in a document with a smaller id.
 
     One row per passage and source: doc_id, start, n_words and source_doc, in
-    words from 0. Documents without such passages, with null
-    or short texts, have no rows; repeats inside one document do not count.
+    words from 0. Documents without such passages or an id, with null or short
+    texts, have no rows; repeats inside one document do not count.
     """
     return shared_spans(id_and_text(docs), size, min(SUFFIX_WORDS, size)).select("doc_id", F.inline("spans"))
 

@@ -103,8 +103,10 @@ def shared_spans(docs: DataFrame, size: int, run: int) -> DataFrame:
     ``docs`` has doc_id and text. Returns one row per document with repeats:
     doc_id and spans, an array of (start, n_words, source_doc) in order of
     start. Words count from 0. source_doc is the first document with those
-    words; spans may overlap where it changes. The result is stored.
+    words; spans may overlap where it changes. A row without an id takes no
+    part, and a row that occurs twice counts once. The result is stored.
     """
+    docs = docs.filter("doc_id is not null")
     found = runs_around(docs, shared_with_neighbours(anchors(docs, size, run)), size, run)
     sources = found.groupBy("key").agg(F.min("doc_id").alias("source_doc"), F.max("doc_id").alias("last"))
     sources = sources.filter("last > source_doc").select("key", "source_doc")
@@ -116,8 +118,8 @@ def shared_spans(docs: DataFrame, size: int, run: int) -> DataFrame:
             out = []
             for hits in batch["hits"]:
                 place, source = (hits.values.field(i).to_numpy() for i in range(2))
-                order = np.argsort(place)
-                place, source = place[order], source[order]
+                place, order = np.unique(place, return_index=True)
+                source = source[order]
                 first = np.flatnonzero(np.concatenate([[True], (np.diff(place) != 1) | (np.diff(source) != 0)]))
                 lengths = np.diff(first, append=len(place)) + size - 1
                 out.append([{"start": a, "n_words": n, "source_doc": d} for a, n, d in zip(place[first].tolist(), lengths.tolist(), source[first].tolist(), strict=True)])

@@ -1,8 +1,8 @@
-"""Substring deduplication over a de Bruijn graph of word runs.
+"""Substring deduplication: texts without the runs of words that earlier documents have.
 
-Runs of 13 words are the edges of a graph. An edge that several documents
-share is joined with the first document that has it; edges that follow each
-other there without a branch are compacted into spans.
+A run of 13 words that several documents share is joined with the first
+document that has it. Runs that follow each other and have the same first
+document are merged into spans.
 """
 
 from __future__ import annotations
@@ -32,7 +32,8 @@ def remove_repeated(docs: DataFrame, size: int = EDGE_WORDS) -> DataFrame:
     A word goes if some run of ``size`` words around it also starts in a
     document with a smaller id. Columns: doc_id, n_words, n_removed and text,
     the remaining words joined by single blanks.
-    Null, empty and short texts lose nothing. Repeats inside one text stay.
+    Null, empty and short texts lose nothing, nor do rows without an id.
+    Repeats inside one text stay.
     """
     schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.binary())])
 

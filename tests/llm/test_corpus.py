@@ -79,6 +79,14 @@ def test_repeated_passages_are_cut_once(docs, texts, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def test_passages_of_repeated_rows_and_rows_without_an_id(spark):
+    passage, other = prose(random.Random(1), 60), prose(random.Random(2), 30)
+    rows = spark.createDataFrame([(1, passage), (2, f"{other} {passage}"), (2, f"{other} {passage}"), (None, passage)], "doc_id long, text string")
+    assert {tuple(r) for r in passages.repeated_passages(rows).collect()} == {(2, 30, 60, 1)}
+    assert sorted(r.text for r in passages.drop_passages(rows).collect()) == sorted([passage, passage, f"{other} ", f"{other} "])
+    assert sorted((r.doc_id or 0, r.n_removed) for r in substrings.remove_repeated(rows).collect()) == [(0, 0), (1, 0), (2, 60), (2, 60)]
+
+
 def test_near_duplicate_groups_match_brute_force(docs, texts, empty):
     sets = {}
     for i, text in texts.items():
