@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hardwood.llm.words import documents, id_and_text
+from hardwood.llm.words import documents, id_and_text, release_batches
 
 WORD_END = "</w>"
 #: How the vocabulary splits normalised text; white space is dropped.
@@ -296,6 +296,7 @@ def encode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _compiled(shared.value)
         for batch in batches:
+            release_batches()
             for lo in range(0, len(batch), 256):
                 part = batch.slice(lo, 256)
                 texts = part["text"].to_pylist()

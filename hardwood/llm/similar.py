@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hardwood.llm.few import join_few, marked, stored
-from hardwood.llm.words import SPACED_FOLDED, as_batch, documents, hash_runs, hash_words, id_and_text, shingle_set, texts_of
+from hardwood.llm.words import SPACED_FOLDED, as_batch, documents, hash_runs, hash_words, id_and_text, release_batches, shingle_set, texts_of
 
 SHINGLE_WORDS = 5
 #: Sets link from this share of their union, in hundredths.
@@ -97,6 +97,7 @@ def describe_sets(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            release_batches()
             rows, held, total = [], [], 0
             for doc_id, text in zip(batch["doc_id"], texts_of(batch), strict=True):
                 shingles = shingles_of(text)
@@ -158,6 +159,7 @@ def prefixes(docs: DataFrame, frequent, buckets: int) -> DataFrame:
         held: list[tuple[np.ndarray, ...]] = []
         rows = 0
         for batch in batches:
+            release_batches()
             seen: set[int] = set()
             for doc_id, text in zip(batch["doc_id"], texts_of(batch), strict=True):
                 shingles = shingles_of(text)
@@ -248,6 +250,7 @@ def lists_with_leaders(found: DataFrame, buckets: int) -> DataFrame:
 def load_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The shingles of each text as bytes: the high 48 bits of every hash, which tell two texts' shingles apart."""
     for batch in batches:
+        release_batches()
         for at in range(0, len(batch), 500):
             part = batch.slice(at, 500)
             sets = [shingles_of(t).astype(">u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes() for t in texts_of(part)]
@@ -269,6 +272,7 @@ def compare(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = np.empty(0, np.uint64)
         for batch in batches:
+            release_batches()
             found = []
             for a, b, shingles in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), batch["shingles"], strict=True):
                 other = unpacked(shingles)

@@ -149,6 +149,11 @@ def texts_of(batch: pa.RecordBatch, name: str = "text") -> Iterator[bytes | None
         yield value.as_py()
 
 
+def release_batches() -> None:
+    """Give the memory of past Arrow batches back to the system; a Python worker would keep it for later stages."""
+    pa.default_memory_pool().release_unused()
+
+
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The corpus table of a data folder."""
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
