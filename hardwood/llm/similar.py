@@ -97,7 +97,6 @@ def describe_sets(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            release_batches()
             rows, held, total = [], [], 0
             for doc_id, text in zip(batch["doc_id"], texts_of(batch), strict=True):
                 shingles = shingles_of(text)
@@ -159,7 +158,6 @@ def prefixes(docs: DataFrame, frequent, buckets: int) -> DataFrame:
         held: list[tuple[np.ndarray, ...]] = []
         rows = 0
         for batch in batches:
-            release_batches()
             seen: set[int] = set()
             for doc_id, text in zip(batch["doc_id"], texts_of(batch), strict=True):
                 shingles = shingles_of(text)
@@ -231,6 +229,7 @@ def lists_with_leaders(found: DataFrame, buckets: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, leaders, held, rows = None, None, [], 0
         for batch in batches:
+            release_batches()
             for number, entries in zip(batch["bucket"].to_pylist(), batch["entries"], strict=True):
                 if held and (number != bucket or rows >= 2 * ENTRIES_PER_BUCKET):
                     leaders, out = settle(leaders, held)
@@ -250,7 +249,6 @@ def lists_with_leaders(found: DataFrame, buckets: int) -> DataFrame:
 def load_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The shingles of each text as bytes: the high 48 bits of every hash, which tell two texts' shingles apart."""
     for batch in batches:
-        release_batches()
         for at in range(0, len(batch), 500):
             part = batch.slice(at, 500)
             sets = [shingles_of(t).astype(">u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes() for t in texts_of(part)]

@@ -142,18 +142,19 @@ def minimisers(runs: np.ndarray, window: int) -> np.ndarray:
     return np.unique(views.argmin(axis=1) + np.arange(len(views)))
 
 
+def release_batches() -> None:
+    """Give the memory of past Arrow batches back to the system; a Python worker would keep it for later stages."""
+    pa.default_memory_pool().release_unused()
+
+
 def texts_of(batch: pa.RecordBatch, name: str = "text") -> Iterator[bytes | None]:
     """The texts of an Arrow batch as UTF-8 bytes, one at a time."""
+    release_batches()
     column = batch.column(batch.schema.get_field_index(name))
     for value in column.cast(pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()):
         yield value.as_py()
 
 
-def release_batches() -> None:
-    """Give the memory of past Arrow batches back to the system; a Python worker would keep it for later stages."""
-    pa.default_memory_pool().release_unused()
-
-
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The corpus table of a data folder."""
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
