@@ -1,4 +1,4 @@
-"""What every job returns for the small league of ``tests/league.py``, checked by hand.
+"""What the exact batch jobs return for the small league of ``tests/league.py``, checked by hand.
 
 Rows stand in the order of their text.
 """
