@@ -10,7 +10,6 @@ lazy DataFrame.
 from __future__ import annotations
 
 import hashlib
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import quote
 
@@ -20,21 +19,13 @@ from pyspark.sql import functions as F
 from hardwood import streaming
 from hardwood.plans import analyses, careers, coaching, contribution, dashboards, leagues, learning, players, playoffs, quality
 from hardwood.plans.landing import Landing
+from hardwood.plans.marts import MART_TABLES, store_accolades, store_coaches, store_drafts, store_marts, store_playoffs
 from hardwood.schemas import LINEITEM, PLAYER_SEASONS
 from hardwood.session import reliable_checkpoint, shared_folder
 from hardwood.sources import ReceivedRows, TableStore, scan_source
 from hardwood.sources.crosswalks import CROSSWALKS, validate_crosswalks
 from hardwood.sources.exports import load_exports, profile_columns
 
-# Stored table of each mart build.
-MART_TABLES = {
-    "build_player_accolades": "fct_player_accolades",
-    "build_draft_performance": "fct_draft_performance",
-    "build_coach_performance": "fct_coach_performance",
-    "build_playoff_trends": "fct_playoff_trends",
-}
-
-
 def warehouse_for(spark: SparkSession, location: str, warehouse: str | None = None) -> TableStore:
     """The table store for marts built from ``location``."""
     if warehouse:
@@ -121,50 +112,24 @@ def coach_performance(spark: SparkSession, location: str) -> DataFrame:
 
 def build_player_accolades(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     store = warehouse_for(spark, location, warehouse)
-    return store.write(landing_with_received(spark, location, store).player_accolades(), MART_TABLES["build_player_accolades"])
+    return store_accolades(landing_with_received(spark, location, store), store)
 
 
 def build_draft_performance(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """Store the accolades mart, then build the draft mart from the stored table."""
     store = warehouse_for(spark, location, warehouse)
     p = landing_with_received(spark, location, store)
-    accolades = store.write(p.player_accolades(), MART_TABLES["build_player_accolades"])
-    return store.write(p.draft_performance(accolades), MART_TABLES["build_draft_performance"])
+    return store_drafts(p, store, store_accolades(p, store))
 
 
 def build_coach_performance(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     store = warehouse_for(spark, location, warehouse)
-    return store.write(landing_with_received(spark, location, store).coach_performance(), MART_TABLES["build_coach_performance"])
+    return store_coaches(landing_with_received(spark, location, store), store)
 
 
 def build_playoff_trends(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     store = warehouse_for(spark, location, warehouse)
-    return store.write(landing_with_received(spark, location, store).playoff_trends(), MART_TABLES["build_playoff_trends"])
-
-
-def _build_marts(p: Landing, store: TableStore) -> dict[str, DataFrame]:
-    """Store the four marts: accolades then draft value, alongside coaches and playoffs.
-
-    The three independent builds are submitted as concurrent Spark jobs so
-    small stages of one overlap with the others on the cluster.
-    """
-    p.staged()
-
-    def player_marts() -> tuple[DataFrame, DataFrame]:
-        accolades = store.write(p.player_accolades(), MART_TABLES["build_player_accolades"])
-        return accolades, store.write(p.draft_performance(accolades), MART_TABLES["build_draft_performance"])
-
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        players_done = pool.submit(player_marts)
-        coaches_done = pool.submit(lambda: store.write(p.coach_performance(), MART_TABLES["build_coach_performance"]))
-        playoffs_done = pool.submit(lambda: store.write(p.playoff_trends(), MART_TABLES["build_playoff_trends"]))
-        accolades, draft = players_done.result()
-        return {
-            "build_player_accolades": accolades,
-            "build_draft_performance": draft,
-            "build_coach_performance": coaches_done.result(),
-            "build_playoff_trends": playoffs_done.result(),
-        }
+    return store_playoffs(landing_with_received(spark, location, store), store)
 
 
 def build_all_marts(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
@@ -176,7 +141,7 @@ def build_all_marts(spark: SparkSession, location: str, warehouse: str | None =
     store = warehouse_for(spark, location, warehouse)
     p = landing_to_build(spark, location, store)
     staged = p.staged()
-    marts = _build_marts(p, store)
+    marts = store_marts(p, store)
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(name).alias("model"), F.lit("view").alias("materialization"), "row_count")
         for name, df in staged.items()]
@@ -194,7 +159,7 @@ def run_data_tests(spark: SparkSession, location: str, warehouse: str | None = N
     store = warehouse_for(spark, location, warehouse)
     p = landing_to_build(spark, location, store)
     models = dict(p.staged())
-    models.update(_build_marts(p, store))
+    models.update(store_marts(p, store))
     return quality.quality_report(models)
 
 
@@ -208,7 +173,7 @@ def build_league(spark: SparkSession, location: str, league: str, warehouse: str
     received = landing_with_received(spark, location, warehouse_for(spark, location, warehouse))
     store = league_store(spark, location, league, warehouse)
     p = received.replacing(store_crosswalks(received, store)).for_league(league)
-    return leagues.league_totals(league, *_build_marts(p, store).values())
+    return leagues.league_totals(league, *store_marts(p, store).values())
 
 
 def build_marts_by_league(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
@@ -224,7 +189,7 @@ def stored_marts(spark: SparkSession, location: str, warehouse: str | None = Non
     """The four stored marts by table name, built first only if one is missing."""
     store = warehouse_for(spark, location, warehouse)
     if not all(map(store.exists, MART_TABLES.values())):
-        _build_marts(landing_to_build(spark, location, store), store)
+        store_marts(landing_to_build(spark, location, store), store)
     return {name: store.read(name) for name in MART_TABLES.values()}
 
 

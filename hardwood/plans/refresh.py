@@ -7,15 +7,13 @@ raw rows received so far, but only the keys the batch touches are rebuilt:
   arrived (every person, if crosswalk rows arrived), for the accolades and
   the draft rows of those people;
 - the draft years and picks those people were or are in, whose class and
-  pick context (a small per-key table) is recomputed and joined back onto
-  all draft rows;
+  pick context is recomputed; it is stored apart from the draft rows;
 - coaches whose stints, awards, names or Hall of Fame rows arrived, or who
   started a team season that arrived;
 - playoff years with new series, or whose preceding season's team or coach
   rows arrived.
 
-Untouched rows are copied from the stored version into the new one.  The
-batch's raw rows are kept beside the marts, where full builds read them too,
+Only the buckets that hold these keys are written anew.  The batch's raw rows are kept beside the marts, where full builds read them too,
 and a batch counts as merged only after all four marts are written. What a
 stopped run left unmerged is merged by the next one, so replays, restarts and
 rebuilds all yield the same tables.
@@ -23,38 +21,24 @@ rebuilds all yield the same tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hardwood.operators import attach_group_stats, broadcast_if_small
+from hardwood.operators import broadcast_if_small
 from hardwood.plans import coaching, players, playoffs, staging
 from hardwood.plans.landing import Landing
+from hardwood.plans.marts import ACCOLADES, COACHES, DRAFT_COLUMNS, DRAFTS, MART_TABLES, PLAYOFFS, store_accolades, store_drafts
 from hardwood.schemas import SOURCES
 from hardwood.session import reliable_checkpoint
 from hardwood.sources import ReceivedRows, TableStore
 from hardwood.sources.crosswalks import CROSSWALKS, distinct_crosswalks
 
-MARTS = {
-    "build_player_accolades": "fct_player_accolades",
-    "build_draft_performance": "fct_draft_performance",
-    "build_coach_performance": "fct_coach_performance",
-    "build_playoff_trends": "fct_playoff_trends",
-}
-
-_SCORED_COLUMNS = [
-    "player_id", "draft_year", "draft_overall_pick", "draft_round", "team_id", "drafted_from",
-    "first_name", "last_name", "position", "birth_country", "college", "total_awards", "mvp_awards",
-    "finals_mvp_awards", "all_nba_selections", "all_star_appearances", "all_rookie_selections",
-    "sixth_man_awards", "inducted_to_hof", "draft_decade", "draft_pick_score",
-]
-_CLASS_COLUMNS = ["draft_year", "avg_class_score", "total_class_score", "class_size", "notable_players_in_class"]
-_PICK_COLUMNS = ["draft_overall_pick", "players_at_pick", "notable_players_at_pick"]
-
-
 def mart_counts(store: TableStore) -> DataFrame:
     """One row per stored mart: the build query's name and its row count."""
     parts = [store.read(table).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(model).alias("model"), "row_count")
-             for model, table in MARTS.items()]
+             for model, table in MART_TABLES.items()]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -73,10 +57,6 @@ def _within(df: DataFrame, col, keys: DataFrame) -> DataFrame:
     return df.join(keys, col == keys["k"], "left_semi")
 
 
-def _outside(df: DataFrame, col, keys: DataFrame) -> DataFrame:
-    return df.join(keys, col == keys["k"], "left_anti")
-
-
 class MartRefresher:
     """Applies raw-row batches to the marts stored for one landing location."""
 
@@ -94,9 +74,10 @@ class MartRefresher:
             return mart_counts(self.store)
         batch = {name: rows for name in SOURCES if (rows := self.received.rows(name, waiting)) is not None}
         full = Landing(self.spark, self.landing, publish_views=False, frames=distinct_crosswalks(self.received.with_landing(self.landing)))
-        self._refresh_people(full, batch)
-        self._refresh_coaches(full, batch)
-        self._refresh_playoff_years(full, batch)
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            steps = [pool.submit(step, full, batch) for step in (self._refresh_people, self._refresh_coaches, self._refresh_playoff_years)]
+            for step in steps:
+                step.result()
         self.received.mark_merged(waiting)
         return mart_counts(self.store)
 
@@ -117,66 +98,37 @@ class MartRefresher:
             return self.spark.createDataFrame([], "k string")
         return _keys(ids)
 
-    def _refresh_people(self, full: Landing, batch: dict[str, DataFrame]) -> DataFrame:
+    def _refresh_people(self, full: Landing, batch: dict[str, DataFrame]) -> None:
         people = self._people(full, batch)
-        old_acc = self.store.read(MARTS["build_player_accolades"])
-        old_draft = self.store.read(MARTS["build_draft_performance"])
         if people is None:
-            acc = self.store.write(full.player_accolades(), MARTS["build_player_accolades"])
-            self.store.write(full.draft_performance(acc), MARTS["build_draft_performance"])
-            return acc
-        bios = _within(full.stg_bios, F.col("bio_id"), people)
-        drafts = _within(full.stg_drafts, F.col("player_id"), people)
-        fresh_acc = players.fct_player_accolades(
+            store_drafts(full, self.store, store_accolades(full, self.store))
+            return
+        bios = reliable_checkpoint(_within(full.stg_bios, F.col("bio_id"), people))
+        drafts = reliable_checkpoint(_within(full.stg_drafts, F.col("player_id"), people))
+        fresh_accolades = reliable_checkpoint(players.fct_player_accolades(
             bios,
             _within(full.stg_player_awards, F.col("player_id"), people),
             _within(full.stg_allstars, F.col("player_id"), people),
             drafts,
             _within(full.stg_hof, F.col("hof_id"), people),
-        )
-        acc = self.store.write(
-            _outside(old_acc, old_acc["player_id"], people).unionByName(fresh_acc),
-            MARTS["build_player_accolades"],
-        )
-        fresh = reliable_checkpoint(
-            players.score_drafted_players(drafts, bios, _within(acc, acc["player_id"], people))
-            .select(*_SCORED_COLUMNS)
-        )
-        kept = _outside(old_draft, old_draft["player_id"], people)
-        scored = kept.select(*_SCORED_COLUMNS).unionByName(fresh)
-        gone = _within(old_draft, old_draft["player_id"], people).select("draft_year", "draft_overall_pick")
-        touched = gone.unionByName(fresh.select("draft_year", "draft_overall_pick"))
-        years = _keys([touched.select("draft_year")])
-        picks = reliable_checkpoint(touched.select("draft_overall_pick").distinct())
-        in_years = _within(scored, F.col("draft_year"), years)
-        in_picks = scored.join(broadcast_if_small(picks), "draft_overall_pick", "left_semi")
-        if picks.where(F.col("draft_overall_pick").isNull()).limit(1).count():
-            in_picks = in_picks.unionByName(scored.where(F.col("draft_overall_pick").isNull()))
-        class_new = (
-            in_years.groupBy("draft_year")
-            .agg(F.avg("draft_pick_score").alias("avg_class_score"),
-                 F.sum("draft_pick_score").alias("total_class_score"),
-                 F.count(F.lit(1)).alias("class_size"))
-            .join(players.notable_players(in_years, "draft_year")
-                  .withColumnRenamed("names", "notable_players_in_class"), "draft_year", "left")
-        )
-        pick_new = (
-            in_picks.groupBy("draft_overall_pick")
-            .agg(F.count(F.lit(1)).alias("players_at_pick"))
-            .join(players.notable_players(in_picks, "draft_overall_pick")
-                  .withColumnRenamed("names", "notable_players_at_pick"), "draft_overall_pick", "left")
-        )
-        old_class = old_draft.select(*_CLASS_COLUMNS).distinct()
-        old_pick = old_draft.select(*_PICK_COLUMNS).distinct()
-        classes = _outside(old_class, old_class["draft_year"], years).unionByName(class_new)
-        pick_keys = picks.withColumnRenamed("draft_overall_pick", "_p")
-        kept_picks = old_pick.join(broadcast_if_small(pick_keys),
-                                   old_pick["draft_overall_pick"].eqNullSafe(pick_keys["_p"]), "left_anti")
-        pick_ctx = kept_picks.unionByName(pick_new)
-        out = attach_group_stats(scored, classes, ["draft_year"])
-        out = attach_group_stats(out, pick_ctx, ["draft_overall_pick"], null_safe=True)
-        self.store.write(out.select(*players.DRAFT_PERFORMANCE_COLUMNS), MARTS["build_draft_performance"])
-        return acc
+        ))
+        self.store.keyed(ACCOLADES).merge(fresh_accolades, people)
+        table = self.store.keyed(DRAFTS)
+        fresh = reliable_checkpoint(players.score_drafted_players(drafts, bios, fresh_accolades).select(*DRAFT_COLUMNS))
+        before = _within(table.rows(), F.col("player_id"), people)
+        touched = reliable_checkpoint(before.unionByName(fresh).select(*players.DRAFT_CONTEXT).distinct())
+
+        def context(rows: DataFrame) -> dict[str, DataFrame]:
+            """The stored context, worked out anew for touched years and picks."""
+            out = {}
+            for column, summary in players.DRAFT_CONTEXT.items():
+                keys = broadcast_if_small(touched.select(F.col(column).alias("k")).distinct())
+                old = table.shared(column)
+                out[column] = old.join(keys, old[column].eqNullSafe(keys["k"]), "left_anti").unionByName(
+                    summary(rows.join(keys, rows[column].eqNullSafe(keys["k"]), "left_semi")))
+            return out
+
+        table.merge(fresh, people, context)
 
     # ---- coaches -------------------------------------------------------------------------
 
@@ -203,8 +155,7 @@ class MartRefresher:
             _within(full.stg_hof, F.col("hof_id"), coaches),
             _within(full.stg_bios, F.col("bio_id"), coaches),
         )
-        old = self.store.read(MARTS["build_coach_performance"])
-        self.store.write(_outside(old, old["coach_id"], coaches).unionByName(fresh), MARTS["build_coach_performance"])
+        self.store.keyed(COACHES).merge(fresh, coaches)
 
     # ---- playoff years -------------------------------------------------------------------
 
@@ -219,8 +170,7 @@ class MartRefresher:
             _within(full.stg_reg_season, F.col("season_year") + F.lit(1), keys),
             _within(full.stg_coach_info, F.col("season_year") + F.lit(1), keys),
         )
-        old = self.store.read(MARTS["build_playoff_trends"])
-        self.store.write(_outside(old, old["playoff_year"], keys).unionByName(fresh), MARTS["build_playoff_trends"])
+        self.store.keyed(PLAYOFFS).merge(fresh, keys)
 
 
 def apply_batch(
