@@ -8,7 +8,7 @@ from hardwood.operators.aggregates import (
     representative_row,
 )
 from hardwood.operators.joins import (
-    MAX_BROADCAST_ROWS,
+    MAX_BROADCAST_BYTES,
     broadcast_if_small,
     gated_left_join,
     left_enrich,
@@ -28,7 +28,7 @@ from hardwood.operators.windows import (
 )
 
 __all__ = [
-    "MAX_BROADCAST_ROWS",
+    "MAX_BROADCAST_BYTES",
     "align_to_group_max",
     "attach_group_stats",
     "broadcast_if_small",

@@ -1,7 +1,7 @@
 """Joins: enrichment, id repair, gated and offset joins, membership flags.
 
 Only lookups with a checked size are broadcast.  Scanned lookups rely on the
-planner's size estimate; ``broadcast_if_small`` counts a lookup whose size
+planner's size estimate; ``broadcast_if_small`` measures a lookup whose size
 the planner cannot see (per-key summaries that were just checkpointed) and
 falls back to a shuffle join, with adaptive skew handling, when it is larger
 than the bound.
@@ -14,17 +14,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is ever broadcast to every executor: per-key
-# summaries of a few narrow columns, so tens of megabytes at most.
-MAX_BROADCAST_ROWS = 500_000
+# Largest lookup that is ever broadcast to every executor, in bytes of its values as text.
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when its values take at most ``max_bytes``.
 
-    Every task counts its own rows, so only the counts are gathered.
+    A value counts its length as text, and 8 bytes besides. Every task measures
+    its own rows, so only the sums are gathered.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    size = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns), F.lit(8 * len(df.columns)))
+    return F.broadcast(df) if (df.agg(F.sum(size)).first()[0] or 0) <= max_bytes else df
 
 
 def key_condition(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]],

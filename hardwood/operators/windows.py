@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hardwood.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
+from hardwood.operators.joins import broadcast_if_small
 from hardwood.session import reliable_checkpoint
 
 
@@ -33,18 +33,17 @@ def attach_group_stats(
     stats: DataFrame,
     keys: Sequence[str],
     null_safe: bool = True,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Left-join per-key statistics onto every row of ``df``.
 
     ``stats`` has one row per key.  It is checkpointed (so it is computed
-    once), counted, and broadcast when it fits the bound; otherwise the join
+    once), measured, and broadcast when it fits the bound; otherwise the join
     is a shuffle join.  With ``null_safe`` a NULL key matches the NULL group.
     """
     stats = reliable_checkpoint(stats)
     renamed = stats.select(*[F.col(k).alias(f"_gs_{k}") for k in keys],
                            *[c for c in stats.columns if c not in keys])
-    right = broadcast_if_small(renamed, max_broadcast_rows)
+    right = broadcast_if_small(renamed)
     cond = F.lit(True)
     for k in keys:
         cond = cond & (df[k].eqNullSafe(right[f"_gs_{k}"]) if null_safe else df[k] == right[f"_gs_{k}"])

@@ -14,10 +14,13 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hardwood.plans import players, playoffs, staging
 from hardwood.session import shared_folder
-from hardwood.sources import TableStore, scan_source
+from hardwood.sources import scan_source
+from hardwood.sources.sinks import path_exists
 from hardwood.streaming.sources import run_folder, stream_source
 
 
@@ -63,25 +66,31 @@ def stream_allstar_repair(
     return spark.read.schema(repaired.schema).parquet(f"{folder}/table")
 
 
-def _publish_latest(spark: SparkSession, result: DataFrame, folder: str, table: str, finish=None) -> DataFrame:
-    """Run a complete-mode aggregation, storing each batch's full result as a new table version."""
-    store = TableStore(spark, f"{folder}/tables")
+def _keep_current(spark: SparkSession, totals: DataFrame, keys: list[str], folder: str) -> DataFrame:
+    """Run a streaming aggregation and return the current row of each of its ``keys``.
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        store.write(finish(batch) if finish else batch, table)
+    Each batch appends only the rows it changed, so what a trigger writes
+    follows its new data and not the size of the table. A batch that is run
+    again after a failure appends equal rows.
+    """
+    changes = f"{folder}/changes/rows"
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(changes)
 
     query = (
-        result.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", f"{folder}/checkpoint")
+        totals.writeStream.outputMode("update")
+        .foreachBatch(append)
+        .option("checkpointLocation", f"{folder}/changes/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     _run_available(query)
-    if store.exists(table):
-        return store.read(table)
-    empty = spark.createDataFrame([], result.schema)
-    return finish(empty) if finish else empty
+    if not path_exists(spark, changes):
+        return spark.createDataFrame([], totals.schema)
+    rows = spark.read.schema(T.StructType([*totals.schema.fields, T.StructField("batch_id", T.LongType())])).parquet(changes)
+    values = F.struct(*[c for c in totals.columns if c not in keys])
+    return rows.groupBy(*keys).agg(F.max_by(values, "batch_id").alias("current")).select(*keys, "current.*").select(*totals.columns)
 
 
 def stream_player_award_counts(
@@ -99,7 +108,7 @@ def stream_player_award_counts(
     folder = _job_folder(spark, "player_award_counts", location, "player_awards", output)
     rows = stream_source(spark, location, "player_awards", max_files_per_trigger)
     counts = players.player_award_summary(staging.stg_player_awards(rows))
-    return _publish_latest(spark, counts, folder, "player_award_counts")
+    return _keep_current(spark, counts, ["player_id"], folder)
 
 
 def stream_team_playoff_runs(
@@ -110,11 +119,11 @@ def stream_team_playoff_runs(
 ) -> DataFrame:
     """Per-team playoff run totals kept current as series results land.
 
-    Run totals are a streaming aggregation over both sides of every series;
-    each batch's full result is aligned to its year's deepest round before
-    it is stored, so late series for an old year update that year.
+    Run totals are a streaming aggregation over both sides of every series.
+    They are aligned to their year's deepest round when they are read, so late
+    series for an old year update that year.
     """
     folder = _job_folder(spark, "team_playoff_runs", location, "playoff_results", output)
     rows = stream_source(spark, location, "playoff_results", max_files_per_trigger)
     totals = playoffs.run_totals(playoffs.playoff_series_sides(staging.stg_playoffs(rows)))
-    return _publish_latest(spark, totals, folder, "team_playoff_runs", finish=playoffs.align_to_year_max)
+    return playoffs.align_to_year_max(_keep_current(spark, totals, ["playoff_year", "team_id"], folder))

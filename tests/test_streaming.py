@@ -17,6 +17,7 @@ from hardwood.plans import players, playoffs, staging
 from hardwood.plans.landing import Landing
 from tests.compare import normalise
 from tests.conftest import data_dir
+from tests.rows import raw
 
 
 def _rows(df):
@@ -80,6 +81,19 @@ def test_playoff_run_stream_equals_batch_with_late_rows(spark):
     assert _rows(streaming.stream_team_playoff_runs(spark, landing, out)) == _rows(expected)
 
 
+def test_a_late_file_writes_only_the_players_it_changes(spark):
+    landing, out = tempfile.mkdtemp(prefix="hardwood-land-"), tempfile.mkdtemp(prefix="hardwood-stream-")
+    path = os.path.join(landing, "player_awards.parquet")
+    first = [{"playerID": f"p{i}", "award": "Finals MVP", "year": 1990, "lgID": "NBA"} for i in range(50)]
+    late = [{"playerID": "p7", "award": "All-NBA First Team", "year": 1985, "lgID": "NBA"}]
+    for rows in (first, late):
+        raw(spark, "player_awards", rows).coalesce(1).write.mode("append").parquet(path)
+        got = streaming.stream_player_award_counts(spark, landing, out)
+    batches = spark.read.parquet(f"{out}/run-0/changes/rows").groupBy("batch_id").count().orderBy("batch_id").collect()
+    assert [r["count"] for r in batches] == [50, 1]
+    assert _rows(got) == _rows(players.player_award_summary(staging.stg_player_awards(raw(spark, "player_awards", first + late))))
+
+
 def test_streams_read_a_single_landed_file(spark):
     out = tempfile.mkdtemp(prefix="hardwood-stream-")
     got = streaming.stream_team_playoff_runs(spark, data_dir("sf0.001"), out)
