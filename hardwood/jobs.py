@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hardwood import streaming
-from hardwood.plans import analyses, careers, coaching, contribution, dashboards, leagues, learning, players, playoffs, quality
+from hardwood.plans import analyses, careers, coaching, contribution, dashboards, leagues, learning, people, players, playoffs, quality
 from hardwood.plans.landing import Landing
 from hardwood.plans.marts import MART_TABLES, store_accolades, store_coaches, store_drafts, store_marts, store_playoffs
 from hardwood.schemas import LINEITEM, PLAYER_SEASONS
@@ -122,6 +122,20 @@ def build_draft_performance(spark: SparkSession, location: str, warehouse: str |
     return store_drafts(p, store, store_accolades(p, store))
 
 
+def build_people_register(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
+    """Store one record per person; ``Landing.with_people`` builds marts from it."""
+    store = warehouse_for(spark, location, warehouse)
+    return store.write(people.people_register(landing_with_received(spark, location, store).stg_bios), "people_register")
+
+
+def build_season_accolades(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
+    """Store production, honours and career score to date per player and season."""
+    store = warehouse_for(spark, location, warehouse)
+    p = landing_with_received(spark, location, store)
+    seasons = careers.season_accolades(_player_seasons(spark, location), p.stg_player_awards, p.stg_allstars, p.stg_drafts, p.league)
+    return store.write(seasons, "fct_season_accolades")
+
+
 def build_coach_performance(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     store = warehouse_for(spark, location, warehouse)
     return store_coaches(landing_with_received(spark, location, store), store)
@@ -305,6 +319,18 @@ def draft_class_strength_per_season(spark: SparkSession, location: str) -> DataF
     return careers.draft_class_strength_per_season(scores, _player_seasons(spark, location), p.league)
 
 
+def draft_career_survival(spark: SparkSession, location: str) -> DataFrame:
+    """How likely a career is to outlast each season, per draft round."""
+    p = Landing(spark, location)
+    return careers.draft_career_survival(p.stg_drafts, _player_seasons(spark, location), p.league)
+
+
+def draft_value_retention(spark: SparkSession, location: str) -> DataFrame:
+    """How much of its draftees' scoring each franchise kept, lost and gained."""
+    p = Landing(spark, location)
+    return careers.draft_value_retention(p.stg_drafts, _player_seasons(spark, location), p.stg_reg_season, p.league)
+
+
 # ---- player analyses -----------------------------------------------------------------------
 
 

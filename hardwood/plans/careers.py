@@ -1,4 +1,4 @@
-"""Careers season by season: playoff form, and draft classes compared fairly.
+"""Careers season by season: form, honours, length, and whom a drafted player scores for.
 
 These analyses read ``player_seasons``, one row per player, season and team
 stint. A stint may be recorded more than once; copies count once.
@@ -6,10 +6,14 @@ stint. A stint may be recorded more than once; copies count once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hardwood.operators import membership_flag, top_n
+from hardwood.functions.scalar import DRAFT_SCORE_WEIGHTS, weighted_sum
+from hardwood.operators import category_counts, membership_flag, top_n
+from hardwood.plans.players import AWARD_CONTAINS, AWARD_EXACT
 from hardwood.plans.staging import DEFAULT_LEAGUE
 
 STINT = ["playerID", "year", "stint"]
@@ -100,3 +104,86 @@ def draft_steals_and_busts(scores: DataFrame, n: int = 25) -> DataFrame:
     return lists[0].unionByName(lists[1]).select(
         "list", "position", "player_id", "draft_year", "draft_overall_pick", "score", "pick_avg_score", "difference"
     )
+
+
+def season_accolades(
+    player_seasons: DataFrame, awards: DataFrame, allstars: DataFrame, drafts: DataFrame, league: str = DEFAULT_LEAGUE
+) -> DataFrame:
+    """Production, honours and the career score so far, per player and season with any of them.
+
+    A season's score weighs its own honours like the draft score does, without
+    the Hall of Fame bonus.
+    """
+    key = ["player_id", "season_year"]
+    production = league_stints(player_seasons, league).groupBy(F.col("playerID").alias("player_id"), F.col("year").alias("season_year")).agg(
+        F.sum("GP").alias("games"), F.sum("points").alias("points"), F.sum("rebounds").alias("rebounds"),
+    )
+    honours = awards.groupBy("player_id", F.col("award_year").alias("season_year")).agg(
+        F.count(F.lit(1)).alias("total_awards"), *category_counts("award", exact=AWARD_EXACT, contains=AWARD_CONTAINS),
+    )
+    stars = allstars.groupBy(*key).agg(F.count(F.lit(1)).alias("all_star_appearances"))
+    seasons = production.join(honours, key, "full").join(stars, key, "full")
+    picks = drafts.where(F.col("player_id").isNotNull()).select("player_id", "draft_year")
+    # A player has a few dozen seasons at most.
+    so_far = Window.partitionBy("player_id").orderBy("season_year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    score = weighted_sum(DRAFT_SCORE_WEIGHTS).cast("bigint")
+    counted = ["games", "points", "rebounds", "total_awards", "all_star_appearances"]
+    return seasons.join(picks, "player_id", "left").select(
+        *key, "draft_year", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counted], score.alias("season_score"),
+        F.sum(score).over(so_far).alias("career_score"), F.count_if(F.col("games") > 0).over(so_far).alias("seasons_played"),
+    )
+
+
+def draft_career_survival(drafts: DataFrame, player_seasons: DataFrame, league: str = DEFAULT_LEAGUE) -> DataFrame:
+    """Per draft round and season number, the share of careers that outlast it (the Kaplan-Meier estimate).
+
+    A career with a season in the league's latest year may still be running:
+    it counts while it lasted, and never as ended.
+    """
+    seasons = seasons_played(player_seasons, league)
+    latest = seasons.agg(F.max("last_season").alias("latest"))
+    # The latest season of the league is one row.
+    careers = seasons.join(F.broadcast(latest), F.col("last_season") == F.col("latest"), "left")
+    drafted = drafts.where(F.col("player_id").isNotNull()).select("player_id", "draft_round").join(careers, "player_id")
+    lengths = drafted.groupBy("draft_round", "seasons").agg(F.count(F.lit(1)).alias("players"), F.count_if(F.col("latest").isNull()).alias("ended"))
+    # From here on there is a row per round and career length, not per player.
+    numbers = lengths.groupBy("draft_round").agg(F.explode(F.sequence(F.lit(1), F.max("seasons"))).alias("seasons"))
+    every = numbers.select("draft_round", "seasons", F.lit(0).alias("players"), F.lit(0).alias("ended")).unionByName(lengths)
+    steps = every.groupBy("draft_round", F.col("seasons").cast("bigint").alias("season_number")).agg(F.sum("players").alias("players"), F.sum("ended").alias("ended"))
+    by_number = Window.partitionBy("draft_round").orderBy("season_number")
+    at_risk = F.sum("players").over(by_number.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    outlast = F.product(1 - F.col("ended") / F.col("at_risk")).over(by_number.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return steps.withColumn("at_risk", at_risk).select("draft_round", "season_number", "at_risk", "ended", outlast.alias("survival"))
+
+
+def _with_franchise(df: DataFrame, team: str, year: str, reg_season: DataFrame, name: str) -> DataFrame:
+    """Add the franchise of a team code in a year, or else in the code's latest year."""
+    by_year = reg_season.groupBy(F.col("team_id").alias(team), F.col("season_year").alias(year)).agg(F.min("franchise_id").alias("_then"))
+    latest = by_year.groupBy(team).agg(F.max_by("_then", year).alias("_latest"))
+    return df.join(by_year, [team, year], "left").join(latest, team, "left").withColumn(name, F.coalesce("_then", "_latest")).drop("_then", "_latest")
+
+
+def draft_value_retention(
+    drafts: DataFrame, player_seasons: DataFrame, reg_season: DataFrame, league: str = DEFAULT_LEAGUE
+) -> DataFrame:
+    """Points that each franchise's draftees scored for it and for others, and what it gained from other players.
+
+    Team codes without a franchise count together as one more franchise, NULL.
+    """
+    picks = drafts.where(F.col("player_id").isNotNull()).select("player_id", "draft_year", "team_id")
+    draftees = _with_franchise(picks, "team_id", "draft_year", reg_season, "home").select("player_id", "home", F.lit(True).alias("drafted"))
+    stints = league_stints(player_seasons, league).select(F.col("playerID").alias("player_id"), "year", "tmID", "points")
+    played = _with_franchise(stints, "tmID", "year", reg_season, "team").join(draftees, "player_id", "left")
+    # One row per pair of franchises at most, whatever the number of players.
+    moves = played.groupBy("home", "drafted", "team").agg(F.coalesce(F.sum("points"), F.lit(0)).alias("points"))
+    drafted, stayed = F.col("drafted").isNotNull(), F.col("drafted").isNotNull() & F.col("home").eqNullSafe(F.col("team"))
+    parts = [
+        draftees.groupBy(F.col("home").alias("franchise_id")).agg(F.count(F.lit(1)).alias("players")),
+        moves.where(stayed).select(F.col("home").alias("franchise_id"), F.col("points").alias("points_kept")),
+        moves.where(drafted & ~stayed).select(F.col("home").alias("franchise_id"), F.col("points").alias("points_lost")),
+        moves.where(~stayed).select(F.col("team").alias("franchise_id"), F.col("points").alias("points_gained")),
+    ]
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("players", "points_kept", "points_lost", "points_gained")]
+    scored = F.col("points_kept") + F.col("points_lost")
+    return together.groupBy("franchise_id").agg(*sums).withColumn("kept_share", F.when(scored != 0, F.col("points_kept") / scored))

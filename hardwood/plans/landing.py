@@ -51,6 +51,12 @@ class Landing:
         """The same sources, staged for another league and without session views."""
         return Landing(self.spark, self.location, league, self.fmt, publish_views=False, frames=self._raw)
 
+    def with_people(self, people: DataFrame) -> "Landing":
+        """The same sources with ``people`` as the staged register, such as one with a single row per person."""
+        out = Landing(self.spark, self.location, self.league, self.fmt, publish_views=False, frames=self._raw)
+        out.stg_bios = people.select(*self.stg_bios.columns)
+        return out
+
     def _view(self, df: DataFrame, name: str) -> DataFrame:
         return materialize_view(df, name) if self.publish_views else df
 

@@ -13,7 +13,8 @@ import numpy as np
 import pytest
 
 from hardwood import jobs
-from hardwood.plans import careers, contribution, quality, staging
+from hardwood.plans import careers, contribution, people, quality, staging
+from hardwood.plans.landing import Landing
 from hardwood.schemas import PLAYER_SEASONS, SOURCES
 from hardwood.sources import TableStore, scan_source
 from hardwood.sources.exports import CSV_FORMAT, load_exports, profile_columns, read_export
@@ -166,3 +167,44 @@ def test_csv_landing_gives_the_same_marts(spark, warehouse):
     with pytest.raises(Exception, match="(?i)malformed|parse|cannot"):
         load_exports(spark, f"{warehouse}/broken", TableStore(spark, f"{wh}/loaded"), "exported")
     assert spark.table("exported.bios").count() == scan_source(spark, where, "bios").count() > 0
+
+
+def test_season_scores_add_up_to_the_career(spark):
+    stints = _seasons(spark, [("a", 1990, 1, 5, 50, 9, 0, 0, 0), ("a", 1990, 1, 5, 50, 9, 0, 0, 0), ("a", 1990, 2, 1, 3, None, 0, 0, 0), ("a", 1991, 1, 0, None, None, 0, 0, 0)])
+    awards = staging.stg_player_awards(raw(spark, "player_awards", [
+        {"playerID": p, "award": a, "year": y, "lgID": "NBA"} for p, a, y in
+        [("a", "Most Valuable Player", 1991), ("a", "All-NBA First Team", 1993), ("b", "Finals MVP", 1990), ("b", "Finals MVP", 1990)]]))
+    stars = spark.createDataFrame([("a", 1991)], "player_id string, season_year long")
+    drafts = spark.createDataFrame([("a", 1989), (None, 1990)], "player_id string, draft_year long")
+    rows = sorted(map(tuple, careers.season_accolades(stints, awards, stars, drafts).collect()))
+    assert rows == [("a", 1990, 1989, 6, 53, 9, 0, 0, 0, 0, 1), ("a", 1991, 1989, 0, 0, 0, 1, 1, 28, 28, 1),
+                    ("a", 1993, 1989, 0, 0, 0, 1, 0, 13, 41, 1), ("b", 1990, None, 0, 0, 0, 2, 0, 36, 36, 0)]
+
+
+def test_running_careers_never_count_as_ended(spark):
+    drafts = spark.createDataFrame([("a", 1), ("b", 1), ("c", 1), ("d", None), ("never", 1)], "player_id string, draft_round long")
+    years = {"a": [1990], "b": [1990, 1992, 1995], "c": [1994, 1995], "d": [1991]}
+    stints = _seasons(spark, [(p, y, s, 4, 1, 1, 0, 0, 0) for p, ys in years.items() for y in ys for s in (1, 2)] + [("never", 1995, 1, 0, 0, 0, 0, 0, 0), ("a", 1999, 1, 9, 1, 1, 0, 0, 0, "ABA")])
+    rows = sorted(map(tuple, careers.draft_career_survival(drafts, stints).collect()), key=str)
+    assert rows == [(1, 1, 3, 1, 1 - 1 / 3), (1, 2, 2, 0, 1 - 1 / 3), (1, 3, 1, 0, 1 - 1 / 3), (None, 1, 1, 1, 0.0)]
+
+
+def test_relocated_teams_keep_their_draftees(spark):
+    teams = spark.createDataFrame([("OLD", 1990, "F1"), ("NEW", 1991, "F1"), ("BBB", 1991, "F2")], "team_id string, season_year long, franchise_id string")
+    drafts = spark.createDataFrame([("a", 1990, "OLD"), ("b", 1980, "BBB"), ("c", 1990, "???"), (None, 1990, "OLD")], "player_id string, draft_year long, team_id string")
+    played = [("a", 1991, 1, "NEW", 10), ("a", 1991, 1, "NEW", 10), ("a", 1991, 2, "BBB", 4), ("b", 1999, 1, "NEW", 7), ("undrafted", 1991, 1, "BBB", 2), ("c", 1991, 1, "XXX", 5), ("c", 1992, 1, "BBB", None)]
+    stints = spark.createDataFrame([(p, y, s, t, "NBA", 1, n, 0, 0, 0, 0) for p, y, s, t, n in played], PLAYER_SEASONS)
+    rows = sorted(map(tuple, careers.draft_value_retention(drafts, stints, teams).collect()), key=str)
+    assert rows == [("F1", 1, 10, 4, 7, 10 / 14), ("F2", 1, 0, 7, 6, 0.0), (None, 1, 5, 0, 0, 1.0)]
+
+
+def test_people_are_merged_as_whole_rows(spark):
+    entries = [{"bioID": "a", "firstName": "TAREN", "lastName": "Ode", "pos": "G"}, {"bioID": "a", "firstName": "Taren", "lastName": "Ode", "pos": "C"},
+               {"bioID": "a", "firstName": "Zed", "lastName": "Ode"}, {"bioID": "b", "lastName": "Ray", "college": ""}, {"bioID": "b", "lastName": "Ray", "college": ""}]
+    bios = staging.stg_bios(raw(spark, "bios", entries))
+    register = people.people_register(bios)
+    assert register.columns == [*bios.columns, "entries", "conflicts"]
+    rows = sorted(map(tuple, register.select("bio_id", "first_name", "position", "college", "entries", "conflicts").collect()))
+    assert rows == [("a", "Taren", "C", None, 3, "first_name,position"), ("b", None, None, "", 2, None)]
+    landing = Landing(spark, "unused", publish_views=False, frames={"bios": raw(spark, "bios", entries)})
+    assert landing.stg_bios.count() == 5 and landing.with_people(register).stg_bios.count() == 2
