@@ -6,15 +6,14 @@ stint. A stint may be recorded more than once; copies count once.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hardwood.functions.scalar import DRAFT_SCORE_WEIGHTS, weighted_sum
-from hardwood.operators import category_counts, membership_flag, top_n
+from hardwood.operators import broadcast_if_small, category_counts, membership_flag, top_n
 from hardwood.plans.players import AWARD_CONTAINS, AWARD_EXACT
 from hardwood.plans.staging import DEFAULT_LEAGUE
+from hardwood.session import reliable_checkpoint
 
 STINT = ["playerID", "year", "stint"]
 FIRST_PICK, LAST_PICK = 1, 60
@@ -156,11 +155,25 @@ def draft_career_survival(drafts: DataFrame, player_seasons: DataFrame, league:
     return steps.withColumn("at_risk", at_risk).select("draft_round", "season_number", "at_risk", "ended", outlast.alias("survival"))
 
 
-def _with_franchise(df: DataFrame, team: str, year: str, reg_season: DataFrame, name: str) -> DataFrame:
+def _franchises(reg_season: DataFrame) -> DataFrame:
+    """Per team code: its franchise in its latest year, and by year where it stood for another.
+
+    Codes seldom change hands, so this is hardly more than a row per code, and
+    small enough to be sent to the seasons instead of moving these.
+    """
+    by_year = reg_season.groupBy(F.col("team_id").alias("code"), "season_year").agg(F.min("franchise_id").alias("franchise"))
+    codes = by_year.groupBy("code").agg(
+        F.max_by("franchise", "season_year").alias("latest"),
+        F.map_from_entries(F.collect_list(F.struct("season_year", "franchise"))).alias("others"),
+    )
+    others = F.map_filter("others", lambda _, franchise: ~franchise.eqNullSafe(F.col("latest")))
+    return broadcast_if_small(reliable_checkpoint(codes.withColumn("others", others)))
+
+
+def _with_franchise(df: DataFrame, team: str, year: str, franchises: DataFrame, name: str) -> DataFrame:
     """Add the franchise of a team code in a year, or else in the code's latest year."""
-    by_year = reg_season.groupBy(F.col("team_id").alias(team), F.col("season_year").alias(year)).agg(F.min("franchise_id").alias("_then"))
-    latest = by_year.groupBy(team).agg(F.max_by("_then", year).alias("_latest"))
-    return df.join(by_year, [team, year], "left").join(latest, team, "left").withColumn(name, F.coalesce("_then", "_latest")).drop("_then", "_latest")
+    franchise = F.coalesce(F.try_element_at("others", F.col(year)), F.col("latest"))
+    return df.join(franchises, F.col(team) == F.col("code"), "left").withColumn(name, franchise).drop(*franchises.columns)
 
 
 def draft_value_retention(
@@ -170,20 +183,25 @@ def draft_value_retention(
 
     Team codes without a franchise count together as one more franchise, NULL.
     """
+    franchises = _franchises(reg_season)
     picks = drafts.where(F.col("player_id").isNotNull()).select("player_id", "draft_year", "team_id")
-    draftees = _with_franchise(picks, "team_id", "draft_year", reg_season, "home").select("player_id", "home", F.lit(True).alias("drafted"))
-    stints = league_stints(player_seasons, league).select(F.col("playerID").alias("player_id"), "year", "tmID", "points")
-    played = _with_franchise(stints, "tmID", "year", reg_season, "team").join(draftees, "player_id", "left")
+    draftees = _with_franchise(picks, "team_id", "draft_year", franchises, "home").select("player_id", "home", F.lit(True).alias("drafted"))
+    # Dealt by player, so that copies are dropped and draftees joined without moving the stints again.
+    stints = league_stints(player_seasons.repartition("playerID"), league).select(F.col("playerID").alias("player_id"), "year", "tmID", "points")
+    played = _with_franchise(stints, "tmID", "year", franchises, "team").join(draftees, "player_id", "left")
     # One row per pair of franchises at most, whatever the number of players.
     moves = played.groupBy("home", "drafted", "team").agg(F.coalesce(F.sum("points"), F.lit(0)).alias("points"))
     drafted, stayed = F.col("drafted").isNotNull(), F.col("drafted").isNotNull() & F.col("home").eqNullSafe(F.col("team"))
-    parts = [
-        draftees.groupBy(F.col("home").alias("franchise_id")).agg(F.count(F.lit(1)).alias("players")),
-        moves.where(stayed).select(F.col("home").alias("franchise_id"), F.col("points").alias("points_kept")),
-        moves.where(drafted & ~stayed).select(F.col("home").alias("franchise_id"), F.col("points").alias("points_lost")),
-        moves.where(~stayed).select(F.col("team").alias("franchise_id"), F.col("points").alias("points_gained")),
-    ]
-    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    # The points as the draftees' franchise sees them, and as the one they were scored for does.
+    nothing = F.lit(None).cast("bigint")
+    at_home = F.struct(
+        F.col("home").alias("franchise_id"), F.when(stayed, F.col("points")).alias("points_kept"),
+        F.when(drafted & ~stayed, F.col("points")).alias("points_lost"), nothing.alias("points_gained"),
+    )
+    on_team = F.struct(F.col("team").alias("franchise_id"), nothing.alias("points_kept"), nothing.alias("points_lost"), F.col("points").alias("points_gained"))
+    sides = F.when(stayed, F.array(at_home)).when(drafted, F.array(at_home, on_team)).otherwise(F.array(on_team))
+    players = draftees.groupBy(F.col("home").alias("franchise_id")).agg(F.count(F.lit(1)).alias("players"))
+    together = players.unionByName(moves.select(F.inline(sides)), allowMissingColumns=True)
     sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("players", "points_kept", "points_lost", "points_gained")]
     scored = F.col("points_kept") + F.col("points_lost")
     return together.groupBy("franchise_id").agg(*sums).withColumn("kept_share", F.when(scored != 0, F.col("points_kept") / scored))

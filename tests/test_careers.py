@@ -208,3 +208,11 @@ def test_people_are_merged_as_whole_rows(spark):
     assert rows == [("a", "Taren", "C", None, 3, "first_name,position"), ("b", None, None, "", 2, None)]
     landing = Landing(spark, "unused", publish_views=False, frames={"bios": raw(spark, "bios", entries)})
     assert landing.stg_bios.count() == 5 and landing.with_people(register).stg_bios.count() == 2
+
+
+def test_retention_reads_each_stint_once(spark):
+    drafts = spark.createDataFrame([("p1", 2000, "A")], "player_id string, draft_year long, team_id string")
+    stints = spark.createDataFrame([("p1", 2001, 1, "B", "NBA", 5)], "playerID string, year long, stint long, tmID string, lgID string, points long")
+    teams = spark.createDataFrame([("A", 2000, "FA"), ("B", 2001, "FB")], "team_id string, season_year long, franchise_id string")
+    leaves = careers.draft_value_retention(drafts, stints, teams)._jdf.queryExecution().optimizedPlan().collectLeaves().mkString("\n")
+    assert leaves.count("playerID#") == 1
