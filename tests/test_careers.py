@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 
 from hardwood import jobs
-from hardwood.plans import careers, contribution, people, quality, staging
+from hardwood.plans import careers, contribution, leagues, people, quality, staging
 from hardwood.plans.landing import Landing
 from hardwood.schemas import PLAYER_SEASONS, SOURCES
 from hardwood.sources import TableStore, scan_source
@@ -119,6 +119,20 @@ def test_each_league_is_stored_apart(spark, warehouse):
     assert len(jobs.league_store(spark, where, "ABA", wh).versions("fct_playoff_trends")) == 2
 
 
+def test_a_small_league_is_built_from_its_own_people(spark):
+    frames = {
+        "bios": [{"bioID": i, "lastName": i} for i in ("drafted", "awarded", "star", "coach", "elsewhere", "elsewhere", "coach")],
+        "drafts": [{"playerID": "drafted", "draftYear": 1970, "tmID": "A", "lgID": "ABA"}, {"playerID": "elsewhere", "draftYear": 1970, "tmID": "A", "lgID": "NBA"}],
+        "player_awards": [{"playerID": "awarded", "award": "x", "year": 1970, "lgID": "ABA"}],
+        "all_star_data": [{"player_id": "satr", "season_id": 1970, "league_id": "ABA"}],
+        "coaches": [{"coachID": "coach", "tmID": "A", "year": 1970, "lgID": "ABA", "stint": 1}],
+        "allstar_id_corrections": [{"old_id": "satr", "new_id": "star"}], "player_id_composite_corrections": [],
+    }
+    landing = Landing(spark, "unused", frames={name: raw(spark, name, rows) for name, rows in frames.items()})
+    register = leagues.with_own_people(landing.for_league("ABA")).stg_bios
+    assert sorted(r.bio_id for r in register.collect()) == ["awarded", "coach", "coach", "drafted", "star"]
+
+
 def test_dashboards_need_only_the_stored_marts(spark, warehouse):
     wh, where = os.path.join(warehouse, "dashboards"), data_dir("sf0.001")
     jobs.build_all_marts(spark, where, wh)
