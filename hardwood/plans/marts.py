@@ -44,7 +44,7 @@ def store_accolades(landing: Landing, store: TableStore) -> DataFrame:
 
 def store_drafts(landing: Landing, store: TableStore, accolades: DataFrame) -> DataFrame:
     """Store the draft mart, built from the stored ``accolades``."""
-    scored = players.score_drafted_players(landing.stg_drafts, landing.stg_bios, accolades).select(*DRAFT_COLUMNS)
+    scored = players.score_from_accolades(landing.stg_drafts, accolades).select(*DRAFT_COLUMNS)
 
     def context(rows: DataFrame) -> dict[str, DataFrame]:
         return {column: summary(rows) for column, summary in players.DRAFT_CONTEXT.items()}

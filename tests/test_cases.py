@@ -149,6 +149,24 @@ def test_hall_of_fame_alone_does_not_make_an_accolades_row(spark):
     assert acc.count() == 0
 
 
+def test_drafts_scored_from_accolades_repeat_like_the_register(spark):
+    bios = _bios(spark, [{"bioID": "p1", "firstName": "Ann", "lastName": "Lee"}, {"bioID": "p1", "firstName": "Bo", "lastName": "Lee"},
+                         {"bioID": "p2", "firstName": "Cy", "lastName": "Poe"}, {"bioID": "p4", "firstName": "Di", "lastName": "Ray"}])
+    awards = staging.stg_player_awards(raw(spark, "player_awards", [
+        {"playerID": p, "award": "Most Valuable Player", "year": 1990, "lgID": "NBA"} for p in ("p1", "p3", "p4")]))
+    stars = staging.stg_allstars(empty(spark, "all_star_data"), empty(spark, "allstar_id_corrections"), empty(spark, "player_id_composite_corrections"))
+    drafts = staging.stg_drafts(raw(spark, "drafts", [
+        {"id": n, "draftYear": 1988, "draftSelection": 1, "draftOverall": n, "tmID": "AAA", "playerID": p, "lgID": "NBA"}
+        for n, p in enumerate(["p1", "p2", "p3", None])]))
+    accolades = players.fct_player_accolades(bios, awards, stars, drafts, staging.stg_hof(empty(spark, "hall_of_fame")))
+    scored = players.score_from_accolades(drafts, accolades)
+    expected = players.score_drafted_players(drafts, bios, accolades)
+    assert scored.dtypes == expected.dtypes
+    assert sorted(map(str, scored.collect())) == sorted(map(str, expected.collect()))
+    assert sorted((r.player_id, r.first_name) for r in scored.select("player_id", F.coalesce("first_name", F.lit("-")).alias("first_name")).collect()) == [
+        ("p1", "Ann"), ("p1", "Ann"), ("p1", "Bo"), ("p1", "Bo"), ("p2", "Cy"), ("p3", "-")]
+
+
 def _series(year, rnd, winner, loser, w, lo):
     return {"year": year, "round": rnd, "tmIDWinner": winner, "lgIDWinner": "NBA", "tmIDLoser": loser,
             "lgIDLoser": "NBA", "W": w, "L": lo}

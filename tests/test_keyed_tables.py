@@ -35,6 +35,13 @@ def test_a_merge_replaces_keys_and_leaves_other_buckets(spark, warehouse):
     assert 1 <= sum(table.manifest()["versions"][b] != v for b, v in before.items()) <= 2
 
 
+def test_rows_are_stored_by_the_tasks_that_have_them(spark, warehouse):
+    table = TableStore(spark, os.path.join(warehouse, "keyed-in-place")).keyed("t")
+    out = table.write(spark.createDataFrame([("a", n) for n in range(4)], "id string, n long").repartition(2), "id", 4)
+    assert len(out.inputFiles()) == 2
+    assert _rows(out) == [("a", n) for n in range(4)]
+
+
 def test_tables_can_be_empty_and_stopped_merges_stay_unseen(spark, warehouse):
     store = TableStore(spark, os.path.join(warehouse, "keyed-empty"))
     table = store.keyed("t")
