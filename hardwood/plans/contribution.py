@@ -5,7 +5,8 @@ for the coach, with the least sum of squared errors. Coach terms follow from
 the team terms (a coach's mean of what the teams leave unexplained), so only the
 team terms are unknown. They are found by conjugate gradients: each step is two
 joins and two sums over the distinct team and coach pairs, and no task or
-driver ever holds all of them.
+driver ever holds all of them. The pairs are dealt out by coach once and stay
+where they are; a step sends them the teams' values and moves only sums per team.
 """
 
 from __future__ import annotations
@@ -13,11 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hardwood.operators import broadcast_if_small
 from hardwood.session import reliable_checkpoint
 
 #: The solver stops at this root mean square of what a team's mean error still is.
 TOLERANCE = 1e-6
 MOST_STEPS = 500
+PAIRS_PER_PARTITION = 50_000
 
 
 def coached_seasons(coach_info: DataFrame, reg_season: DataFrame) -> DataFrame:
@@ -32,9 +35,18 @@ def coached_seasons(coach_info: DataFrame, reg_season: DataFrame) -> DataFrame:
     return coaches.drop("only").join(rates.drop("only"), keys).select(*keys, "coach_id", "win_rate")
 
 
+def _dealt_by_coach(pairs: DataFrame) -> DataFrame:
+    """``pairs`` kept with all of a coach's in one partition, where sums and joins per coach find them."""
+    # At least two: joins would deal a single partition out again.
+    partitions = 2 + pairs.count() // PAIRS_PER_PARTITION
+    dealt = pairs.select("team_id", "coach_id", "n").repartition(partitions, "coach_id").persist()
+    dealt.count()  # Joins planned before the rows are kept would deal them out again.
+    return dealt
+
+
 def _beside_coaches(pairs: DataFrame, values: DataFrame, value: str) -> DataFrame:
     """Per team: the sum over its seasons of the mean that ``value`` has over all seasons of their coach."""
-    means = pairs.join(values, "team_id").groupBy("coach_id").agg((F.sum(F.col("n") * F.col(value)) / F.sum("n")).alias("mean"))
+    means = pairs.join(broadcast_if_small(values), "team_id").groupBy("coach_id").agg((F.sum(F.col("n") * F.col(value)) / F.sum("n")).alias("mean"))
     return pairs.join(means, "coach_id").groupBy("team_id").agg(F.sum(F.col("n") * F.col("mean")).alias("beside"))
 
 
@@ -49,8 +61,9 @@ def team_terms(seasons: DataFrame) -> DataFrame:
     state = reliable_checkpoint(start.select("team_id", "n", F.lit(0.0).alias("term"), "error", (F.col("error") / F.col("n")).alias("way")))
     size, teams = state.agg(F.sum(F.col("error") * F.col("error") / F.col("n")), F.count(F.lit(1))).first()
     steps = 0
+    by_coach = _dealt_by_coach(pairs)
     while teams and size > teams * TOLERANCE ** 2 and steps < MOST_STEPS:
-        beside = _beside_coaches(pairs, state.select("team_id", "way"), "way")
+        beside = _beside_coaches(by_coach, state.select("team_id", "way"), "way")
         state = reliable_checkpoint(state.join(beside, "team_id").withColumn("change", F.col("n") * F.col("way") - F.col("beside")))
         along = state.agg(F.sum(F.col("way") * F.col("change"))).first()[0]
         if along <= 0:
@@ -63,6 +76,7 @@ def team_terms(seasons: DataFrame) -> DataFrame:
             (error / F.col("n") + left / size * F.col("way")).alias("way"),
         )
         size, steps = left, steps + 1
+    by_coach.unpersist()
     return state.select("team_id", "term")
 
 

@@ -8,6 +8,7 @@ import io
 import pytest
 
 from hardwood import jobs
+from hardwood.plans import contribution
 from tests.conftest import data_dir
 
 LAZY_JOBS = [
@@ -70,6 +71,15 @@ def test_coach_careers_copy_only_summed_rows(spark):
     assert "Aggregate" in below[1], plan
 
 
+def test_steps_of_the_coach_fit_leave_the_pairs_in_place(spark):
+    pairs = contribution._dealt_by_coach(spark.createDataFrame([("A", "x", 2), ("B", "x", 1), ("B", "y", 4)], "team_id string, coach_id string, n long"))
+    beside = contribution._beside_coaches(pairs, spark.createDataFrame([("A", 3.0), ("B", 6.0)], "team_id string, way double"), "way")
+    assert sorted(map(tuple, beside.collect())) == [("A", 8.0), ("B", 28.0)]
+    moves = [line for line in plan_of(beside).splitlines() if "hashpartitioning(coach_id" in line]
+    assert moves and all("REPARTITION_BY_NUM" in line for line in moves), moves
+    pairs.unpersist()
+
+
 def test_allstar_staging_starts_no_job(spark):
     group = "staging-only"
     spark.sparkContext.setJobGroup(group, group)
