@@ -9,6 +9,7 @@ from hardwood.operators.aggregates import (
 )
 from hardwood.operators.joins import (
     MAX_BROADCAST_BYTES,
+    KeySet,
     broadcast_if_small,
     gated_left_join,
     left_enrich,
@@ -28,6 +29,7 @@ from hardwood.operators.windows import (
 )
 
 __all__ = [
+    "KeySet",
     "MAX_BROADCAST_BYTES",
     "align_to_group_max",
     "attach_group_stats",

@@ -26,7 +26,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hardwood.operators import broadcast_if_small
+from hardwood.operators import KeySet, broadcast_if_small
 from hardwood.plans import coaching, players, playoffs, staging
 from hardwood.plans.landing import Landing
 from hardwood.plans.marts import ACCOLADES, COACHES, DRAFT_COLUMNS, DRAFTS, MART_TABLES, PLAYOFFS, store_accolades, store_drafts
@@ -45,16 +45,12 @@ def mart_counts(store: TableStore) -> DataFrame:
     return out
 
 
-def _keys(frames: list[DataFrame], name: str = "k") -> DataFrame:
-    """Distinct non-NULL keys from single-column frames, size-checked for broadcast."""
+def _keys(frames: list[DataFrame], name: str = "k") -> KeySet:
+    """Distinct non-NULL keys from single-column frames."""
     out = frames[0].toDF(name)
     for f in frames[1:]:
         out = out.unionByName(f.toDF(name))
-    return broadcast_if_small(reliable_checkpoint(out.where(F.col(name).isNotNull()).distinct()))
-
-
-def _within(df: DataFrame, col, keys: DataFrame) -> DataFrame:
-    return df.join(keys, col == keys["k"], "left_semi")
+    return KeySet(reliable_checkpoint(out.where(F.col(name).isNotNull()).distinct()))
 
 
 class MartRefresher:
@@ -83,7 +79,7 @@ class MartRefresher:
 
     # ---- people: accolades and draft rows ----------------------------------------------
 
-    def _people(self, full: Landing, batch: dict[str, DataFrame]) -> DataFrame | None:
+    def _people(self, full: Landing, batch: dict[str, DataFrame]) -> KeySet | None:
         if any(c in batch and not batch[c].isEmpty() for c in CROSSWALKS):
             return None
         ids = []
@@ -95,7 +91,7 @@ class MartRefresher:
             repaired = staging.stg_allstars(batch["all_star_data"], full.raw(CROSSWALKS[0]), full.raw(CROSSWALKS[1]))
             ids.append(repaired.select("player_id"))
         if not ids:
-            return self.spark.createDataFrame([], "k string")
+            return KeySet(self.spark.createDataFrame([], "k string"))
         return _keys(ids)
 
     def _refresh_people(self, full: Landing, batch: dict[str, DataFrame]) -> None:
@@ -103,19 +99,20 @@ class MartRefresher:
         if people is None:
             store_drafts(full, self.store, store_accolades(full, self.store))
             return
-        bios = reliable_checkpoint(_within(full.stg_bios, F.col("bio_id"), people))
-        drafts = reliable_checkpoint(_within(full.stg_drafts, F.col("player_id"), people))
+        bios = reliable_checkpoint(people.within(full.stg_bios, "bio_id"))
+        # A player's pick depends on the player's own rows alone, so most others are left out before it is chosen.
+        drafts = reliable_checkpoint(people.within(staging.stg_drafts(people.likely(full.raw("drafts"), "playerID")), "player_id"))
         fresh_accolades = reliable_checkpoint(players.fct_player_accolades(
             bios,
-            _within(full.stg_player_awards, F.col("player_id"), people),
-            _within(full.stg_allstars, F.col("player_id"), people),
+            people.within(full.stg_player_awards, "player_id"),
+            people.within(full.stg_allstars, "player_id"),
             drafts,
-            _within(full.stg_hof, F.col("hof_id"), people),
+            people.within(full.stg_hof, "hof_id"),
         ))
-        self.store.keyed(ACCOLADES).merge(fresh_accolades, people)
+        self.store.keyed(ACCOLADES).merge(fresh_accolades, people.keys)
         table = self.store.keyed(DRAFTS)
-        fresh = reliable_checkpoint(players.score_drafted_players(drafts, bios, fresh_accolades).select(*DRAFT_COLUMNS))
-        before = _within(table.rows(), F.col("player_id"), people)
+        fresh = reliable_checkpoint(players.score_from_accolades(drafts, fresh_accolades).select(*DRAFT_COLUMNS))
+        before = people.within(table.rows(), "player_id")
         touched = reliable_checkpoint(before.unionByName(fresh).select(*players.DRAFT_CONTEXT).distinct())
 
         def context(rows: DataFrame) -> dict[str, DataFrame]:
@@ -128,7 +125,7 @@ class MartRefresher:
                     summary(rows.join(keys, rows[column].eqNullSafe(keys["k"]), "left_semi")))
             return out
 
-        table.merge(fresh, people, context)
+        table.merge(fresh, people.keys, context)
 
     # ---- coaches -------------------------------------------------------------------------
 
@@ -145,17 +142,14 @@ class MartRefresher:
         if not ids:
             return
         coaches = _keys(ids)
-        stints = _within(full.stg_coach_info, F.col("coach_id"), coaches)
-        seasons = full.stg_reg_season.join(
-            stints.select("team_id", "season_year").distinct(), ["team_id", "season_year"], "left_semi"
-        )
+        stints = coaches.within(full.stg_coach_info, "coach_id")
         fresh = coaching.fct_coach_performance(
-            stints, seasons,
-            _within(full.stg_coach_awards, F.col("coach_id"), coaches),
-            _within(full.stg_hof, F.col("hof_id"), coaches),
-            _within(full.stg_bios, F.col("bio_id"), coaches),
+            stints, full.stg_reg_season,
+            coaches.within(full.stg_coach_awards, "coach_id"),
+            coaches.within(full.stg_hof, "hof_id"),
+            coaches.within(full.stg_bios, "bio_id"),
         )
-        self.store.keyed(COACHES).merge(fresh, coaches)
+        self.store.keyed(COACHES).merge(fresh, coaches.keys)
 
     # ---- playoff years -------------------------------------------------------------------
 
@@ -165,12 +159,13 @@ class MartRefresher:
         if not years:
             return
         keys = _keys(years)
+        before = KeySet(keys.keys.select(F.col("k") - F.lit(1)))
         fresh = playoffs.fct_playoff_trends(
-            _within(full.stg_playoffs, F.col("playoff_year"), keys),
-            _within(full.stg_reg_season, F.col("season_year") + F.lit(1), keys),
-            _within(full.stg_coach_info, F.col("season_year") + F.lit(1), keys),
+            keys.within(full.stg_playoffs, "playoff_year"),
+            before.within(full.stg_reg_season, "season_year"),
+            before.within(full.stg_coach_info, "season_year"),
         )
-        self.store.keyed(PLAYOFFS).merge(fresh, keys)
+        self.store.keyed(PLAYOFFS).merge(fresh, keys.keys)
 
 
 def apply_batch(

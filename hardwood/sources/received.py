@@ -43,7 +43,7 @@ class ReceivedRows:
         attempt = uuid.uuid4().hex
         for name in SOURCES:
             if path_exists(self.spark, f"{location.rstrip('/')}/{name}.parquet"):
-                scan_source(self.spark, location, name).write.parquet(f"{self.root}/rows/{name}/attempt={attempt}")
+                scan_source(self.spark, location, name).write.parquet(f"{self.root}/rows/{name}/attempt={attempt}", compression="zstd")
         record = self.spark.createDataFrame([(batch_id, attempt)], _RECORD)
         record.coalesce(1).write.mode("append").parquet(f"{self.root}/batches")
 
