@@ -293,8 +293,7 @@ def encode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_dir))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _compiled(shared.value)
+    def encoded(batches: Iterator[pa.RecordBatch], bpe: Bpe) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             release_batches()
             for lo in range(0, len(batch), 256):
@@ -306,6 +305,11 @@ def encode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
                 lists = pa.ListArray.from_arrays(ends, np.concatenate(ids) if ids else np.empty(0, np.int32))
                 yield pa.RecordBatch.from_arrays([part["doc_id"], lists, pa.array(np.diff(ends).astype(np.int64))], ["doc_id", "ids", "n_tokens"])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The vocabulary and the words learned go with the task; a Python worker would hold them through later stages.
+        yield from encoded(batches, Bpe(shared.value))
+        release_batches()
+
     return id_and_text(docs).mapInArrow(run, "doc_id long, ids array<int>, n_tokens long")
 
 

@@ -6,6 +6,7 @@ bytes in pieces cut between words, so memory stays small for very long texts.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -143,8 +144,11 @@ def minimisers(runs: np.ndarray, window: int) -> np.ndarray:
 
 
 def release_batches() -> None:
-    """Give the memory of past Arrow batches back to the system; a Python worker would keep it for later stages."""
+    """Give the memory of past batches back to the system; a Python worker would keep it for later stages."""
     pa.default_memory_pool().release_unused()
+    # glibc keeps what numpy has freed unless it is asked to trim; other C libraries have no such call.
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
 
 
 def texts_of(batch: pa.RecordBatch, name: str = "text") -> Iterator[bytes | None]:
