@@ -20,42 +20,44 @@ from hardwood.llm.few import join_few, stored
 from hardwood.llm.words import hash_runs, hash_words, minimisers, texts_of
 
 ROWS_PER_BATCH = 1 << 16
-ANCHOR = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int32())])
+ANCHOR = pa.schema([("key", pa.int64()), ("doc_id", pa.int64())])
+RUN = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int32()), ("again", pa.list_(pa.int32()))])
 
 
-def batches_of(parts: Iterator[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    """Arrow batches from (doc_id, keys, places), cut once they are large enough."""
-    held: list[tuple[int, np.ndarray, np.ndarray]] = []
+def gathered(parts: Iterator[tuple]) -> Iterator[list[tuple]]:
+    """Lists of consecutive parts (doc_id, keys, ...), cut once they have enough keys for a batch."""
+    held: list[tuple] = []
     rows = 0
-
-    def flush() -> pa.RecordBatch:
-        ids = np.repeat([d for d, _, _ in held], [len(k) for _, k, _ in held])
-        keys = np.concatenate([k for _, k, _ in held]).view(np.int64)
-        places = np.concatenate([p for _, _, p in held]).astype(np.int32)
-        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids, pa.int64()), pa.array(places)], schema=ANCHOR)
-
     for part in parts:
         held.append(part)
         rows += len(part[1])
         if rows >= ROWS_PER_BATCH:
-            yield flush()
+            yield held
             held, rows = [], 0
     if rows:
-        yield flush()
+        yield held
 
 
 def anchors(docs: DataFrame, size: int, run: int) -> DataFrame:
-    """Anchors of ``run`` words such that any ``size`` words in a row contain one: key, doc_id, place."""
-    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Anchors of ``run`` words such that any ``size`` words in a row contain one: key, doc_id.
+
+    An anchor that repeats inside a document has one row.
+    """
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], texts_of(batch), strict=True):
                 hashes = hash_words(text).hashes
                 if len(hashes) >= size:
                     runs = hash_runs(hashes, run)
-                    places = minimisers(runs, size - run + 1)
-                    yield doc_id.as_py(), runs[places], places
+                    yield doc_id.as_py(), np.unique(runs[minimisers(runs, size - run + 1)])
 
-    return docs.mapInArrow(lambda batches: batches_of(of(batches)), "key long, doc_id long, place int")
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in gathered(of(batches)):
+            ids = np.repeat([d for d, _ in held], [len(k) for _, k in held])
+            keys = np.concatenate([k for _, k in held]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids, pa.int64())], schema=ANCHOR)
+
+    return docs.mapInArrow(rows, "key long, doc_id long")
 
 
 def shared_with_neighbours(found: DataFrame) -> DataFrame:
@@ -74,27 +76,47 @@ def shared_with_neighbours(found: DataFrame) -> DataFrame:
             ends = np.append(starts[1:], len(keys))
             shared = ids[starts] != ids[ends - 1]
             shared[[0, -1]] = True
-            yield batch.filter(pa.array(np.repeat(shared, ends - starts))).select(["doc_id", "place"])
+            yield batch.filter(pa.array(np.repeat(shared, ends - starts))).select(["doc_id", "key"])
 
     ordered = found.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
-    return ordered.mapInArrow(compare, "doc_id long, place int")
+    return ordered.mapInArrow(compare, "doc_id long, key long")
 
 
 def runs_around(docs: DataFrame, shared: DataFrame, size: int, run: int) -> DataFrame:
-    """Every run of ``size`` words that contains a shared anchor: key, doc_id, place."""
+    """Every run of ``size`` words that contains a shared anchor: key, doc_id, place, again.
+
+    A run that repeats inside a document has one row with its first place;
+    ``again`` lists the others and is null if there are none. So a document
+    that says one thing a thousand times does not crowd the task of that run.
+    """
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         for batch in batches:
-            for doc_id, text, places in zip(batch["doc_id"], texts_of(batch), batch["places"], strict=True):
-                keys = hash_runs(hash_words(text).hashes, size)
+            for doc_id, text, wanted in zip(batch["doc_id"], texts_of(batch), batch["anchors"], strict=True):
+                hashes = hash_words(text).hashes
+                keys = hash_runs(hashes, size)
                 turns = np.zeros(len(keys) + 1, np.int64)
-                at = places.values.to_numpy()
+                at = np.flatnonzero(np.isin(hash_runs(hashes, run).view(np.int64), wanted.values.to_numpy()))
                 np.add.at(turns, np.maximum(at + run - size, 0), 1)
                 np.add.at(turns, np.minimum(at + 1, len(keys)), -1)
                 chosen = np.flatnonzero(np.cumsum(turns[:-1]) > 0)
                 yield doc_id.as_py(), keys[chosen], chosen
 
-    listed = stored(shared.groupBy("doc_id").agg(F.collect_list("place").alias("places")))
-    return join_few(docs, listed, "inner").mapInArrow(lambda batches: batches_of(of(batches)), "key long, doc_id long, place int")
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in gathered(of(batches)):
+            owners = np.repeat(np.arange(len(held)), [len(k) for _, k, _ in held])
+            keys = np.concatenate([k for _, k, _ in held]).view(np.int64)
+            order = np.lexsort((keys, owners))
+            keys, owners = keys[order], owners[order]
+            places = np.concatenate([p for _, _, p in held])[order].astype(np.int32)
+            new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])])
+            others = np.diff(np.flatnonzero(new), append=len(new)) - 1
+            limits = np.concatenate([[0], np.cumsum(others)]).astype(np.int32)
+            again = pa.ListArray.from_arrays(pa.array(limits), pa.array(places[~new]), mask=pa.array(others == 0))
+            ids = np.array([d for d, _, _ in held], np.int64)[owners[new]]
+            yield pa.RecordBatch.from_arrays([pa.array(keys[new]), pa.array(ids), pa.array(places[new]), again], schema=RUN)
+
+    listed = stored(shared.groupBy("doc_id").agg(F.collect_list("key").alias("anchors")))
+    return join_few(docs, listed, "inner").mapInArrow(rows, "key long, doc_id long, place int, again array<int>")
 
 
 def shared_spans(docs: DataFrame, size: int, run: int) -> DataFrame:
@@ -118,6 +140,9 @@ def shared_spans(docs: DataFrame, size: int, run: int) -> DataFrame:
             out = []
             for hits in batch["hits"]:
                 place, source = (hits.values.field(i).to_numpy() for i in range(2))
+                again = hits.values.field(2)
+                place = np.concatenate([place, again.flatten().to_numpy()])
+                source = np.concatenate([source, np.repeat(source, again.value_lengths().fill_null(0).to_numpy())])
                 place, order = np.unique(place, return_index=True)
                 source = source[order]
                 first = np.flatnonzero(np.concatenate([[True], (np.diff(place) != 1) | (np.diff(source) != 0)]))
@@ -125,7 +150,7 @@ def shared_spans(docs: DataFrame, size: int, run: int) -> DataFrame:
                 out.append([{"start": a, "n_words": n, "source_doc": d} for a, n, d in zip(place[first].tolist(), lengths.tolist(), source[first].tolist(), strict=True)])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(out, schema.field("spans").type)], schema=schema)
 
-    hits = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("place", "source_doc")).alias("hits"))
+    hits = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("place", "source_doc", "again")).alias("hits"))
     return stored(hits.mapInArrow(compact, "doc_id long, spans array<struct<start:int,n_words:int,source_doc:long>>"))
 
 

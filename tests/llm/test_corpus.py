@@ -16,7 +16,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from hardwood.llm import bpe, decontamination, fingerprints, language, licences, passages, quality, shards, similar, substrings
+from hardwood.llm import bpe, decontamination, fingerprints, language, licences, passages, quality, repeats, shards, similar, substrings
 
 WORDS = [f"{a}{b}" for a in ("ka", "lo", "mi", "ner", "sut") for b in ("ra", "ti", "von", "dex", "qu", "é")]
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, spans string, likely int, left string, good string, slot int"
@@ -87,6 +87,19 @@ def test_passages_of_repeated_rows_and_rows_without_an_id(spark):
     assert sorted((r.doc_id or 0, r.n_removed) for r in substrings.remove_repeated(rows).collect()) == [(0, 0), (1, 0), (2, 60), (2, 60)]
 
 
+def test_a_phrase_repeated_inside_documents_is_compared_once_for_each(spark):
+    rng = random.Random(3)
+    texts = {i: f"{prose(rng, 20)} {'over again ' * (100 + i)}{prose(rng, 20)} {'over again ' * 60}" for i in range(1, 6)}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    shared = repeats.shared_with_neighbours(repeats.anchors(docs, 50, 20))
+    runs = repeats.runs_around(docs, shared, 50, 20)
+    for rows in (runs, shared):
+        assert rows.count() == rows.select("key", "doc_id").distinct().count() > 0
+    assert {r.doc_id: r.text.split() for r in passages.drop_passages(docs).collect()} == repeated(texts, 50)
+    want = {i: " ".join(words) for i, words in repeated(texts, 13).items()}
+    assert {r.doc_id: r.text for r in substrings.remove_repeated(docs).collect()} == want
+
+
 def test_near_duplicate_groups_match_brute_force(docs, texts, empty):
     sets = {}
     for i, text in texts.items():
